@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.operators.versions import distinct_rows, latest_by_key
 from cinekpi.plans import kpis, profiling, reports
-from cinekpi.plans.rollup import decade_genre_rollup
+from cinekpi.plans import rollup
 from cinekpi.schema import FILM_ID, LOADED_AT
 from cinekpi.session import job_dir
 from cinekpi.sources import storage
@@ -64,8 +64,8 @@ def runtime_by_decade_genre_clean(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
-def decade_genre_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decade_genre_rollup(read_movies(spark, tables_dir))
+def decade_genre_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollup.decade_genre_rollup(read_movies(spark, tables_dir))
 
 
 def films_per_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
