@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.operators.versions import distinct_rows, latest_by_key
-from cinekpi.plans import kpis, profiling, reports
+from cinekpi.plans import approx, incremental, kpis, profiling, reports
 from cinekpi.plans import rollup
 from cinekpi.schema import FILM_ID, LOADED_AT
 from cinekpi.session import job_dir
-from cinekpi.sources import storage
+from cinekpi.sources import catalogue_csv, storage
+from cinekpi.streaming import catalogue_streams, csv_ingest
 from cinekpi.sources.tables import read_films_clean, read_movies
 
 # ------------------------------------------------------------ KPI tables
@@ -205,3 +206,87 @@ def write_kpi_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "write_kpi_result", tables_dir)
     result = kpis.genre_share(read_movies(spark, tables_dir), None)
     return spark.read.parquet(storage.write_version(result, root))
+
+
+# -------------------------------------------------------- approximations
+
+
+def approx_top_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_genres(read_movies(spark, tables_dir), 10)
+
+
+def approx_genre_share_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_genre_share_all(read_movies(spark, tables_dir))
+
+
+def approx_distinct_films_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_films_by_genre(read_movies(spark, tables_dir))
+
+
+# ------------------------------------------------------ CSV export folders
+
+
+def read_catalogue_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The typed catalogue from a folder of CSV export files."""
+    return catalogue_csv.read_catalogue_csv(spark, export_dir)
+
+
+def convert_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """Parse the export once into a Parquet table; return the stored rows.
+
+    Later KPI runs read the table in parallel splits instead of re-parsing the
+    CSV, whose multi-line records tie each file to one task.
+    """
+    path = storage.write_version(catalogue_csv.read_catalogue_csv(spark, export_dir), root)
+    return spark.read.parquet(path)
+
+
+def validate_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """Write valid records as a catalogue table and bad ones to a quarantine.
+
+    The export is parsed once into a checked table (every record with its
+    file, start line, text and problem); both outputs are filtered from it.
+    The quarantine is written last, so a run is complete once it is committed.
+    Returns the quarantine.
+    """
+    version = f"{root.rstrip('/')}/{storage.new_version_name()}"
+    catalogue_csv.check_records(spark, export_dir).write.parquet(f"{version}/checked")
+    checked = spark.read.parquet(f"{version}/checked")
+    catalogue_csv.valid_records(checked).write.parquet(f"{version}/catalogue")
+    catalogue_csv.bad_records(checked).write.parquet(f"{version}/quarantine")
+    return spark.read.parquet(f"{version}/quarantine")
+
+
+def report_from_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """The five KPI tables straight from the CSV export, parsed in one pass."""
+    return reports.write_kpi_report(spark, catalogue_csv.read_catalogue_csv(spark, export_dir), root)
+
+
+# ------------------------------------------------ arriving catalogue rows
+
+
+def keep_kpi_current(spark: SparkSession, source_dir: str, root: str, kpi: str) -> DataFrame:
+    """Fold newly arrived catalogue files into the KPI's stream; return the result."""
+    catalogue_streams.run_rollup_stream(
+        spark, source_dir, f"{root}/checkpoint", f"{root}/result", kpi, files_per_batch=1
+    )
+    return catalogue_streams.read_stream_result(spark, f"{root}/result")
+
+
+def keep_latest_records_current(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Upsert newly arrived rows into the latest-version table; return the table."""
+    catalogue_streams.stream_latest_records(
+        spark, source_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=1
+    )
+    return catalogue_streams.read_latest_records(spark, f"{root}/table")
+
+
+def ingest_catalogue_export(spark: SparkSession, watch_dir: str, root: str) -> DataFrame:
+    """Append newly arrived export files' records; return all ingested records."""
+    csv_ingest.ingest_catalogue_csv(spark, watch_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=1)
+    return csv_ingest.read_ingested(spark, f"{root}/table")
+
+
+def refresh_rollup_table(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Add rows of newly arrived files to the stored rollup; return it."""
+    return incremental.refresh_rollup(spark, source_dir, root)

@@ -35,6 +35,11 @@ CSV_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# The merged catalogue's rows, as streamed from its Parquet files.
+MOVIES_SCHEMA = T.StructType(
+    CSV_RECORD_SCHEMA.fields + [T.StructField(LOADED_AT, T.TimestampType())]
+)
+
 # Which CSV columns are read as whole numbers, decimals or text.
 CSV_WHOLE_COLUMNS = [FILM_ID]
 CSV_DECIMAL_COLUMNS = [RUNTIME, BUDGET, REVENUE]

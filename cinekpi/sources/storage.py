@@ -76,6 +76,25 @@ def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
-def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line committed text file set at ``path`` (Spark commit)."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
+def batch_version_name(batch_id: int) -> str:
+    """A version name for a stream micro-batch; later batches sort later.
+
+    A batch replayed after a failure writes another folder with the same
+    prefix and the same rows, so readers may take any committed one.
+    """
+    return f"v{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_batch_version(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
+    path = f"{root.rstrip('/')}/{batch_version_name(batch_id)}"
+    df.write.format(fmt).save(path)
+    return path
+
+
+def committed_batches(root: str) -> dict[int, str]:
+    """One committed folder per batch id under ``root``."""
+    out: dict[int, str] = {}
+    for name in committed_versions(root):
+        batch = int(name[1:].split("-", 1)[0])
+        out.setdefault(batch, f"{root.rstrip('/')}/{name}")
+    return out
