@@ -41,6 +41,7 @@ from cinekpi.operators.labels import explode_labels
 from cinekpi.operators.ranking import keep_keys, most_frequent, sort_ascending, top_rows
 from cinekpi.plans.rollup import decade_genre_rollup
 from cinekpi.schema import BUDGET, DECADE, FILM_ID, GENRES, KPI_COLUMNS, REVENUE, RUNTIME, decade_type
+from cinekpi.session import materialize
 
 # Default cuts of the five report KPIs.
 GENRE_SHARE_TOP = 10
@@ -222,12 +223,23 @@ def top_genres(catalogue: DataFrame, k: int = GENRE_SHARE_BY_DECADE_TOP) -> Data
     return top_genres_from_rollup(decade_genre_rollup(catalogue), k)
 
 
+def shared_rollup(catalogue: DataFrame) -> DataFrame:
+    """The rollup computed once, for KPIs that read it from two plan branches.
+
+    A share needs the grand total and a top-k cut needs the global ranking;
+    both read the rollup beside the main branch. Materialising the rollup (a
+    few thousand rows) keeps the catalogue to a single scan.
+    """
+    return materialize(decade_genre_rollup(catalogue))
+
+
 def genre_share(catalogue: DataFrame, k: int | None = GENRE_SHARE_TOP) -> DataFrame:
-    return genre_share_from_rollup(decade_genre_rollup(catalogue), k)
+    return genre_share_from_rollup(shared_rollup(catalogue), k)
 
 
 def genre_share_by_decade(catalogue: DataFrame, k: int | None = GENRE_SHARE_BY_DECADE_TOP) -> DataFrame:
-    return genre_share_by_decade_from_rollup(decade_genre_rollup(catalogue), k)
+    rollup = decade_genre_rollup(catalogue) if k is None else shared_rollup(catalogue)
+    return genre_share_by_decade_from_rollup(rollup, k)
 
 
 def decade_mention_totals(catalogue: DataFrame) -> DataFrame:
@@ -245,7 +257,8 @@ def roi_by_decade_genre(catalogue: DataFrame) -> DataFrame:
 def runtime_by_decade_genre(
     catalogue: DataFrame, k: int | None = RUNTIME_BY_DECADE_GENRE_TOP
 ) -> DataFrame:
-    return runtime_by_decade_genre_from_rollup(decade_genre_rollup(catalogue), k)
+    rollup = decade_genre_rollup(catalogue) if k is None else shared_rollup(catalogue)
+    return runtime_by_decade_genre_from_rollup(rollup, k)
 
 
 # ------------------------------------------------------------ mention rows

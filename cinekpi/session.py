@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.cinekpi.outputDir"
 
@@ -57,6 +57,22 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results read by several branches of one plan,
+    so the large input behind them is scanned once.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job over one source, so a rerun finds its state."""
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
