@@ -157,7 +157,14 @@ def _read_group(spark: SparkSession, header: tuple[str, ...], paths: list[str],
     for i, name in enumerate(header):
         position.setdefault(name, i)
     raw_fields = [F.col(f"_c{i}") for i in range(width)]
-    fields = F.when(F.col(BAD).isNull(), F.lit(width)).otherwise(field_count(F.col(BAD)))
+    # A record that parsed cleanly has one field per schema column. A flagged
+    # one is counted from its raw text, never below the fields actually parsed
+    # (equal in every case); reading the parsed fields also keeps Spark from
+    # pruning the scan down to the raw-text column, which it refuses to query.
+    parsed_fields = F.size(F.filter(F.array(*raw_fields), lambda v: v.isNotNull()))
+    fields = F.when(F.col(BAD).isNull(), F.lit(width)).otherwise(
+        F.greatest(field_count(F.col(BAD)), parsed_fields)
+    )
     bound = [
         (F.col(f"_c{position[f.name]}") if f.name in position else F.lit(None).cast("string")).alias(
             f.name
