@@ -226,15 +226,18 @@ def top_genres(catalogue: DataFrame, k: int = GENRE_SHARE_BY_DECADE_TOP) -> Data
 def shared_rollup(catalogue: DataFrame) -> DataFrame:
     """The rollup computed once, for KPIs that read it from two plan branches.
 
-    A share needs the grand total and a top-k cut needs the global ranking;
-    both read the rollup beside the main branch. Materialising the rollup (a
-    few thousand rows) keeps the catalogue to a single scan.
+    A top-k cut ranks genres over all decades, while the rows it filters keep
+    only pairs with a decade. Catalyst pushes that decade filter below the
+    aggregate, so the two branches differ and cannot share an exchange;
+    materialising the rollup (a few thousand rows) keeps the catalogue to a
+    single scan.
     """
     return materialize(decade_genre_rollup(catalogue))
 
 
 def genre_share(catalogue: DataFrame, k: int | None = GENRE_SHARE_TOP) -> DataFrame:
-    return genre_share_from_rollup(shared_rollup(catalogue), k)
+    """Top-k genre shares; the total's subquery reuses the main branch's exchange."""
+    return genre_share_from_rollup(decade_genre_rollup(catalogue), k)
 
 
 def genre_share_by_decade(catalogue: DataFrame, k: int | None = GENRE_SHARE_BY_DECADE_TOP) -> DataFrame:

@@ -14,6 +14,7 @@ stopped part way is never read, and a rerun writes a complete new version.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +50,16 @@ def write_kpi_report(spark: SparkSession, catalogue: DataFrame, root: str) -> Da
     rollup_path = f"{version}/decade_genre_rollup"
     extended_rollup(catalogue).write.parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
-    written = []
-    for name, build in REPORT_KPIS.items():
+
+    def write_one(name: str) -> tuple[str, int]:
         path = f"{version}/{name}"
-        build(rollup).write.parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
+        REPORT_KPIS[name](rollup).write.parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # The five tables are independent small jobs over the stored rollup, so
+    # they are submitted together and share the cluster.
+    with ThreadPoolExecutor(max_workers=len(REPORT_KPIS)) as pool:
+        written = list(pool.map(write_one, REPORT_KPIS))
     spark.createDataFrame(written, "kpi string, rows bigint").coalesce(1).write.parquet(
         f"{version}/{MANIFEST}"
     )
