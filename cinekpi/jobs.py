@@ -245,7 +245,8 @@ def validate_catalogue_export(spark: SparkSession, export_dir: str, root: str) -
     """Write valid records as a catalogue table and bad ones to a quarantine.
 
     The export is parsed once into a checked table (every record with its
-    file, start line, text and problem); both outputs are filtered from it.
+    file, order, line count, text and problem); both outputs come from it,
+    the quarantine with each bad record's start line.
     The quarantine is written last, so a run is complete once it is committed.
     Returns the quarantine.
     """

@@ -259,37 +259,72 @@ def _requote(values: Column) -> Column:
 QUARANTINE_COLUMNS = ["file_name", "line_no", "record", "reason"]
 
 
+# Records per block of the line-number prefix sum; bounds every window group.
+LINE_BLOCK = 100_000
+
+
 def check_records(spark: SparkSession, files: str | list[str], slack: int = 16) -> DataFrame:
-    """Every record typed, with its file, start line, raw text and what is wrong.
+    """Every record typed, with its file, order, physical lines, text and problem.
 
     ``reason`` is null for a valid record. A record is bad when its field
     count differs from its header's, or a present ``movie_id`` is not a whole
     number, or a present runtime or amount is not a number; so every record is
-    either valid or bad, never both.
-
-    The line where a record starts is 2 plus the physical lines of the records
-    before it in its file (the header is line 1). That running sum is a window
-    over each file in record order; a file is already one task of the
-    ``multiLine`` read, so the window adds no coarser grouping than the read.
+    either valid or bad, never both. ``bad_records`` turns the order and line
+    counts into start lines.
     """
     raw = read_raw_records(spark, files, slack=slack)
     # The schema is wider than any header, so nearly every record is flagged
     # and keeps its raw text; a record exactly as wide as the schema is rebuilt.
     text = F.coalesce(F.col("_raw"), _requote(F.slice(F.col("_values"), 1, F.col("_fields"))))
-    in_file = Window.partitionBy("_file_path").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    lines = F.size(F.split(text, "\n", -1))
     return raw.select(
         *typed_columns(),
         F.col("_file_name").alias("file_name"),
-        (F.coalesce(F.sum(lines).over(in_file), F.lit(0)) + 2).cast("bigint").alias("line_no"),
+        F.col("_file_path").alias("file_path"),
+        F.col("_order").alias("record_order"),
+        F.size(F.split(text, "\n", -1)).alias("physical_lines"),
         text.alias("record"),
         _problems().alias("reason"),
     )
 
 
+def start_lines(checked: DataFrame) -> DataFrame:
+    """The physical line where each bad record starts, as (file_path, record_order, line_no).
+
+    Line 1 is the header, so a record starts at 2 plus the physical lines of
+    the records before it in its file. The running sum is computed in two
+    levels so no group outgrows ``LINE_BLOCK`` records, however large a file:
+    line totals per block of consecutive records (a small table), a running
+    sum over each file's blocks, then a running sum inside each block. Only
+    narrow columns are shuffled.
+    """
+    narrow = checked.select(
+        "file_path",
+        "record_order",
+        "physical_lines",
+        F.col("reason").isNotNull().alias("_bad"),
+        F.floor(F.col("record_order") / LINE_BLOCK).alias("_block"),
+    )
+    blocks = narrow.groupBy("file_path", "_block").agg(F.sum("physical_lines").alias("_block_lines"))
+    earlier_blocks = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "file_path", "_block", F.coalesce(F.sum("_block_lines").over(earlier_blocks), F.lit(0)).alias("_offset")
+    )
+    earlier_in_block = (
+        Window.partitionBy("file_path", "_block").orderBy("record_order").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    within = narrow.withColumn(
+        "_before", F.coalesce(F.sum("physical_lines").over(earlier_in_block), F.lit(0))
+    ).where(F.col("_bad"))
+    return within.join(offsets, ["file_path", "_block"]).select(
+        "file_path", "record_order", (F.col("_offset") + F.col("_before") + 2).cast("bigint").alias("line_no")
+    )
+
+
 def valid_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*CSV_RECORD_SCHEMA.names)
 
 
 def bad_records(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Bad records with file name, start line, text and reason."""
+    bad = checked.where(F.col("reason").isNotNull())
+    return bad.join(start_lines(checked), ["file_path", "record_order"]).select(*QUARANTINE_COLUMNS)

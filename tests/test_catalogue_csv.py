@@ -136,3 +136,10 @@ def test_field_count_ignores_quoted_commas(spark):
     df = spark.createDataFrame([('1,"a,b",c',), ('"x""y,z"',), (",,",)], "raw string")
     got = [r[0] for r in df.select(C.field_count(df.raw)).collect()]
     assert got == [3, 1, 3]
+
+
+def test_start_lines_across_many_blocks(spark, export_dir, monkeypatch):
+    monkeypatch.setattr(C, "LINE_BLOCK", 2)
+    checked = C.check_records(spark, export_dir)
+    bad = C.bad_records(checked).select("file_name", "line_no", "record").collect()
+    assert_same_rows(bad, expected_bad(export_dir))
