@@ -15,8 +15,15 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
 # A plain decade label: exactly four ASCII digits.
 PLAIN_DECADE_PATTERN = r"\A[0-9]{4}\z"
-# Leading or trailing white space, Unicode aware.
-EDGE_SPACE_PATTERN = r"(?U)\A\s+|\s+\z"
+# The white-space characters stripped from the ends of a label: ASCII white
+# space, the separators U+001C to U+001F and U+0085, and the Unicode space
+# characters (no-break space, ogham mark, U+2000 to U+200A, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space).
+EDGE_SPACE = (
+    " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: str | Column) -> Column:
@@ -38,7 +45,8 @@ def split_labels(c: str | Column) -> Column:
 
 
 def strip_edges(c: str | Column) -> Column:
-    return F.regexp_replace(col_of(c), EDGE_SPACE_PATTERN, "")
+    """The text without leading or trailing white space (``btrim``, no regex)."""
+    return F.btrim(col_of(c), F.lit(EDGE_SPACE))
 
 
 def parse_decimal(c: str | Column) -> Column:
