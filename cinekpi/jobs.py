@@ -143,6 +143,10 @@ def genre_label_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.genre_label_anomalies(read_movies(spark, tables_dir))
 
 
+def genre_share_by_normal_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.genre_share_by_normal_form(read_movies(spark, tables_dir))
+
+
 def decade_label_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.decade_label_anomalies(read_movies(spark, tables_dir))
 

@@ -19,8 +19,8 @@ from cinekpi.functions.scalars import (
     split_labels,
     strip_edges,
 )
-from cinekpi.operators.aggregates import grand_total
-from cinekpi.operators.ranking import sort_ascending
+from cinekpi.operators.aggregates import grand_total, relative_frequencies
+from cinekpi.operators.ranking import sort_ascending, top_rows
 from cinekpi.plans.kpis import genre_counts_from_rollup
 from cinekpi.plans.rollup import decade_genre_rollup
 from cinekpi.schema import DECADE, FILM_ID, GENRES
@@ -83,6 +83,25 @@ def genre_label_anomalies(catalogue: DataFrame) -> DataFrame:
     return sort_ascending(flagged.select(GENRES, "normal_form", "mentions"), ["normal_form", GENRES])
 
 
+def genre_share_by_normal_form(catalogue: DataFrame) -> DataFrame:
+    """Genre shares after merging labels that agree once trimmed and lower-cased.
+
+    Set beside the plain genre share, this shows how far label drift moves the
+    genre chart: ``labels`` counts the raw labels merged into each form. The
+    merge runs on the per-label counts, a table the size of the vocabulary,
+    so the mention rows are aggregated once, map-side, before any shuffle.
+    """
+    forms = (
+        genre_counts_from_rollup(decade_genre_rollup(catalogue))
+        .groupBy(normal_form(GENRES).alias("normal_form"))
+        .agg(F.count(F.lit(1)).alias("labels"), F.sum("count").alias("mentions"))
+    )
+    shares = relative_frequencies(forms, "mentions", "proportion")
+    return top_rows(shares, "proportion", ["normal_form"], None).select(
+        "normal_form", "labels", "mentions", "proportion"
+    )
+
+
 def decade_label_anomalies(catalogue: DataFrame) -> DataFrame:
     """Decade labels other than four plain digits, with their numeric reading."""
     text = F.col(DECADE).cast("string")

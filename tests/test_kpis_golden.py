@@ -162,3 +162,17 @@ def test_shares_survive_storage(spark, edge, scratch_dir):
     back = spark.read.parquet(f"{scratch_dir}/shares")
     assert_same_rows(back.collect(), result.collect())
     assert "" in {r.genres_final for r in back.collect()}
+
+
+def test_genre_share_by_normal_form_merges_case_and_padding(edge, spark):
+    # One made-up row adds an upper-cased label and one padded with a no-break space.
+    extra = spark.createDataFrame([(11, 2010, 95.0, "DRAMA,\u00a0comedy ", 1.0, 2.0)], EDGE_SCHEMA)
+    rows = profiling.genre_share_by_normal_form(edge.unionByName(extra)).collect()
+    expected = [
+        ("drama", 3, 6, 600 / 16),
+        ("comedy", 2, 4, 400 / 16),
+        ("action", 1, 3, 300 / 16),
+        ("horror", 1, 2, 200 / 16),
+        ("", 1, 1, 100 / 16),
+    ]
+    assert_same_rows(rows, expected, ordered=True)

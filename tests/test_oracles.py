@@ -18,6 +18,7 @@ SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 ORDERED = {
     "genre_share",
     "genre_share_all",
+    "genre_share_by_normal_form",
     "roi_by_genre",
     "roi_by_genre_all",
     "genre_frequencies",
