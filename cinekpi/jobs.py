@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinekpi.operators.versions import distinct_rows, latest_by_key
+from cinekpi.operators.versions import distinct_rows, latest_by_key, version_churn
 from cinekpi.plans import approx, incremental, kpis, profiling, reports
 from cinekpi.plans import rollup
 from cinekpi.schema import FILM_ID, LOADED_AT
@@ -178,6 +178,11 @@ def write_latest_records(catalogue: DataFrame, root: str) -> DataFrame:
     return catalogue.sparkSession.read.parquet(path)
 
 
+def catalogue_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film: deliveries, distinct versions, arrival span and changed columns."""
+    return version_churn(read_movies(spark, tables_dir), FILM_ID, LOADED_AT)
+
+
 def latest_film_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_dir(spark, "latest_film_records", tables_dir)
     return write_latest_records(read_movies(spark, tables_dir), root)

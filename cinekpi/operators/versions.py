@@ -31,3 +31,40 @@ def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
         .agg(F.max_by(packed, F.col(order)).alias("_row"))
         .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
     )
+
+
+def version_churn(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Per ``key``: rows delivered, distinct versions, first and last ``order``
+    value, and the columns whose value differs between versions.
+
+    A version is a distinct value of every column but ``key`` and ``order``;
+    an exact re-delivery is not a new version. Null and NaN count as values,
+    so a column going from null to a number has changed. Both steps are
+    partial aggregates: repeats of one version collapse map-side, then each
+    key's versions reduce to min and max per column, so a key holding a large
+    share of the rows never lands whole in one task.
+    """
+    content = [c for c in df.columns if c not in (key, order)]
+    versions = df.groupBy(key, *content).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
+    # A column changed when its least and greatest value differ; wrapping it
+    # in a struct makes null an ordinary, comparable value.
+    bounds = []
+    for i, c in enumerate(content):
+        bounds += [F.min(F.struct(c)).alias(f"_lo{i}"), F.max(F.struct(c)).alias(f"_hi{i}")]
+    per_key = versions.groupBy(key).agg(
+        F.sum("_rows").alias("deliveries"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_first").alias(f"first_{order}"),
+        F.max("_last").alias(f"last_{order}"),
+        *bounds,
+    )
+    changed = F.array_compact(
+        F.array(*[F.when(~F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")), F.lit(c)) for i, c in enumerate(content)])
+    )
+    return per_key.select(
+        key, "deliveries", "versions", f"first_{order}", f"last_{order}", changed.alias("changed_columns")
+    )
