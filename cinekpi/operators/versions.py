@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,18 +17,28 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def newest_row(order: str, columns: list[str]) -> Column:
+    """Aggregate: the row with the greatest ``order``, as a struct of ``columns``.
+
+    ``max`` of a struct compares field by field, ``order`` first. Among rows
+    tied on the greatest ``order`` the greatest row by its own values wins, so
+    the pick is the same on every run, retry and replay.
+    """
+    return F.max(F.struct(F.col(order).alias("_order"), *[F.col(c) for c in columns]))
+
+
 def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """For each ``key``, the whole row with the greatest ``order`` value.
 
-    ``max_by`` is a partial aggregate, so each task reduces its rows to one
+    ``max`` is a partial aggregate, so each task reduces its rows to one
     candidate per key before the shuffle, whatever the skew of the key.
-    Differing rows tied on the greatest ``order`` yield one of them whole.
+    Differing rows tied on the greatest ``order`` yield the greatest of them
+    (see ``newest_row``), the same one on every run.
     """
     others = [c for c in df.columns if c != key]
-    packed = F.struct(*[F.col(c) for c in others])
     return (
         df.groupBy(key)
-        .agg(F.max_by(packed, F.col(order)).alias("_row"))
+        .agg(newest_row(order, others).alias("_row"))
         .select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
     )
 

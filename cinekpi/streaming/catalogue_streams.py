@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinekpi.operators.versions import latest_by_key
+from cinekpi.operators.versions import latest_by_key, newest_row
 from cinekpi.plans import kpis
 from cinekpi.plans.rollup import ROLLUP_COLUMNS, mention_measures
 from cinekpi.schema import FILM_ID, LOADED_AT, MOVIES_SCHEMA
@@ -115,8 +115,8 @@ def stream_latest_records(
     """Upsert arriving rows into a table of the newest version of each film.
 
     The state store keeps, per ``movie_id``, the row with the greatest
-    ``loaded_at`` (``max_by``, a partial aggregate). A late row with an older
-    ``loaded_at`` never replaces it. In update mode each micro-batch emits only
+    ``loaded_at``, ties broken by the row's values (``newest_row``, a partial
+    aggregate). A late row with an older ``loaded_at`` never replaces it. In update mode each micro-batch emits only
     the films whose row changed; they are appended to the table's change log
     under their batch id. Every ``compact_every`` batches the log is folded
     into a new base version, so a read is the base plus a bounded tail of
@@ -126,9 +126,7 @@ def stream_latest_records(
     """
     rows = read_catalogue_stream(spark, source_dir, files_per_batch)
     others = [c for c in MOVIES_SCHEMA.names if c != FILM_ID]
-    latest = rows.groupBy(FILM_ID).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(LOADED_AT)).alias("_row")
-    )
+    latest = rows.groupBy(FILM_ID).agg(newest_row(LOADED_AT, others).alias("_row"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = batch.select(FILM_ID, *[F.col(f"_row.{c}").alias(c) for c in others])

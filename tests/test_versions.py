@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cinekpi.operators.versions import version_churn
+from cinekpi.operators.versions import latest_by_key, version_churn
 from tests.compare import assert_same_rows
 
 SCHEMA = (
@@ -42,3 +42,17 @@ def test_version_churn_counts_versions_and_changed_columns(spark):
         (4, 2, 1, at(1), at(9), []),
     ]
     assert_same_rows(got, expected)
+
+
+def test_latest_by_key_breaks_ties_the_same_way_every_time(spark):
+    rows = [
+        (1, "A", "1990", 100.0, "Drama", 1.0, 1.0, at(1)),
+        # Two differing rows tied on the newest load time; the greater row wins.
+        (1, "A", "1990", 120.0, "Drama", 1.0, 1.0, at(3)),
+        (1, "A", "1990", 110.0, "Drama", 1.0, 1.0, at(3)),
+        (2, "B", None, None, None, None, None, at(2)),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for parts in (1, 3):
+        got = latest_by_key(df.repartition(parts), "movie_id", "loaded_at").collect()
+        assert_same_rows(got, [rows[1], rows[3]])
