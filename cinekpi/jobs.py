@@ -178,6 +178,12 @@ def write_latest_records(catalogue: DataFrame, root: str) -> DataFrame:
     return catalogue.sparkSession.read.parquet(path)
 
 
+def runtime_by_decade_latest_clean_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-decade runtime of each film's latest version next to the cleaned catalogue."""
+    latest = latest_by_key(read_movies(spark, tables_dir), FILM_ID, LOADED_AT)
+    return kpis.runtime_by_decade_compare(latest, read_films_clean(spark, tables_dir))
+
+
 def catalogue_version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film: deliveries, distinct versions, arrival span and changed columns."""
     return version_churn(read_movies(spark, tables_dir), FILM_ID, LOADED_AT)

@@ -70,6 +70,38 @@ def runtime_by_decade_from_rollup(extended: DataFrame) -> DataFrame:
     )
 
 
+def runtime_by_decade_compare(latest: DataFrame, clean: DataFrame) -> DataFrame:
+    """Mean runtime and row count per decade in two catalogues, side by side.
+
+    Decades match as text, so a label found in one catalogue only keeps its
+    row, with null runtime and zero rows on the other side. Each side is
+    aggregated to one row per decade before the join, so the join moves a
+    handful of rows; adaptive execution broadcasts a side once its measured
+    size is small, and sort-merges otherwise.
+    """
+
+    def per_decade(df: DataFrame, side: str) -> DataFrame:
+        return (
+            non_null_keys(df, [DECADE])
+            .groupBy(F.col(DECADE).cast("string").alias(DECADE))
+            .agg(
+                F.avg(missing_to_null(RUNTIME)).alias(f"runtime_{side}"),
+                F.count(F.lit(1)).alias(f"rows_{side}"),
+            )
+        )
+
+    joined = per_decade(latest, "latest").join(per_decade(clean, "clean"), on=DECADE, how="full")
+    out = joined.select(
+        DECADE,
+        "runtime_latest",
+        F.coalesce("rows_latest", F.lit(0)).alias("rows_latest"),
+        "runtime_clean",
+        F.coalesce("rows_clean", F.lit(0)).alias("rows_clean"),
+        (F.col("runtime_latest") - F.col("runtime_clean")).alias("runtime_change"),
+    )
+    return sort_ascending(out, [DECADE])
+
+
 def films_per_decade(catalogue: DataFrame) -> DataFrame:
     """Catalogue rows and distinct film ids per decade label."""
     return sort_ascending(

@@ -176,3 +176,21 @@ def test_genre_share_by_normal_form_merges_case_and_padding(edge, spark):
         ("", 1, 1, 100 / 16),
     ]
     assert_same_rows(rows, expected, ordered=True)
+
+
+def test_runtime_by_decade_compare_keeps_labels_of_either_side(spark):
+    schema = "movie_id bigint, decennie string, runtime_final double"
+    latest = spark.createDataFrame(
+        [(1, "1990", 100.0), (2, "1990", float("nan")), (3, "1990s", 80.0), (4, None, 50.0)], schema
+    )
+    clean = spark.createDataFrame(
+        [(1, 1990, 90.0), (2, 1990, 110.0), (5, 2000, 95.0)],
+        "movie_id bigint, decennie bigint, runtime_final double",
+    )
+    rows = kpis.runtime_by_decade_compare(latest, clean).collect()
+    expected = [
+        ("1990", 100.0, 2, 100.0, 2, 0.0),
+        ("1990s", 80.0, 1, None, 0, None),
+        ("2000", None, 0, 95.0, 1, None),
+    ]
+    assert_same_rows(rows, expected, ordered=True)
