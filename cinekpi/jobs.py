@@ -51,6 +51,10 @@ def roi_by_genre_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.roi_by_genre(read_movies(spark, tables_dir), None)
 
 
+def roi_by_genre_min_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.roi_by_genre_min_budget(read_movies(spark, tables_dir))
+
+
 def runtime_by_decade_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.runtime_by_decade_genre(read_movies(spark, tables_dir), kpis.RUNTIME_BY_DECADE_GENRE_TOP)
 

@@ -48,6 +48,9 @@ GENRE_SHARE_TOP = 10
 GENRE_SHARE_BY_DECADE_TOP = 8
 ROI_BY_GENRE_TOP = 10
 RUNTIME_BY_DECADE_GENRE_TOP = 6
+# Smallest budget the floored ROI ranking counts as a real amount; budgets of a
+# few units are placeholders whose ROI runs into the thousands.
+ROI_MIN_BUDGET = 1000.0
 
 
 # ---------------------------------------------------------------- row level
@@ -285,6 +288,18 @@ def roi_by_genre(catalogue: DataFrame, k: int | None = ROI_BY_GENRE_TOP) -> Data
     return roi_by_genre_from_rollup(decade_genre_rollup(catalogue), k)
 
 
+def roi_by_genre_min_budget(
+    catalogue: DataFrame, min_budget: float = ROI_MIN_BUDGET, k: int | None = None
+) -> DataFrame:
+    """Mean ROI per genre over films whose budget is at least ``min_budget``.
+
+    Without a floor, a few films with budgets of 1 to 300 decide the genre
+    ranking. The floor is a plain filter on the budget column, so it reaches
+    the Parquet scan and row groups below it are skipped.
+    """
+    return roi_by_genre(catalogue.where(F.col(BUDGET) >= min_budget), k)
+
+
 def roi_by_decade_genre(catalogue: DataFrame) -> DataFrame:
     return roi_by_decade_genre_from_rollup(decade_genre_rollup(catalogue))
 

@@ -194,3 +194,9 @@ def test_runtime_by_decade_compare_keeps_labels_of_either_side(spark):
         ("2000", None, 0, 95.0, 1, None),
     ]
     assert_same_rows(rows, expected, ordered=True)
+
+
+def test_roi_by_genre_min_budget_drops_small_budgets_first(edge):
+    rows = kpis.roi_by_genre_min_budget(edge, min_budget=10.0).collect()
+    expected = [("Action", 4.0), ("Comedy", 2.0), ("Drama", (2.0 - 0.5 + 4.0) / 3)]
+    assert_same_rows(rows, expected, ordered=True)

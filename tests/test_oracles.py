@@ -21,6 +21,7 @@ ORDERED = {
     "genre_share_by_normal_form",
     "roi_by_genre",
     "roi_by_genre_all",
+    "roi_by_genre_min_budget",
     "genre_frequencies",
     "top_genres",
     "runtime_by_decade",
