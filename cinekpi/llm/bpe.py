@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import SPACES
+from cinekpi.llm.text_blocks import SPACES, text_slices
 
 #: Where byte-level vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -127,8 +127,9 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Col
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        for texts in batches:
-            yield pa.array([codec.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        kind = pa.list_(pa.int32())
+        for texts in batches:  # a slice at a time, as Python's numbers take much memory
+            yield pa.concat_arrays([pa.array([codec.encode(t.as_py() or "") for t in s], kind) for s in text_slices(texts)])
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import TextBlock, slices
+from cinekpi.llm.text_blocks import TextBlock, slices, text_slices
 
 UNDETERMINED = "und"
 
@@ -264,9 +264,8 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Col
         model = shared.value
         for texts in batches:
             names, chances = [], []
-            whole = pa.RecordBatch.from_arrays([texts], ["text"])
-            for part in slices(whole, "text"):
-                scores = model.text_scores(part.column("text"))
+            for part in text_slices(texts):
+                scores = model.text_scores(part)
                 share = np.exp(scores - scores.max(1, keepdims=True))
                 best = scores.argmax(1)
                 names += [model.languages[i] for i in best]

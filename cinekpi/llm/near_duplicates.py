@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.shingles import REGISTERS, shingle_sets, signatures
-from cinekpi.llm.text_blocks import mix, slices
+from cinekpi.llm.text_blocks import mix, text_slices
 from cinekpi.session import materialize
 
 #: Two texts are linked when 100 times their shared shingles reach this many
@@ -41,8 +41,7 @@ def _sketches(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     @F.arrow_udf(f"struct<{_SKETCH.replace(' ', ':').replace(',:', ',')}>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_sketch(p.column("text")) for p in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
-            yield pa.concat_arrays(parts) if parts else _sketch(texts)
+            yield pa.concat_arrays([_sketch(part) for part in text_slices(texts)])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), sketch(F.col(text)).alias("s"))
     return rows.select("doc_id", "text_key", "s.*")

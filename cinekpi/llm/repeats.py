@@ -32,7 +32,9 @@ GRAM = 20
 #: Windows in a run; longer runs, as in "-----", are cut.
 LONGEST_RUN = 64
 #: Suffixes that are sorted together, unless one group has more.
-SORTED_AT_ONCE = 1 << 18
+SORTED_AT_ONCE = 1 << 15
+#: Runs that a task holds before it sends them.
+RUNS_AT_ONCE = 1 << 19
 
 _PACKED = "part int, content binary"
 _ANY = -1  # byte before a run, which is not known and equals no other
@@ -156,7 +158,7 @@ def repeats_in(strings: pa.Array, groups: np.ndarray, least: int) -> Iterator[tu
         length = sizes[string] - start
         width = int(length.max(initial=0))
         places = (offsets[string] + start)[:, None] + np.arange(width)
-        letters = np.where(np.arange(width) < length[:, None], data[np.minimum(places, len(data) - 1)], 0).astype(np.uint8)
+        letters = data[np.minimum(places, len(data) - 1)] * (np.arange(width) < length[:, None])
         keyed = np.concatenate((groups[string].astype(">u8").view(np.uint8).reshape(-1, 8), letters), axis=1)
         order = np.argsort(np.ascontiguousarray(keyed).view(f"S{width + 8}").reshape(-1), kind="stable")
         string, start, length, letters = string[order], start[order], length[order], letters[order]
@@ -205,17 +207,25 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     home = lambda t: (mix(t["key"].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict[str, np.ndarray]] = []
         for part in (p for b in batches for p in slices(b, "text")):
             runs = window_runs(TextBlock.of(part.column("text")), least)
             text = runs.pop("text")
-            runs |= {"doc": part.column("doc").to_numpy()[text], "key": part.column("key").to_numpy()[text]}
-            # What an earlier text of this batch repeats needs no other task.
-            settled = _later(_numbered(runs["mark"], runs["digest"]), runs["doc"])
-            runs = {"settled": settled, **runs, "at": runs["at"].astype(np.uint32), "width": runs["width"].astype(np.uint8)}
-            runs["mark"] = np.where(settled, 0, runs["mark"])
-            runs["digest"] = np.where(settled, 0, runs["digest"])
-            where = np.where(settled, runs["key"].view(np.uint64), runs["mark"]) % np.uint64(parts)
-            yield _rows(_pack(runs, where.astype(np.int64)))
+            held.append(runs | {c: part.column(c).to_numpy()[text] for c in ("doc", "key")})
+            if sum(len(r["at"]) for r in held) > RUNS_AT_ONCE:
+                yield _rows(gathered(held))
+                held = []
+        if held:
+            yield _rows(gathered(held))
+
+    def gathered(held: list[dict[str, np.ndarray]]) -> Iterator[tuple[int, bytes]]:
+        runs = {c: np.concatenate([r[c] for r in held]) for c in held[0]}
+        # What an earlier text of this task repeats needs no other task.
+        settled = _later(_numbered(runs["mark"], runs["digest"]), runs["doc"])
+        where = np.where(settled, runs["key"].view(np.uint64), runs["mark"]) % np.uint64(parts)
+        runs |= {c: np.where(settled, 0, runs[c]) for c in ("mark", "digest")}
+        runs |= {"settled": settled, "at": runs["at"].astype(np.uint32), "width": runs["width"].astype(np.uint8)}
+        return _pack(runs, where.astype(np.int64))
 
     def settle(table: pa.Table) -> pa.Table:
         """Runs that are repeats in full, and runs whose bytes must be compared."""
@@ -299,14 +309,14 @@ def _without(texts: pa.Table | None, runs: pa.Table | None, least: int) -> pa.Ta
     if texts is None:
         return schema.empty_table()
     block = TextBlock.of(texts["text"].combine_chunks())
-    change = np.zeros(len(block.data) + 1, np.int64)
+    change = np.zeros(len(block.data) + 1, np.int32)
     same = _numbered(texts["doc"].to_numpy(), texts["key"].to_numpy())
     if runs is not None:
         runs = runs.filter(runs["settled"])
         begins = block.starts[row := _places(texts, runs)] + runs["at"].to_numpy()
         np.add.at(change, begins, 1)
         np.add.at(change, begins + runs["width"].to_numpy() + least - 1, -1)
-    gone = np.cumsum(change[:-1]) > 0
+    gone = np.cumsum(change[:-1], dtype=np.int32) > 0
     lead = np.full(int(same.max(initial=-1)) + 1, -1)
     lead[same[::-1]] = np.arange(len(same))[::-1]  # rows that repeat a text share its runs
     data, out = block.data, []

@@ -42,7 +42,7 @@ DIVERGENCE = 20.0
 _END = np.uint64(1)  # key of the token that ends every text
 _REST, _START = 0, (1 << 14) - 1  # symbols of all other words, and before the first
 _BITS = 14
-_HELD_ROWS = 1 << 21
+_HELD_ROWS = 1 << 20
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)
@@ -101,11 +101,16 @@ class TextBlock:
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``limit`` bytes."""
-    sizes = np.frombuffer(batch.column(column).cast(pa.large_string()).buffers()[1], np.int64) if batch.num_rows else []
+    texts = batch.column(column).cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1] if len(texts) else []
     at = 0
     while at < batch.num_rows:
-        offset = batch.column(column).offset if len(sizes) > batch.num_rows + 1 else 0
-        stop = int(np.searchsorted(sizes, sizes[offset + at] + limit, "right")) - 1 - offset
-        stop = min(batch.num_rows, max(at + 1, stop))
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
         yield batch.slice(at, stop - at)
         at = stop
+
+
+def text_slices(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """The same for one array of texts; an empty array gives one empty slice."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    yield from (part.column("text") for part in slices(batch, "text", limit)) if len(texts) else [texts]
