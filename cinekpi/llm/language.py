@@ -214,7 +214,7 @@ def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> La
             )
 
     counts = sample.mapInArrow(count, "label string, word string, n long").groupBy("label", "word").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.length("word") <= 64).toPandas()
+    rows = counts.where(F.length("word") <= 64).toArrow().to_pandas()
     languages = sorted(rows["label"].unique())
     model = LanguageModel(languages, PieceTable(pieces), np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
     model.chances[-1] = 0

@@ -66,7 +66,7 @@ def components(edges: DataFrame) -> DataFrame:
     Each round hangs larger neighbours, then smaller ones, on a node's smallest
     neighbour, until every component is a star. Returns ``node`` and ``root``.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))

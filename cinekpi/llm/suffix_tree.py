@@ -245,9 +245,9 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
         F.count_if(F.col("n") == 1).alias("once"),
     ).first()
     often = (F.col("n") >= WORD_SHARE * max(1, sizes.tokens)) | (F.col("n_all") >= WORD_SHARE * sizes.all_tokens)
-    lexicon = Lexicon(words.where(often).toPandas(), sizes.tokens, sizes.distinct, sizes.once)
+    lexicon = Lexicon(words.where(often).toArrow().to_pandas(), sizes.tokens, sizes.distinct, sizes.once)
     contexts = frequent_contexts(materialize(context_counts(texts, lexicon)), sizes.tokens)
-    model = spark.sparkContext.broadcast((lexicon, SuffixTree(contexts.toPandas())))
+    model = spark.sparkContext.broadcast((lexicon, SuffixTree(contexts.toArrow().to_pandas())))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text one row with the frequent words' sums, and one for each rare word."""
