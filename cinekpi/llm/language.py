@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 
 #: Pieces have at most this many characters; a space marks a word's start.
 LONGEST_PIECE = 8
+#: Languages that a model can tell apart.
+MOST_LABELS = 1000
 #: Probability of a character that no piece covers.
 _UNKNOWN = 1e-7
 _STEP = np.uint64(0x100000001B3)
@@ -81,22 +83,14 @@ class PieceTable:
             out = np.where(self.keys[place] == keys, place, out)
         return out
 
-    def lookup(self, words: list[str]) -> tuple[np.ndarray, list[list[np.ndarray]]]:
-        """Characters, and at ``[i][k]`` each word's piece of k + 1 characters from i.
-
-        A piece that the vocabulary lacks is -1.
-        """
-        codes = _codes(words)
-        width = codes.shape[1]
+    def starting_at(self, codes: np.ndarray, i: int) -> list[np.ndarray]:
+        """Each word's piece of 1, 2, ... characters from its character i, or -1."""
+        keys = np.zeros(len(codes), np.uint64)
         found = []
-        for i in range(width):
-            keys = np.zeros(len(words), np.uint64)
-            row = []
-            for k in range(min(LONGEST_PIECE, width - i)):
-                keys = (keys + codes[:, i + k]) * _STEP
-                row.append(np.where(codes[:, i + k] > 0, self._find(keys), -1))
-            found.append(row)
-        return codes, found
+        for column in codes.T[i : i + LONGEST_PIECE]:
+            keys = (keys + column) * _STEP
+            found.append(np.where(column > 0, self._find(keys), -1))
+        return found
 
 
 @dataclass
@@ -109,7 +103,7 @@ class LanguageModel:
     #: Scores of words seen before, by sorted key; full at ``REMEMBERED`` words.
     seen: tuple[np.ndarray, np.ndarray] | None = None
 
-    REMEMBERED = 1 << 19
+    REMEMBERED = 1 << 18
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Natural log probability of each word in each language."""
@@ -121,19 +115,17 @@ class LanguageModel:
         return out
 
     def _forward(self, words: list[str]) -> np.ndarray:
-        codes, found = self.pieces.lookup(words)
-        n, width = codes.shape
-        ahead = [np.ones((n, len(self.languages)))]  # scaled by the latest value
-        total = np.zeros((n, len(self.languages)))
-        for j in range(1, width + 1):
-            value = sum(
-                ahead[-k] * self.chances[found[j - k][k - 1]] for k in range(1, min(LONGEST_PIECE, j) + 1)
-            )
-            value = np.where(value > 0, value, ahead[-1] * _UNKNOWN)
-            live = (codes[:, j - 1] > 0)[:, None]
-            value = np.where(live, value, 1)
+        codes = _codes(words)
+        total = np.zeros((len(words), len(self.languages)))
+        # Chance of reaching each of the next characters, relative to reaching this one.
+        ahead = [np.zeros_like(total) for _ in range(LONGEST_PIECE)]
+        for i in range(codes.shape[1]):
+            for k, piece in enumerate(self.pieces.starting_at(codes, i)):
+                ahead[k] += self.chances[piece]
+            value = np.where(ahead[0] > 0, ahead[0], _UNKNOWN)
+            value = np.where((codes[:, i] > 0)[:, None], value, 1)
             total += np.log(value)
-            ahead = [a / value for a in ahead[-(LONGEST_PIECE - 1) :]] + [np.ones_like(value)]
+            ahead = [a / value for a in ahead[1:]] + [np.zeros_like(total)]
         return total
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:
@@ -183,12 +175,15 @@ class Words:
 
 
 def labelled_sample(docs: DataFrame, label: str = "lang", text: str = "text", per_label: int = 500) -> DataFrame:
-    """About ``per_label`` texts of each label, chosen by the hash of the text."""
+    """About ``per_label`` texts of each label, chosen by the hash of the text.
+
+    Only the ``MOST_LABELS`` most frequent labels are learned.
+    """
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    sizes = known.groupBy("label").count()
+    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MOST_LABELS)
     share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.col("count"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return known.join(sizes, "label").where(place < share).select("label", "text")
+    return known.join(F.broadcast(sizes), "label").where(place < share).select("label", "text")
 
 
 def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> LanguageModel:
@@ -235,7 +230,8 @@ def _add_expected(model: LanguageModel, words: list[str], weights: np.ndarray, c
     sizes = np.array([len(w) for w in words])
     for size in np.unique(sizes):
         chosen = np.flatnonzero(sizes == size)
-        _, found = model.pieces.lookup([words[i] for i in chosen])
+        codes = _codes([words[i] for i in chosen])
+        found = [model.pieces.starting_at(codes, i) for i in range(size)]
         chance = lambda i, k: model.chances[found[i][k - 1], column]
         ahead = [np.ones(len(chosen))]
         for j in range(1, size + 1):
@@ -274,10 +270,12 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Col
                 [pa.array(names, pa.string()), pa.array(np.concatenate([*chances, np.zeros(0)]), pa.float64())], ["language", "score"]
             )
 
+    once = predict.asNondeterministic()  # else a filter on the result predicts again
+
     def column(text: Column) -> Column:
         unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
         if not model.languages:
             return unknown
-        return F.when(text.rlike(r"\p{L}"), predict(text)).otherwise(unknown)
+        return F.when(text.rlike(r"\p{L}"), once(text)).otherwise(unknown)
 
     return column
