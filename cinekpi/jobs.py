@@ -285,25 +285,25 @@ def report_from_catalogue_export(spark: SparkSession, export_dir: str, root: str
 # ------------------------------------------------ arriving catalogue rows
 
 
-def keep_kpi_current(spark: SparkSession, source_dir: str, root: str, kpi: str) -> DataFrame:
+def keep_kpi_current(spark: SparkSession, source_dir: str, root: str, kpi: str, files_per_batch: int | None = None) -> DataFrame:
     """Fold newly arrived catalogue files into the KPI's stream; return the result."""
     catalogue_streams.run_rollup_stream(
-        spark, source_dir, f"{root}/checkpoint", f"{root}/result", kpi, files_per_batch=1
+        spark, source_dir, f"{root}/checkpoint", f"{root}/result", kpi, files_per_batch=files_per_batch
     )
     return catalogue_streams.read_stream_result(spark, f"{root}/result")
 
 
-def keep_latest_records_current(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def keep_latest_records_current(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert newly arrived rows into the latest-version table; return the table."""
     catalogue_streams.stream_latest_records(
-        spark, source_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=1
+        spark, source_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=files_per_batch
     )
     return catalogue_streams.read_latest_records(spark, f"{root}/table")
 
 
-def ingest_catalogue_export(spark: SparkSession, watch_dir: str, root: str) -> DataFrame:
+def ingest_catalogue_export(spark: SparkSession, watch_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Append newly arrived export files' records; return all ingested records."""
-    csv_ingest.ingest_catalogue_csv(spark, watch_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=1)
+    csv_ingest.ingest_catalogue_csv(spark, watch_dir, f"{root}/checkpoint", f"{root}/table", files_per_batch=files_per_batch)
     return csv_ingest.read_ingested(spark, f"{root}/table")
 
 

@@ -14,6 +14,8 @@ Spark's own listing of the folder.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.plans.rollup import ROLLUP_COLUMNS, decade_genre_rollup, merge_rollups
@@ -28,6 +30,11 @@ def source_files(spark: SparkSession, source_dir: str) -> list[str]:
     return sorted(spark.read.schema(MOVIES_SCHEMA).parquet(source_dir).inputFiles())
 
 
+def _readable(listed: str) -> str:
+    """A listed file as a path to read: ``inputFiles`` gives encoded names."""
+    return storage.literal_path(unquote(listed))
+
+
 def refresh_rollup(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Add the rows of not yet counted files to the stored rollup; return it."""
     previous = storage.current_version(root, MARKER)
@@ -39,7 +46,7 @@ def refresh_rollup(spark: SparkSession, source_dir: str, root: str) -> DataFrame
         if previous:
             return spark.read.parquet(f"{previous}/rollup")
         return spark.createDataFrame([], decade_genre_rollup_schema(spark))
-    delta = decade_genre_rollup(spark.read.schema(MOVIES_SCHEMA).parquet(*new_files))
+    delta = decade_genre_rollup(spark.read.schema(MOVIES_SCHEMA).parquet(*map(_readable, new_files)))
     stacked = delta if previous is None else spark.read.parquet(f"{previous}/rollup").unionByName(delta)
     version = f"{root.rstrip('/')}/{storage.new_version_name()}"
     merge_rollups(stacked).write.parquet(f"{version}/rollup")

@@ -76,17 +76,21 @@ def runtime_by_decade_from_rollup(extended: DataFrame) -> DataFrame:
 def runtime_by_decade_compare(latest: DataFrame, clean: DataFrame) -> DataFrame:
     """Mean runtime and row count per decade in two catalogues, side by side.
 
-    Decades match as text, so a label found in one catalogue only keeps its
-    row, with null runtime and zero rows on the other side. Each side is
+    Labels match by the number they stand for, so ``2010``, ``2010.0`` and
+    `` 2010`` are one decade; a label that is no whole number keeps a row of its
+    own. A decade of one catalogue only has null runtime and zero rows on the
+    other side. Each side is
     aggregated to one row per decade before the join, so the join moves a
     handful of rows; adaptive execution broadcasts a side once its measured
     size is small, and sort-merges otherwise.
     """
 
     def per_decade(df: DataFrame, side: str) -> DataFrame:
+        number = decade_number(DECADE, df.schema[DECADE].dataType.simpleString())
+        whole = F.when(number == F.floor(number), number.try_cast("long").cast("string"))
         return (
             non_null_keys(df, [DECADE])
-            .groupBy(F.col(DECADE).cast("string").alias(DECADE))
+            .groupBy(F.coalesce(whole, F.col(DECADE).cast("string")).alias(DECADE))
             .agg(
                 F.avg(missing_to_null(RUNTIME)).alias(f"runtime_{side}"),
                 F.count(F.lit(1)).alias(f"rows_{side}"),

@@ -10,7 +10,10 @@ WITH ranked AS (
       'revenue_tmdb': {'known': revenue_tmdb IS NOT NULL, 'v': revenue_tmdb}}) AS r
   FROM movies GROUP BY movie_id
 ), latest AS (
-  SELECT r.decennie.v AS decennie, r.runtime_final.v AS runtime_final FROM ranked
+  -- Labels that stand for a whole number are merged under it.
+  SELECT CASE WHEN regexp_full_match(trim(r.decennie.v), '[+-]?([0-9]+\.?0*)')
+              THEN CAST(CAST(CAST(trim(r.decennie.v) AS DOUBLE) AS BIGINT) AS VARCHAR) ELSE r.decennie.v END AS decennie,
+         r.runtime_final.v AS runtime_final FROM ranked
 ), l AS (
   SELECT decennie, avg(CASE WHEN isnan(runtime_final) THEN NULL ELSE runtime_final END) AS runtime_latest,
          count(*) AS rows_latest

@@ -37,6 +37,7 @@ from cinekpi.schema import (
     CSV_RECORD_SCHEMA,
     CSV_WHOLE_COLUMNS,
 )
+from cinekpi.sources.storage import literal_path
 
 # Field texts read as missing, besides the empty field: the NA tokens of the
 # common spreadsheet and dataframe exports. "\N" is deliberately not one.
@@ -66,11 +67,11 @@ BAD = "_bad_record"
 # A quoted field, quotes doubled inside; possessive so long fields do not
 # recurse in the regex engine.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-# Longest header line read when grouping files.
-MAX_HEADER_BYTES = 1 << 20
+# Names of export files: plain or gzip-compressed CSV, in either case.
+EXPORT_FILES = "*.{[cC][sS][vV],[cC][sS][vV].gz}"
 
 
-def _header_reader(max_bytes: int):
+def _header_reader():
     """A batch function naming each file's header columns.
 
     Built as a closure with its imports inside, so Spark ships it to the
@@ -80,6 +81,7 @@ def _header_reader(max_bytes: int):
     def read_headers(batches):
         import csv
         import io
+        from urllib.parse import quote
 
         import pandas as pd
         from pyarrow import fs as pafs
@@ -87,18 +89,18 @@ def _header_reader(max_bytes: int):
         for pdf in batches:
             headers = []
             for path in pdf["path"]:
-                uri = path
+                scheme, _, rest = path.partition(":")
+                uri = f"{scheme}:{quote(rest)}"
                 if uri.startswith("file:") and not uri.startswith("file://"):
                     uri = "file://" + uri[len("file:") :]
                 filesystem, local = pafs.FileSystem.from_uri(uri)
-                head = b""
+                head = []
                 with filesystem.open_input_stream(local) as stream:
-                    while b"\n" not in head and len(head) < max_bytes:
-                        chunk = stream.read(65536)
-                        if not chunk:
+                    while chunk := stream.read(65536):
+                        head.append(chunk)
+                        if b"\n" in chunk:
                             break
-                        head += chunk
-                line = head.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
+                line = b"".join(head).split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
                 names = next(csv.reader(io.StringIO(line)), [])
                 headers.append([n.strip() for n in names])
             yield pd.DataFrame({"path": pdf["path"], "header": headers})
@@ -110,9 +112,9 @@ def file_headers(spark: SparkSession, files: str | list[str]) -> DataFrame:
     """One row per CSV file: its path and the column names of its first line."""
     paths = [files] if isinstance(files, str) else list(files)
     listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(paths).select("path")
+        spark.read.format("binaryFile").option("pathGlobFilter", EXPORT_FILES).load(paths).select("path").distinct()
     )
-    return listing.mapInPandas(_header_reader(MAX_HEADER_BYTES), "path string, header array<string>")
+    return listing.mapInPandas(_header_reader(), "path string, header array<string>")
 
 
 def group_files_by_header(spark: SparkSession, files: str | list[str]) -> dict[tuple[str, ...], list[str]]:
@@ -151,7 +153,7 @@ def _read_group(spark: SparkSession, header: tuple[str, ...], paths: list[str],
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", BAD)
-        .csv(paths)
+        .csv([literal_path(p) for p in paths])
     )
     position = {}
     for i, name in enumerate(header):

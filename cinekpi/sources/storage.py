@@ -14,6 +14,7 @@ object stores by URI.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -22,6 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
 
+# By default a file stream skips files dated a week before the newest one it
+# saw. Copies may keep old dates, so streams take files of any age.
+ANY_FILE_AGE = "36500d"
+
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     if path.startswith("file:") and not path.startswith("file://"):
@@ -29,6 +34,11 @@ def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path)
 
 
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, in which no character stands for others."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def new_version_name() -> str:
     """A name that sorts after every earlier version written from this clock."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -35,7 +35,7 @@ from cinekpi.sources import storage
 
 def read_catalogue_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files in ``source_dir`` as a stream of catalogue rows."""
-    reader = spark.readStream.schema(MOVIES_SCHEMA)
+    reader = spark.readStream.schema(MOVIES_SCHEMA).option("maxFileAge", storage.ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir)

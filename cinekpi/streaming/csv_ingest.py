@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.schema import CSV_RECORD_SCHEMA
 from cinekpi.sources import storage
-from cinekpi.sources.catalogue_csv import read_catalogue_csv
+from cinekpi.sources.catalogue_csv import EXPORT_FILES, read_catalogue_csv
 
 # The fixed schema of Spark's binaryFile source; only ``path`` is selected, so
 # file contents are never read by the stream itself.
@@ -34,14 +34,15 @@ def ingest_catalogue_csv(
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", EXPORT_FILES)
+        .option("maxFileAge", storage.ANY_FILE_AGE)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     new_files = reader.load(watch_dir).select("path")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.collect())
+        paths = sorted(storage.literal_path(r.path) for r in batch.collect())
         if paths:
             storage.write_batch_version(read_catalogue_csv(spark, paths), table_root, batch_id)
 
