@@ -21,6 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinekpi.llm.text_blocks import limit_batches
+
 RESPONSE, REVISIT = "response", "revisit"
 
 #: Bytes after which a task starts another archive.
@@ -78,6 +80,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     ``folder`` must be reachable by every executor. A task that is run again
     writes new archives, and only the last run's index rows count.
     """
+    limit_batches(pages.sparkSession)
     rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"))
     hashed = rows.withColumn("payload_key", F.sha1(F.encode("html", "UTF-8")))
     large = F.octet_length("html") >= revisit_from

@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import SPACES, text_slices
+from cinekpi.llm.text_blocks import SPACES, limit_batches, text_slices
 
 #: Where byte-level vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -121,6 +121,7 @@ def codec_functions(spark: SparkSession, vocabulary: str) -> tuple[Callable[[Col
     read once here and its content, whose size the file fixes, is broadcast.
     A null text counts as empty and gives no ids; no ids give an empty text.
     """
+    limit_batches(spark)
     with open(vocabulary, encoding="utf-8") as file:
         shared = spark.sparkContext.broadcast(file.read())
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinekpi.llm.text_blocks import limit_batches
+
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "learned"
 #: Order of kinds that start at the same character.
 KINDS = (ASSIGN, ACCESS, HEX, LEARNED)
@@ -199,6 +201,7 @@ def learn_formats(examples: DataFrame) -> FormatModel:
 
 def span_finder(docs: DataFrame, model: FormatModel) -> Callable[[Column], Column]:
     """A column function from text to its spans, ends exclusive, in characters."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(SPANS_TYPE)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import SPACES, TextBlock, mix, slices
+from cinekpi.llm.text_blocks import SPACES, TextBlock, limit_batches, mix, slices
 
 WIDE_LANES, SIGN_LANES = 2, 128
 _SEEDS = mix(np.arange(1, WIDE_LANES + SIGN_LANES // 64 + 1, dtype=np.uint64))
@@ -87,6 +87,7 @@ def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     also sent to the range before it, so a task needs no other task's rows.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     smallest = -(2**63)
     rows = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(smallest)).alias("key"),

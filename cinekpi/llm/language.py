@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import TextBlock, slices, text_slices
+from cinekpi.llm.text_blocks import TextBlock, limit_batches, slices, text_slices
 
 UNDETERMINED = "und"
 
@@ -253,6 +253,7 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Col
     The score is the language's share of the probability of an average word, 0
     to 1. A text that is null or has no letter is ``und`` with score 0.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language:string,score:double>")

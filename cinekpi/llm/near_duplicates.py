@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.shingles import REGISTERS, shingle_sets, signatures
-from cinekpi.llm.text_blocks import mix, text_slices
+from cinekpi.llm.text_blocks import limit_batches, mix, text_slices
 from cinekpi.session import materialize
 
 #: Two texts are linked when 100 times their shared shingles reach this many
@@ -135,6 +135,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     or has no words is in a group of its own. Rows that repeat an id are compared
     by their texts; a null id is never the smallest if its group has another.
     """
+    limit_batches(docs.sparkSession)
     sketches = materialize(_sketches(docs, doc_id, text))
     full = sketches.where("n_shingles > 0")
     classes = full.groupBy("node").agg(F.any_value("bands").alias("bands"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import TextBlock, mix, slices
+from cinekpi.llm.text_blocks import TextBlock, limit_batches, mix, slices
 from cinekpi.session import materialize
 
 #: Bytes whose smallest hash names a window's group.
@@ -199,6 +199,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stretches as start and end) and ``kept``, the other bytes. A null text is
     empty. Rows that repeat an id do not count as earlier than each other.
     """
+    limit_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.lit(2**63 - 1)
     rows = docs.select(

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import SPACES, TextBlock, mix, slices
+from cinekpi.llm.text_blocks import SPACES, TextBlock, limit_batches, mix, slices
 from cinekpi.session import materialize
 
 #: Symbols in the longest context.
@@ -236,6 +236,7 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
     token is unknown.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     words = materialize(word_counts(texts))
     sizes = words.agg(

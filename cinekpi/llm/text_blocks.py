@@ -13,9 +13,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 
+#: Most rows that Spark hands to a Python worker at once. Texts are long, and
+#: both sides hold a whole batch.
+BATCH_ROWS = 1000
+
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)
 
@@ -99,6 +104,13 @@ class TextBlock:
         return mix((self._prefix[ends] - self._prefix[begins]) * inverse[begins])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send Python workers small batches from now on."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose texts hold about ``limit`` bytes."""
     texts = batch.column(column).cast(pa.large_string())
