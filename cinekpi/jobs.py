@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinekpi.operators.versions import distinct_rows, latest_by_key, version_churn
 from cinekpi.plans import approx, incremental, kpis, profiling, reports
 from cinekpi.plans import rollup
-from cinekpi.schema import FILM_ID, LOADED_AT
+from cinekpi.schema import FILM_ID, FILMS_CLEAN_SCHEMA, LOADED_AT
 from cinekpi.session import job_dir
 from cinekpi.sources import catalogue_csv, storage
 from cinekpi.streaming import catalogue_streams, csv_ingest
@@ -253,8 +253,7 @@ def read_catalogue_export(spark: SparkSession, export_dir: str) -> DataFrame:
 def convert_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
     """Parse the export once into a Parquet table; return the stored rows.
 
-    Later KPI runs read the table in parallel splits instead of re-parsing the
-    CSV, whose multi-line records tie each file to one task.
+    Later KPI runs read the columns they need instead of re-parsing the text.
     """
     path = storage.write_version(catalogue_csv.read_catalogue_csv(spark, export_dir), root)
     return spark.read.parquet(path)
@@ -264,8 +263,7 @@ def validate_catalogue_export(spark: SparkSession, export_dir: str, root: str) -
     """Write valid records as a catalogue table and bad ones to a quarantine.
 
     The export is parsed once into a checked table (every record with its
-    file, order, line count, text and problem); both outputs come from it,
-    the quarantine with each bad record's start line.
+    file, start line, text and problem); both outputs come from it.
     The quarantine is written last, so a run is complete once it is committed.
     Returns the quarantine.
     """
@@ -282,6 +280,31 @@ def report_from_catalogue_export(spark: SparkSession, export_dir: str, root: str
     return reports.write_kpi_report(spark, catalogue_csv.read_catalogue_csv(spark, export_dir), root)
 
 
+def refresh_catalogue_from_exports(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """One current record per film from dated deliveries, and the KPIs over it.
+
+    A film's last valid record counts, by file name and then line. Each run
+    writes a new version folder with ``checked`` (every record), ``quarantine``
+    (bad ones), ``catalogue`` and ``report`` (the five KPI tables). It is
+    complete once the report's manifest is committed, so a stopped run is
+    simply run again. Returns the catalogue.
+    """
+    version = f"{root.rstrip('/')}/{storage.new_version_name()}"
+    catalogue_csv.check_records(spark, export_dir, id_required=True).write.parquet(f"{version}/checked")
+    checked = spark.read.parquet(f"{version}/checked")
+    catalogue_csv.bad_records(checked).write.parquet(f"{version}/quarantine")
+    catalogue_csv.current_records(checked).write.parquet(f"{version}/catalogue")
+    catalogue = spark.read.parquet(f"{version}/catalogue")
+    reports.write_kpi_report(spark, catalogue, f"{version}/report")
+    return catalogue
+
+
+def convert_clean_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """The cleaned catalogue, one record per line in files of any size, as a table."""
+    rows = catalogue_csv.read_single_line_csv(spark, export_dir, FILMS_CLEAN_SCHEMA)
+    return spark.read.parquet(storage.write_version(rows, root))
+
+
 # ------------------------------------------------ arriving catalogue rows
 
 

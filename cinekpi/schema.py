@@ -40,10 +40,19 @@ MOVIES_SCHEMA = T.StructType(
     CSV_RECORD_SCHEMA.fields + [T.StructField(LOADED_AT, T.TimestampType())]
 )
 
+# The earlier cleaned catalogue, one row per film.
+FILMS_CLEAN_SCHEMA = T.StructType(
+    [
+        T.StructField("film_id", T.LongType()),
+        T.StructField(TITLE, T.StringType()),
+        T.StructField(DECADE, T.LongType()),
+        *CSV_RECORD_SCHEMA.fields[3:],
+    ]
+)
+
 # Which CSV columns are read as whole numbers, decimals or text.
 CSV_WHOLE_COLUMNS = [FILM_ID]
 CSV_DECIMAL_COLUMNS = [RUNTIME, BUDGET, REVENUE]
-CSV_TEXT_COLUMNS = [TITLE, DECADE, GENRES]
 
 
 def decade_type(df: DataFrame) -> str:

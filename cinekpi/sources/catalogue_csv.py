@@ -8,36 +8,26 @@ file's own header, not by position.
 
 How the work is split:
 
-1. The folder is listed with Spark's ``binaryFile`` source (file content is
-   not read) and one small task per batch of files reads just the first line
-   of each file.
-2. Files are grouped by header. Each group is parsed by Spark's own CSV
-   reader with a positional all-text schema of exactly that header's width,
-   ``multiLine`` on so quoted line breaks stay inside their field. Records
-   with another field count come back flagged with their raw text.
-3. Columns are bound by header name, the missing-value tokens become null,
-   and numbers are parsed strictly.
-
-Parsing stays in the JVM; Python only reads the header lines. With
-``multiLine`` Spark reads each file in one task, so very large exports should
-arrive as many files, or be converted once to a columnar table
-(``convert_catalogue_csv_to_table``) that later runs read in parallel.
+1. Spark reads physical lines, so one large file is read by many tasks.
+2. A line starts a record when the quotes before it in its file are even in
+   number. Blocks of consecutive lines count their own quotes and lines; a
+   running sum over this small table tells each block what came before it.
+   No group outgrows ``LINE_BLOCK`` lines, however large a file.
+3. The lines of a record are joined, its fields are bound by header name, the
+   missing-value tokens become null, and numbers are parsed strictly.
+
+All of it is built-in functions. Exports without line breaks inside fields can
+be read by ``read_single_line_csv``, which needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cinekpi.functions.scalars import parse_decimal, parse_whole
-from cinekpi.schema import (
-    CSV_DECIMAL_COLUMNS,
-    CSV_RECORD_SCHEMA,
-    CSV_WHOLE_COLUMNS,
-)
-from cinekpi.sources.storage import literal_path
+from cinekpi.functions.scalars import parse_decimal, parse_whole, strip_edges
+from cinekpi.schema import CSV_DECIMAL_COLUMNS, CSV_RECORD_SCHEMA, CSV_WHOLE_COLUMNS, FILM_ID
 
 # Field texts read as missing, besides the empty field: the NA tokens of the
 # common spreadsheet and dataframe exports. "\N" is deliberately not one.
@@ -63,149 +53,110 @@ MISSING_TOKENS = [
     "null",
 ]
 
-BAD = "_bad_record"
-# A quoted field, quotes doubled inside; possessive so long fields do not
-# recurse in the regex engine.
-QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+# One field after its comma, quoted or plain. Possessive, so that long fields do
+# not recurse in the regex engine.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+BYTE_ORDER_MARK = "\ufeff"
 # Names of export files: plain or gzip-compressed CSV, in either case.
 EXPORT_FILES = "*.{[cC][sS][vV],[cC][sS][vV].gz}"
+# Lines per block of the running sums; bounds every window group.
+LINE_BLOCK = 100_000
 
 
-def _header_reader():
-    """A batch function naming each file's header columns.
-
-    Built as a closure with its imports inside, so Spark ships it to the
-    Python workers by value and they need not have this package installed.
-    """
-
-    def read_headers(batches):
-        import csv
-        import io
-        from urllib.parse import quote
-
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        for pdf in batches:
-            headers = []
-            for path in pdf["path"]:
-                scheme, _, rest = path.partition(":")
-                uri = f"{scheme}:{quote(rest)}"
-                if uri.startswith("file:") and not uri.startswith("file://"):
-                    uri = "file://" + uri[len("file:") :]
-                filesystem, local = pafs.FileSystem.from_uri(uri)
-                head = []
-                with filesystem.open_input_stream(local) as stream:
-                    while chunk := stream.read(65536):
-                        head.append(chunk)
-                        if b"\n" in chunk:
-                            break
-                line = b"".join(head).split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig")
-                names = next(csv.reader(io.StringIO(line)), [])
-                headers.append([n.strip() for n in names])
-            yield pd.DataFrame({"path": pdf["path"], "header": headers})
-
-    return read_headers
-
-
-def file_headers(spark: SparkSession, files: str | list[str]) -> DataFrame:
-    """One row per CSV file: its path and the column names of its first line."""
-    paths = [files] if isinstance(files, str) else list(files)
-    listing = (
-        spark.read.format("binaryFile").option("pathGlobFilter", EXPORT_FILES).load(paths).select("path").distinct()
+def split_fields(record: Column) -> Column:
+    """The fields of a record's text, quotes undone."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
+    return F.transform(
+        fields,
+        lambda v: F.when(
+            v.startswith('"') & v.endswith('"') & (F.length(v) > 1),
+            F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(v),
     )
-    return listing.mapInPandas(_header_reader(), "path string, header array<string>")
-
 
-def group_files_by_header(spark: SparkSession, files: str | list[str]) -> dict[tuple[str, ...], list[str]]:
-    """Files keyed by header. The result is one entry per file, as a listing is."""
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for row in file_headers(spark, files).collect():
-        groups[tuple(row["header"])].append(row["path"])
-    return {h: sorted(p) for h, p in groups.items()}
 
+def _without_return(c: Column) -> Column:
+    """Text without the carriage return that some tools put before a line feed."""
+    return F.regexp_replace(c, r"\r\z", "")
 
-def field_count(raw: Column) -> Column:
-    """Fields in a raw record: one more than its commas outside quotes."""
-    unquoted = F.regexp_replace(raw, QUOTED_FIELD, "")
-    return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
-
-def missing_to_null_text(c: Column) -> Column:
-    return F.when(~c.isin(MISSING_TOKENS), c)
+def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """Physical lines with their position and earlier quotes inside their block."""
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .option("pathGlobFilter", EXPORT_FILES)
+        .text(files)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK)).alias("_line"),
+        )
+        .withColumn("_block", F.floor(F.col("_id") / LINE_BLOCK))
+        .withColumn("_quotes", F.length("_line") - F.length(F.replace("_line", F.lit('"'), F.lit(""))))
+    )
+    so_far = Window.partitionBy("file_path", "_split", "_block").orderBy("_id")
+    placed = lines.withColumn("_pos", F.row_number().over(so_far)).withColumn(
+        "_odd", (F.sum("_quotes").over(so_far) - F.col("_quotes")) % 2 == 1
+    )
+    # The latest record start, if the block begins outside or inside quotes.
+    return placed.withColumn("_start_out", F.max(F.when(~F.col("_odd"), F.col("_pos"))).over(so_far)).withColumn(
+        "_start_in", F.max(F.when(F.col("_odd"), F.col("_pos"))).over(so_far)
+    )
 
 
-def _read_group(spark: SparkSession, header: tuple[str, ...], paths: list[str], slack: int) -> DataFrame:
-    """Parse one header group: positional text columns plus record metadata.
+def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """Every record as (file_path, file_name, line_no, record, header).
 
-    ``slack`` extra columns widen the schema beyond the header. With slack 0 a
-    well-formed record parses without being flagged; a wider schema flags
-    nearly every record, which keeps the raw text of each (used for
-    quarantine).
+    ``line_no`` is the physical line where the record starts and ``record`` its
+    unchanged text. Header lines and blank lines between records are left out.
     """
-    width = len(header) + slack
-    schema = ", ".join(f"_c{i} string" for i in range(width)) + f", {BAD} string"
-    parsed = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", BAD)
-        .csv([literal_path(p) for p in paths])
-    )
-    position = {}
-    for i, name in enumerate(header):
-        position.setdefault(name, i)
-    raw_fields = [F.col(f"_c{i}") for i in range(width)]
-    # A record that parsed cleanly has one field per schema column. A flagged
-    # one is counted from its raw text, never below the fields actually parsed
-    # (equal in every case); reading the parsed fields also keeps Spark from
-    # pruning the scan down to the raw-text column, which it refuses to query.
-    parsed_fields = F.size(F.filter(F.array(*raw_fields), lambda v: v.isNotNull()))
-    fields = F.when(F.col(BAD).isNull(), F.lit(width)).otherwise(
-        F.greatest(field_count(F.col(BAD)), parsed_fields)
+    block = ["file_path", "_split", "_block"]
+    lines = _numbered_lines(spark, files)
+    earlier = Window.partitionBy("file_path").orderBy("_split", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("file_path").orderBy("_split", "_block")
+    blocks = (
+        lines.groupBy(*block)
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.sum("_quotes").alias("_block_quotes"),
+            F.max("_start_out").alias("_last_out"),
+            F.max("_start_in").alias("_last_in"),
+            F.min_by("_line", "_pos").alias("_first_line"),
+        )
+        .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .withColumn("_inside", F.coalesce(F.sum("_block_quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .withColumn("_last", F.col("_offset") + F.when(F.col("_inside"), F.col("_last_in")).otherwise(F.col("_last_out")))
+        .withColumn("_carried", F.max("_last").over(earlier))
+        .withColumn("_header", F.first("_first_line").over(in_order))
+        .select(*block, "_offset", "_inside", "_carried", "_header")
     )
-    bound = [
-        (F.col(f"_c{position[f.name]}") if f.name in position else F.lit(None).cast("string")).alias(
-            f.name
+    start = F.when(F.col("_inside"), F.col("_start_in")).otherwise(F.col("_start_out"))
+    records = (
+        lines.join(blocks, block)
+        .select(
+            "file_path",
+            "file_name",
+            "_header",
+            F.coalesce(F.col("_offset") + start, F.col("_carried")).alias("line_no"),
+            F.struct((F.col("_offset") + F.col("_pos")).alias("at"), F.col("_line").alias("line")).alias("_part"),
         )
-        for f in CSV_RECORD_SCHEMA.fields
-    ]
-    return parsed.select(
-        *bound,
-        fields.alias("_fields"),
-        F.lit(len(header)).alias("_expected"),
-        F.col(BAD).alias("_raw"),
-        F.array(*raw_fields).alias("_values"),
-        F.col("_metadata.file_name").alias("_file_name"),
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.monotonically_increasing_id().alias("_order"),
+        .groupBy("file_path", "file_name", "line_no")
+        .agg(F.array_sort(F.collect_list("_part")).alias("_parts"), F.first("_header").alias("_header"))
+        .withColumn("record", _without_return(F.array_join(F.col("_parts.line"), "\n")))
+    )
+    return records.where((F.col("line_no") > 1) & (strip_edges("record") != "")).select(
+        "file_path",
+        "file_name",
+        "line_no",
+        "record",
+        F.transform(split_fields(_without_return(F.col("_header"))), F.trim).alias("header"),
     )
 
 
-def read_raw_records(spark: SparkSession, files: str | list[str], slack: int = 0) -> DataFrame:
-    """All records of all files, columns bound by name but still text.
-
-    Besides the catalogue columns, each row carries ``_fields`` (its field
-    count), ``_expected`` (its header's), ``_raw`` (its raw text when it was
-    flagged), the file and an ``_order`` that follows record order within a
-    file.
-    """
-    groups = group_files_by_header(spark, files)
-    if not groups:
-        empty = ", ".join(f"{f.name} string" for f in CSV_RECORD_SCHEMA.fields)
-        return spark.createDataFrame(
-            [],
-            f"{empty}, _fields int, _expected int, _raw string, _values array<string>, "
-            "_file_name string, _file_path string, _order bigint",
-        )
-    frames = [_read_group(spark, h, p, slack) for h, p in sorted(groups.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def missing_to_null_text(c: Column) -> Column:
+    return F.when(~c.isin(MISSING_TOKENS), c)
 
 
 def typed_columns() -> list[Column]:
@@ -222,21 +173,60 @@ def typed_columns() -> list[Column]:
     return cols
 
 
+def _bound_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """Records with the catalogue columns bound by header name, still text."""
+    parsed = read_records(spark, files).withColumn("_values", split_fields(F.col("record")))
+    bound = [
+        F.get("_values", F.nullif(F.array_position("header", f.name), F.lit(0)).cast("int") - 1).alias(f.name)
+        for f in CSV_RECORD_SCHEMA.fields
+    ]
+    return parsed.select(
+        "file_name",
+        "line_no",
+        "record",
+        F.size("_values").alias("_fields"),
+        F.size("header").alias("_expected"),
+        *bound,
+    )
+
+
 def read_catalogue_csv(spark: SparkSession, files: str | list[str]) -> DataFrame:
     """The typed catalogue from CSV export files.
 
     Records with more fields than their header are dropped; records with fewer
     get nulls for the missing trailing columns. Repeated records are kept.
     """
-    raw = read_raw_records(spark, files)
+    raw = _bound_records(spark, files)
     return raw.where(F.col("_fields") <= F.col("_expected")).select(*typed_columns())
 
 
-def _problems() -> Column:
+def read_single_line_csv(spark: SparkSession, files: str | list[str], schema: T.StructType) -> DataFrame:
+    """Typed rows of CSV files that share one header and hold one record per line.
+
+    Spark splits such files at any line, so a file may be larger than a worker's
+    memory. Columns bind by header name; numbers are parsed strictly.
+    """
+    text = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("enforceSchema", "false")
+        .option("pathGlobFilter", EXPORT_FILES)
+        .csv(files)
+    )
+    parsers = {T.LongType(): parse_whole, T.DoubleType(): parse_decimal}
+    return text.select(
+        *[
+            parsers.get(f.dataType, lambda c: c)(missing_to_null_text(F.col(f.name))).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def _problems(id_required: bool) -> Column:
     """Why a raw record is malformed, or null when it is a valid record."""
-    checks = [
-        (F.col("_fields") != F.col("_expected"), F.lit("field count")),
-    ]
+    checks = [(F.col("_fields") != F.col("_expected"), F.lit("field count"))]
+    if id_required:
+        checks.append((missing_to_null_text(F.col(FILM_ID)).isNull(), F.lit(f"{FILM_ID} missing")))
     for name in CSV_WHOLE_COLUMNS:
         text = missing_to_null_text(F.col(name))
         checks.append((text.isNotNull() & parse_whole(text).isNull(), F.lit(f"{name} not a whole number")))
@@ -247,78 +237,20 @@ def _problems() -> Column:
     return F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
 
 
-def _requote(values: Column) -> Column:
-    """Raw text rebuilt from field values, quoting only where the dialect needs."""
-    quoted = F.transform(
-        values,
-        lambda v: F.when(v.isNull(), F.lit("")).when(
-            v.rlike('[,"\\n\\r]'), F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))
-        ).otherwise(v),
-    )
-    return F.array_join(quoted, ",")
-
-
 QUARANTINE_COLUMNS = ["file_name", "line_no", "record", "reason"]
 
 
-# Records per block of the line-number prefix sum; bounds every window group.
-LINE_BLOCK = 100_000
-
-
-def check_records(spark: SparkSession, files: str | list[str], slack: int = 16) -> DataFrame:
-    """Every record typed, with its file, order, physical lines, text and problem.
+def check_records(spark: SparkSession, files: str | list[str], id_required: bool = False) -> DataFrame:
+    """Every record typed, with its file, start line, text and problem.
 
     ``reason`` is null for a valid record. A record is bad when its field
     count differs from its header's, or a present ``movie_id`` is not a whole
     number, or a present runtime or amount is not a number; so every record is
-    either valid or bad, never both. ``bad_records`` turns the order and line
-    counts into start lines.
-    """
-    raw = read_raw_records(spark, files, slack=slack)
-    # The schema is wider than any header, so nearly every record is flagged
-    # and keeps its raw text; a record exactly as wide as the schema is rebuilt.
-    text = F.coalesce(F.col("_raw"), _requote(F.slice(F.col("_values"), 1, F.col("_fields"))))
-    return raw.select(
-        *typed_columns(),
-        F.col("_file_name").alias("file_name"),
-        F.col("_file_path").alias("file_path"),
-        F.col("_order").alias("record_order"),
-        F.size(F.split(text, "\n", -1)).alias("physical_lines"),
-        text.alias("record"),
-        _problems().alias("reason"),
-    )
-
-
-def start_lines(checked: DataFrame) -> DataFrame:
-    """The physical line where each bad record starts, as (file_path, record_order, line_no).
-
-    Line 1 is the header, so a record starts at 2 plus the physical lines of
-    the records before it in its file. The running sum is computed in two
-    levels so no group outgrows ``LINE_BLOCK`` records, however large a file:
-    line totals per block of consecutive records (a small table), a running
-    sum over each file's blocks, then a running sum inside each block. Only
-    narrow columns are shuffled.
+    either valid or bad, never both. With ``id_required`` a missing
+    ``movie_id`` is a problem too.
     """
-    narrow = checked.select(
-        "file_path",
-        "record_order",
-        "physical_lines",
-        F.col("reason").isNotNull().alias("_bad"),
-        F.floor(F.col("record_order") / LINE_BLOCK).alias("_block"),
-    )
-    blocks = narrow.groupBy("file_path", "_block").agg(F.sum("physical_lines").alias("_block_lines"))
-    earlier_blocks = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "file_path", "_block", F.coalesce(F.sum("_block_lines").over(earlier_blocks), F.lit(0)).alias("_offset")
-    )
-    earlier_in_block = (
-        Window.partitionBy("file_path", "_block").orderBy("record_order").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = narrow.withColumn(
-        "_before", F.coalesce(F.sum("physical_lines").over(earlier_in_block), F.lit(0))
-    ).where(F.col("_bad"))
-    return within.join(offsets, ["file_path", "_block"]).select(
-        "file_path", "record_order", (F.col("_offset") + F.col("_before") + 2).cast("bigint").alias("line_no")
+    return _bound_records(spark, files).select(
+        *typed_columns(), "file_name", "line_no", "record", _problems(id_required).alias("reason")
     )
 
 
@@ -328,5 +260,15 @@ def valid_records(checked: DataFrame) -> DataFrame:
 
 def bad_records(checked: DataFrame) -> DataFrame:
     """Bad records with file name, start line, text and reason."""
-    bad = checked.where(F.col("reason").isNotNull())
-    return bad.join(start_lines(checked), ["file_path", "record_order"]).select(*QUARANTINE_COLUMNS)
+    return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def current_records(checked: DataFrame) -> DataFrame:
+    """Each film's last valid record, by file name and then line, with its place.
+
+    The last record replaces earlier ones whole, nulls included.
+    """
+    place = ["file_name", "line_no"]
+    others = [c for c in CSV_RECORD_SCHEMA.names if c != FILM_ID]
+    last = checked.where(F.col("reason").isNull()).groupBy(FILM_ID).agg(F.max(F.struct(*place, *others)).alias("_last"))
+    return last.select(FILM_ID, *[F.col(f"_last.{c}").alias(c) for c in others + place])

@@ -8,12 +8,14 @@ with a field too many or too few, missing tokens and non-numbers.
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import os
 import re
 
 import pytest
 
+from cinekpi.schema import CSV_RECORD_SCHEMA
 from cinekpi.sources import catalogue_csv as C
 from tests.compare import assert_same_rows
 
@@ -126,20 +128,84 @@ def test_quarantine_matches_plain_parse(spark, export_dir):
     assert C.valid_records(checked).count() + len(bad) == total
 
 
-def test_headers_grouped_per_file(spark, export_dir):
-    groups = C.group_files_by_header(spark, export_dir)
-    assert len(groups) == 2
-    assert sum(len(p) for p in groups.values()) == 2
+def test_split_fields_undoes_quotes(spark):
+    df = spark.createDataFrame([('1,"a,b",c',), ('"x""y,z"',), (",,",), ("",)], "raw string")
+    got = [r[0] for r in df.select(C.split_fields(df.raw)).collect()]
+    assert got == [["1", "a,b", "c"], ['x"y,z'], ["", "", ""], [""]]
 
 
-def test_field_count_ignores_quoted_commas(spark):
-    df = spark.createDataFrame([('1,"a,b",c',), ('"x""y,z"',), (",,",)], "raw string")
-    got = [r[0] for r in df.select(C.field_count(df.raw)).collect()]
-    assert got == [3, 1, 3]
-
-
-def test_start_lines_across_many_blocks(spark, export_dir, monkeypatch):
+def test_records_across_many_blocks(spark, export_dir, monkeypatch):
     monkeypatch.setattr(C, "LINE_BLOCK", 2)
     checked = C.check_records(spark, export_dir)
     bad = C.bad_records(checked).select("file_name", "line_no", "record").collect()
     assert_same_rows(bad, expected_bad(export_dir))
+
+
+def test_one_large_file_is_read_in_several_tasks(spark, tmp_path):
+    lines = [f'{i},"Film\n{i}, ""deux""",2000,90,Drama,1,2' for i in range(3000)]
+    (tmp_path / "large.csv").write_text(FILES["a.csv"].split("\n")[0] + "\n" + "\n".join(lines), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        assert_same_rows(C.read_catalogue_csv(spark, str(tmp_path)).collect(), expected_rows(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+# Deliveries made up for the test, as other tools write them.
+DELIVERIES = {
+    "2024-01-01 films [a].csv": (
+        "\ufeffmovie_id,title,decennie,runtime_final,genres_final,budget_tmdb,revenue_tmdb\r\n"
+        "1,Un,2000,90,Drama,1,2\r\n"
+        "  \r\n"
+        '2,"Deux\n\nlignes",2000,90,Drama,1,2\r\n'
+        "\r\n"
+        "3,Trois,2000,95 min,Drama,1,2\r\n"
+    ),
+    "2024-01-08 100%.CSV": (
+        "title,movie_id,decennie,runtime_final,genres_final,budget_tmdb,revenue_tmdb\n"
+        "Un bis,1,2000,,Drama,1,2\n\n"
+        "Sans,,2000,90,Drama,1,2\n"
+        "Un ter,1,2000,,Drama,,2\n"
+    ),
+}
+
+
+def test_current_records_of_deliveries(spark, tmp_path):
+    for name, text in DELIVERIES.items():
+        (tmp_path / name).write_bytes(text.encode())
+    late = "movie_id,title,decennie,runtime_final,genres_final,budget_tmdb,revenue_tmdb\n4,Quatre,2010,80,Drama,1,2\n"
+    (tmp_path / "2024-01-15.csv.gz").write_bytes(gzip.compress(late.encode()))
+    checked = C.check_records(spark, str(tmp_path), id_required=True)
+    first, second = DELIVERIES
+    assert_same_rows(
+        C.current_records(checked).select("movie_id", "title", "runtime_final", "budget_tmdb", "file_name", "line_no").collect(),
+        [
+            (1, "Un ter", None, None, second, 5),
+            (2, "Deux\n\nlignes", 90.0, 1.0, first, 4),
+            (4, "Quatre", 80.0, 1.0, "2024-01-15.csv.gz", 2),
+        ],
+    )
+    assert_same_rows(
+        C.bad_records(checked).collect(),
+        [
+            (first, 8, "3,Trois,2000,95 min,Drama,1,2", "runtime_final not a number"),
+            (second, 4, "Sans,,2000,90,Drama,1,2", "movie_id missing"),
+        ],
+    )
+
+
+def test_wide_quoted_record_keeps_its_text(spark, tmp_path):
+    record = ",".join(f'"{i}"' for i in range(7 + 16))
+    (tmp_path / "wide.csv").write_text(FILES["a.csv"].split("\n")[0] + f"\n\n{record}\n", encoding="utf-8")
+    bad = C.bad_records(C.check_records(spark, str(tmp_path)))
+    assert_same_rows(bad.select("line_no", "record").collect(), [(3, record)])
+
+
+def test_single_line_files_need_no_shuffle(spark, tmp_path):
+    text = FILES["a.csv"].replace('"Deux\nlignes"', "Trois")
+    (tmp_path / "a.csv").write_text("\n".join(text.split("\n")[:6]), encoding="utf-8")
+    got = C.read_single_line_csv(spark, str(tmp_path), CSV_RECORD_SCHEMA)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(got.collect(), expected_rows(tmp_path))
