@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.operators.versions import distinct_rows, latest_by_key, version_churn
-from cinekpi.plans import approx, incremental, kpis, profiling, reports
+from cinekpi.plans import approx, catalogues, incremental, kpis, profiling, reports
 from cinekpi.plans import rollup
-from cinekpi.schema import FILM_ID, FILMS_CLEAN_SCHEMA, LOADED_AT
+from cinekpi.schema import CSV_RECORD_SCHEMA, DECADE, FILM_ID, FILMS_CLEAN_SCHEMA, LOADED_AT
 from cinekpi.session import job_dir
 from cinekpi.sources import catalogue_csv, storage
 from cinekpi.streaming import catalogue_streams, csv_ingest
@@ -163,6 +163,40 @@ def genre_film_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.genre_film_share(read_movies(spark, tables_dir))
 
 
+def genre_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.genre_pairs(read_movies(spark, tables_dir))
+
+
+def genre_share_by_decade_normal_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.genre_share_by_decade_normal_form(read_movies(spark, tables_dir))
+
+
+def duplicate_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogues.duplicate_films(read_movies(spark, tables_dir))
+
+
+# ---------------------------------------------------------- two catalogues
+
+
+def compare_catalogues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement per column; the differing films are stored with both values."""
+    version = f"{job_dir(spark, 'compare_catalogues', tables_dir)}/{storage.new_version_name()}"
+    films = catalogues.films_side_by_side(read_movies(spark, tables_dir), read_films_clean(spark, tables_dir))
+    films.write.parquet(f"{version}/films")
+    films = spark.read.parquet(f"{version}/films")
+    catalogues.differing_films(films).write.parquet(f"{version}/differing_films")
+    return catalogues.agreement_by_column(films)
+
+
+def build_complete_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the merged catalogue and its KPI tables; return the catalogue."""
+    root = job_dir(spark, "build_complete_catalogue", tables_dir)
+    merged = catalogues.complete_catalogue(read_movies(spark, tables_dir), read_films_clean(spark, tables_dir))
+    complete = spark.read.parquet(storage.write_version(merged, f"{root}/catalogue"))
+    reports.write_kpi_report(spark, complete.withColumnRenamed("decennie_num", DECADE), f"{root}/report")
+    return complete
+
+
 # ------------------------------------------------------ catalogue versions
 
 
@@ -245,6 +279,14 @@ def approx_distinct_films_by_genre(spark: SparkSession, tables_dir: str) -> Data
 # ------------------------------------------------------ CSV export folders
 
 
+def export_catalogue_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue as one CSV file; return its rows as read back."""
+    root = job_dir(spark, "export_catalogue_csv", tables_dir)
+    rows = read_movies(spark, tables_dir).select(*CSV_RECORD_SCHEMA.names)
+    path = catalogue_csv.write_single_csv(rows, root, f"catalogue-{storage.new_version_name()}.csv")
+    return catalogue_csv.read_catalogue_csv(spark, storage.literal_path(path))
+
+
 def read_catalogue_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The typed catalogue from a folder of CSV export files."""
     return catalogue_csv.read_catalogue_csv(spark, export_dir)

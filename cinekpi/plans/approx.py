@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.functions.scalars import percentage
-from cinekpi.operators.aggregates import grand_total
 from cinekpi.operators.labels import explode_labels
 from cinekpi.operators.ranking import sort_ascending, top_rows
 from cinekpi.schema import FILM_ID, GENRES
 
 DEFAULT_TRACKED = 10000
+# Sketches merged in parallel before the last merge.
+MERGE_GROUPS = 64
 
 
 def _genre_mentions(catalogue: DataFrame, *extra: str) -> DataFrame:
@@ -31,18 +32,24 @@ def _genre_mentions(catalogue: DataFrame, *extra: str) -> DataFrame:
 
 
 def _frequent_items(mentions: DataFrame, k: int, max_items: int) -> DataFrame:
-    """The k heaviest genres and their estimated counts, from one sketch."""
-    sketch = mentions.agg(
-        F.expr(f"approx_top_k({GENRES}, {int(k)}, {int(max_items)})").alias("_top")
+    """The k heaviest genres, their estimated counts and the exact total.
+
+    Each scan task builds one sketch; groups of tasks merge theirs in parallel
+    before the last merge.
+    """
+    merged = mentions.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("_group")).agg(
+        F.expr(f"approx_top_k_accumulate({GENRES}, {int(max_items)})").alias("_sketch"), F.count(F.lit(1)).alias("_n")
     )
-    return sketch.select(F.inline("_top")).select(
-        F.col("item").alias(GENRES), F.col("count").cast("bigint").alias("count")
+    whole = merged.agg(F.expr(f"approx_top_k_combine(_sketch, {int(max_items)})").alias("_sketch"), F.sum("_n").alias("total"))
+    return whole.select("total", F.expr(f"inline(approx_top_k_estimate(_sketch, {int(k)}))")).select(
+        F.col("item").alias(GENRES), F.col("count").cast("bigint").alias("count"), "total"
     )
 
 
 def approx_top_genres(catalogue: DataFrame, k: int = 10, max_items: int = DEFAULT_TRACKED) -> DataFrame:
     """The k most mentioned genres with estimated mention counts."""
-    return top_rows(_frequent_items(_genre_mentions(catalogue), k, max_items), "count", [GENRES], k)
+    items = _frequent_items(_genre_mentions(catalogue), k, max_items).drop("total")
+    return top_rows(items, "count", [GENRES], k)
 
 
 def approx_genre_share_all(
@@ -51,15 +58,11 @@ def approx_genre_share_all(
     """Estimated shares of every genre holding at least ``min_share`` percent.
 
     At most ``100 / min_share`` genres can reach the threshold, so that many
-    candidates are asked of the sketch; the total mention count is exact (a
-    plain count in the same kind of pass).
+    candidates are asked of the sketch; the total mention count is exact and
+    comes from the same pass.
     """
-    mentions = _genre_mentions(catalogue)
-    candidates = int(100 / min_share) + 1
-    items = _frequent_items(mentions, candidates, max_items)
-    total = grand_total(mentions.select(F.lit(1).alias("n")), "n")
-    shares = items.select(GENRES, percentage("count", total).alias("proportion"))
-    return top_rows(shares, "proportion", [GENRES], None)
+    items = _frequent_items(_genre_mentions(catalogue), int(100 / min_share) + 1, max_items)
+    return top_rows(items.select(GENRES, percentage("count", "total").alias("proportion")), "proportion", [GENRES], None)
 
 
 def approx_distinct_films_by_genre(catalogue: DataFrame, rsd: float = 0.01) -> DataFrame:

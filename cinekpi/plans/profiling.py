@@ -19,7 +19,8 @@ from cinekpi.functions.scalars import (
     split_labels,
     strip_edges,
 )
-from cinekpi.operators.aggregates import grand_total, relative_frequencies
+from cinekpi.operators.aggregates import grand_total, partition_total, relative_frequencies
+from cinekpi.operators.labels import explode_labels
 from cinekpi.operators.ranking import sort_ascending, top_rows
 from cinekpi.plans.kpis import genre_counts_from_rollup
 from cinekpi.plans.rollup import decade_genre_rollup
@@ -129,15 +130,85 @@ def genre_film_share(catalogue: DataFrame) -> DataFrame:
     """Percentage of rows with genres that list each piece at least once.
 
     A film-based reading of the genre mix: a piece repeated in one row counts
-    once, so shares may sum above 100.
+    once, so shares may sum above 100. A row's first piece also counts the row
+    itself, so one aggregation gives both numbers.
     """
-    base = catalogue.where(F.col(GENRES).isNotNull())
     films = (
-        base.select(F.explode(F.array_distinct(split_labels(GENRES))).alias(GENRES))
+        catalogue.select(F.posexplode(F.array_distinct(split_labels(GENRES))).alias("_pos", GENRES))
         .groupBy(GENRES)
-        .agg(F.count(F.lit(1)).alias("films"))
+        .agg(F.count(F.lit(1)).alias("films"), F.count_if(F.col("_pos") == 0).alias("_rows"))
     )
-    base_rows = base.select(F.count(F.lit(1)).alias("n"))
-    out = films.select(GENRES, "films", percentage("films", grand_total(base_rows, "n")).alias("pct_films"))
+    # Reading both counts keeps the total's plan equal to the one above, so
+    # Spark reuses its shuffle instead of scanning again.
+    rows = films.select(F.when(F.col("films") > 0, F.col("_rows")).alias("n"))
+    out = films.select(GENRES, "films", percentage("films", grand_total(rows, "n")).alias("pct_films"))
     return sort_ascending(out, [GENRES])
 
+
+def genre_pairs(catalogue: DataFrame) -> DataFrame:
+    """Genres listed together, and how much more often than chance.
+
+    Equal genre texts are counted first, so pairs are formed once per distinct
+    text rather than once per film.
+    """
+    texts = (
+        catalogue.where(F.col(GENRES).isNotNull())
+        .groupBy(GENRES)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.array_sort(F.array_distinct(split_labels(GENRES))).alias("_pieces"), "n")
+    )
+    listed = texts.select(F.explode("_pieces").alias("genre"), "n").groupBy("genre").agg(F.sum("n").alias("n"))
+    pieces = F.col("_pieces")
+    later = F.transform(
+        pieces,
+        lambda a, i: F.transform(
+            F.slice(pieces, i + 2, F.size(pieces)), lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b"))
+        ),
+    )
+    pairs = texts.select("n", F.inline(F.flatten(later))).groupBy("genre_a", "genre_b").agg(F.sum("n").alias("films"))
+    with_a = pairs.join(listed.select(F.col("genre").alias("genre_a"), F.col("n").alias("_a")), "genre_a")
+    with_both = with_a.join(listed.select(F.col("genre").alias("genre_b"), F.col("n").alias("_b")), "genre_b")
+    expected = F.col("_a").cast("double") * F.col("_b") / grand_total(texts, "n")
+    return with_both.select("genre_a", "genre_b", "films", (F.col("films") / expected).alias("lift"))
+
+
+def genre_share_by_decade_normal_form(catalogue: DataFrame) -> DataFrame:
+    """Per-decade genre shares over trimmed, lower-cased labels.
+
+    ``raw_labels`` counts the labels merged into a form in that decade, and
+    ``variant_mentions`` the mentions written otherwise than the form's most
+    frequent label. All steps after the first work on one row per label and
+    decade.
+    """
+    counts = (
+        explode_labels(catalogue.select(DECADE, GENRES), GENRES)
+        .where(F.col(GENRES).isNotNull())
+        .groupBy(DECADE, GENRES)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("normal_form", normal_form(GENRES))
+    )
+    main = (
+        counts.groupBy("normal_form", GENRES)
+        .agg(F.sum("n").alias("n"))
+        .groupBy("normal_form")
+        .agg(F.min(F.struct(-F.col("n"), F.col(GENRES).alias("label"))).getField("label").alias("_main"))
+    )
+    forms = (
+        counts.where(F.col(DECADE).isNotNull())
+        .join(main, "normal_form")
+        .groupBy(DECADE, "normal_form")
+        .agg(
+            F.sum("n").alias("nb_films"),
+            F.count(F.lit(1)).alias("raw_labels"),
+            F.sum(F.when(F.col(GENRES) != F.col("_main"), F.col("n")).otherwise(0)).alias("variant_mentions"),
+        )
+    )
+    return partition_total(forms, [DECADE], "nb_films", "total_decennie").select(
+        DECADE,
+        "normal_form",
+        "nb_films",
+        "total_decennie",
+        percentage("nb_films", "total_decennie").alias("pourcentage"),
+        "raw_labels",
+        "variant_mentions",
+    )

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from cinekpi.functions.scalars import parse_decimal, parse_whole, strip_edges
 from cinekpi.schema import CSV_DECIMAL_COLUMNS, CSV_RECORD_SCHEMA, CSV_WHOLE_COLUMNS, FILM_ID
+from cinekpi.sources import storage
 
 # Field texts read as missing, besides the empty field: the NA tokens of the
 # common spreadsheet and dataframe exports. "\N" is deliberately not one.
@@ -91,7 +92,7 @@ def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
             F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
-            F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK)).alias("_line"),
+            F.col("value").alias("_line"),
         )
         .withColumn("_block", F.floor(F.col("_id") / LINE_BLOCK))
         .withColumn("_quotes", F.length("_line") - F.length(F.replace("_line", F.lit('"'), F.lit(""))))
@@ -151,7 +152,7 @@ def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
         "file_name",
         "line_no",
         "record",
-        F.transform(split_fields(_without_return(F.col("_header"))), F.trim).alias("header"),
+        F.transform(split_fields(_without_return(F.ltrim("_header", F.lit(BYTE_ORDER_MARK)))), F.trim).alias("header"),
     )
 
 
@@ -222,6 +223,19 @@ def read_single_line_csv(spark: SparkSession, files: str | list[str], schema: T.
     )
 
 
+def write_single_csv(rows: DataFrame, folder: str, name: str) -> str:
+    """Write ``rows`` as one CSV file with one header; return its path.
+
+    Spark writes the file in a folder of its own, and a rename gives it its
+    final name only when it is whole. Every field is quoted, so text comes back
+    exactly.
+    """
+    parts = f"{folder.rstrip('/')}/{storage.new_version_name()}"
+    keep_text = {"quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    rows.coalesce(1).write.options(header="true", **keep_text).csv(parts)
+    return storage.rename_only_file(parts, f"{folder.rstrip('/')}/{name}")
+
+
 def _problems(id_required: bool) -> Column:
     """Why a raw record is malformed, or null when it is a valid record."""
     checks = [(F.col("_fields") != F.col("_expected"), F.lit("field count"))]

@@ -49,26 +49,43 @@ def exists(path: str) -> bool:
     return filesystem.get_file_info(local).type != pafs.FileType.NotFound
 
 
-def committed_versions(root: str, marker: str = COMMIT_MARKER) -> list[str]:
-    """Version folders under ``root`` holding ``marker``, oldest first."""
+def _version_names(root: str) -> list[str]:
+    """Version folders under ``root``, committed or not, oldest first."""
     filesystem, local = _filesystem(root)
     if filesystem.get_file_info(local).type != pafs.FileType.Directory:
         return []
-    names = sorted(
+    return sorted(
         info.base_name
         for info in filesystem.get_file_info(pafs.FileSelector(local))
         if info.type == pafs.FileType.Directory and info.base_name.startswith("v")
     )
+
+
+def committed_versions(root: str, marker: str = COMMIT_MARKER) -> list[str]:
+    """Version folders under ``root`` holding ``marker``, oldest first."""
+    filesystem, local = _filesystem(root)
     return [
         n
-        for n in names
+        for n in _version_names(root)
         if filesystem.get_file_info(f"{local}/{n}/{marker}").type == pafs.FileType.File
     ]
 
 
 def current_version(root: str, marker: str = COMMIT_MARKER) -> str | None:
-    versions = committed_versions(root, marker)
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+    """The newest version folder holding ``marker``; older ones are not checked."""
+    filesystem, local = _filesystem(root)
+    for name in reversed(_version_names(root)):
+        if filesystem.get_file_info(f"{local}/{name}/{marker}").type == pafs.FileType.File:
+            return f"{root.rstrip('/')}/{name}"
+    return None
+
+
+def rename_only_file(folder: str, target: str) -> str:
+    """Give the one data file in ``folder`` the name ``target``; return it."""
+    filesystem, local = _filesystem(folder)
+    (part,) = [i.path for i in filesystem.get_file_info(pafs.FileSelector(local)) if i.base_name.startswith("part-")]
+    filesystem.move(part, _filesystem(target)[1])
+    return target
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
