@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from cinekpi.functions.scalars import decade_number, missing_to_null, positive_amount
 from cinekpi.schema import BUDGET, DECADE, FILM_ID, GENRES, LOADED_AT, REVENUE, RUNTIME, TITLE
 
-CLEAN_ID = "film_id"
 COMPARED = [TITLE, DECADE, RUNTIME, GENRES, BUDGET, REVENUE]
 OUTCOMES = ["equal", "different", "only_movies", "only_clean", "both_missing"]
 
@@ -35,7 +34,7 @@ def films_side_by_side(catalogue: DataFrame, clean: DataFrame) -> DataFrame:
     newest = catalogue.groupBy(FILM_ID).agg(*[F.max(F.struct(LOADED_AT, values[c].alias("value"))).alias(c) for c in COMPARED])
     ours = newest.select(FILM_ID, F.struct(*[F.col(f"{c}.value").alias(c) for c in COMPARED]).alias("movies"))
     values = _comparable(clean)
-    theirs = clean.select(F.col(CLEAN_ID).alias(FILM_ID), F.struct(*[values[c].alias(c) for c in COMPARED]).alias("clean"))
+    theirs = clean.select(FILM_ID, F.struct(*[values[c].alias(c) for c in COMPARED]).alias("clean"))
     return ours.join(theirs, FILM_ID, "full")
 
 
@@ -94,7 +93,7 @@ def complete_catalogue(catalogue: DataFrame, clean: DataFrame) -> DataFrame:
         *[F.max(F.when(v.isNotNull(), F.struct(LOADED_AT, v.alias("value")))).alias(c) for c, v in known(catalogue).items()]
     )
     values = known(clean)
-    theirs = clean.select(F.col(CLEAN_ID).alias(FILM_ID), *[v.alias(f"clean_{c}") for c, v in values.items()])
+    theirs = clean.select(FILM_ID, *[v.alias(f"clean_{c}") for c, v in values.items()])
     return ours.join(theirs, FILM_ID, "full").select(
         FILM_ID, *[F.coalesce(F.col(f"{c}.value"), F.col(f"clean_{c}")).alias(c) for c in values]
     )

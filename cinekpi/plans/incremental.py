@@ -14,8 +14,6 @@ Spark's own listing of the folder.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.plans.rollup import ROLLUP_COLUMNS, decade_genre_rollup, merge_rollups
@@ -26,33 +24,25 @@ COUNTED = "counted_files"
 MARKER = f"{COUNTED}/{storage.COMMIT_MARKER}"
 
 
-def source_files(spark: SparkSession, source_dir: str) -> list[str]:
-    return sorted(spark.read.schema(MOVIES_SCHEMA).parquet(source_dir).inputFiles())
-
-
-def _readable(listed: str) -> str:
-    """A listed file as a path to read: ``inputFiles`` gives encoded names."""
-    return storage.literal_path(unquote(listed))
-
-
 def refresh_rollup(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Add the rows of not yet counted files to the stored rollup; return it."""
+    """Add the rows of not yet counted files to the stored rollup; return it.
+
+    Only the names of new files reach the driver.
+    """
     previous = storage.current_version(root, MARKER)
-    counted: set[str] = set()
-    if previous:
-        counted = {r.path for r in spark.read.parquet(f"{previous}/{COUNTED}").collect()}
-    new_files = [f for f in source_files(spark, source_dir) if f not in counted]
+    files = spark.read.format("binaryFile").load(source_dir).select("path")
+    counted = spark.read.parquet(f"{previous}/{COUNTED}") if previous else files.limit(0)
+    new_files = [r.path for r in files.join(counted, "path", "left_anti").collect()]
     if not new_files:
         if previous:
             return spark.read.parquet(f"{previous}/rollup")
         return spark.createDataFrame([], decade_genre_rollup_schema(spark))
-    delta = decade_genre_rollup(spark.read.schema(MOVIES_SCHEMA).parquet(*map(_readable, new_files)))
+    delta = decade_genre_rollup(spark.read.schema(MOVIES_SCHEMA).parquet(*map(storage.literal_path, new_files)))
     stacked = delta if previous is None else spark.read.parquet(f"{previous}/rollup").unionByName(delta)
     version = f"{root.rstrip('/')}/{storage.new_version_name()}"
     merge_rollups(stacked).write.parquet(f"{version}/rollup")
-    spark.createDataFrame([(f,) for f in sorted(counted | set(new_files))], "path string").write.parquet(
-        f"{version}/{COUNTED}"
-    )
+    added = spark.createDataFrame([(f,) for f in new_files], "path string")
+    counted.unionByName(added).coalesce(1).write.parquet(f"{version}/{COUNTED}")
     return spark.read.parquet(f"{version}/rollup").select(*ROLLUP_COLUMNS)
 
 

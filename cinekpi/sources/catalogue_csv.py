@@ -82,7 +82,11 @@ def _without_return(c: Column) -> Column:
 
 
 def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
-    """Physical lines with their position and earlier quotes inside their block."""
+    """Physical lines with their position and earlier quotes inside their block.
+
+    A file named twice is read once.
+    """
+    files = files if isinstance(files, str) else sorted(set(files))
     lines = (
         spark.read.option("lineSep", "\n")
         .option("pathGlobFilter", EXPORT_FILES)

@@ -107,6 +107,11 @@ def test_reads_by_header_name_with_missing_tokens(spark, export_dir):
     assert_same_rows(got.collect(), expected_rows(export_dir))
 
 
+def test_a_file_named_twice_is_read_once(spark, export_dir):
+    got = C.read_catalogue_csv(spark, [f"{export_dir}/b.csv"] * 2)
+    assert sorted(r.movie_id for r in got.collect()) == [9, 10]
+
+
 def test_dialect_cases(spark, export_dir):
     rows = {(r.movie_id, r.title): r for r in C.read_catalogue_csv(spark, export_dir).collect()}
     assert rows[(2, 'Dit "oui", puis non')].runtime_final is None

@@ -31,7 +31,7 @@ def movies(spark):
 
 @pytest.fixture(scope="module")
 def clean(spark):
-    return spark.createDataFrame(CLEAN, FILMS_CLEAN_SCHEMA)
+    return spark.createDataFrame(CLEAN, FILMS_CLEAN_SCHEMA).withColumnRenamed("film_id", "movie_id")
 
 
 def test_complete_catalogue_fills_each_column_on_its_own(movies, clean):
