@@ -46,8 +46,9 @@ def write_kpi_report(spark: SparkSession, catalogue: DataFrame, root: str) -> Da
     The manifest has one row per table: ``kpi`` (the table name) and ``rows``
     (its row count as read back from storage).
     """
-    version = f"{root.rstrip('/')}/{new_version_name()}"
-    rollup_path = f"{version}/decade_genre_rollup"
+    name = new_version_name()
+    version = f"{root.rstrip('/')}/{name}"
+    rollup_path = f"{root.rstrip('/')}/rollups/{name}"  # beside the report, which holds its tables alone
     extended_rollup(catalogue).write.parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
 

@@ -50,7 +50,7 @@ def test_stopped_run_is_never_current(spark, small_tables, report_root):
     current = reports.current_report(report_root)
     assert current not in (first, stopped)
     tables = sorted(n for n in os.listdir(current) if not n.startswith(("_", ".")))
-    assert tables == sorted([*SINGLE, "decade_genre_rollup", reports.MANIFEST])
+    assert tables == sorted([*SINGLE, reports.MANIFEST])
 
 
 def test_clean_catalogue_report_has_numeric_decades(spark, tables):
