@@ -6,6 +6,8 @@ All texts, URLs and credentials here are made up.
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 import random
 import re
 
@@ -113,6 +115,22 @@ def test_contamination_tolerates_substitutions(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.equal_words) for r in found} == {(1, 7, 1, 20), (2, 7, 0, 18)}
 
 
+@pytest.mark.parametrize("words", [1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13])
+def test_contamination_finds_every_accepted_substitution(spark, words):
+    item = [f"word{i}" for i in range(words)]
+    replaced = list(itertools.combinations(range(words), words - math.ceil(words * contamination.EQUAL)))
+    texts = [" ".join("other" if i in gone else w for i, w in enumerate(item)) for gone in replaced]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = contamination.contaminated(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == list(range(len(replaced)))
+
+
+def test_contamination_in_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "他说今天天气很好,但是"), (2, "今天下雨")], "doc_id long, text string")
+    found = contamination.contaminated(docs, spark.createDataFrame([(7, "今天天气很好")], "item_id long, text string"))
+    assert [(r.doc_id, r.first_word, r.equal_words) for r in found.collect()] == [(1, 2, 6)]
+
+
 def test_fingerprints_ignore_order_and_compare(docs, texts):
     wide, signs = fingerprints.fingerprints(["one\ntwo\nthree", "three\none\ntwo", "one\ntwo", "", None])
     assert (wide[0] == wide[1]).all() and (wide[0] != wide[2]).any() and not wide[3:].any()
