@@ -10,6 +10,9 @@ of that hash.
   are sorted. A stack scan over the common prefixes gives the intervals of this
   suffix array. Those whose occurrences differ in the byte before them are the
   maximal repeats, each with all of its occurrences.
+- Groups that would be too large for a task, as of a very common phrase, are
+  found in a sample. Their windows are sent one by one, each to the group of its
+  own hash.
 
 Tasks exchange Arrow tables, packed by destination, so that a shuffle moves few
 rows and no text is sent more than it must.
@@ -35,6 +38,10 @@ LONGEST_RUN = 64
 SORTED_AT_ONCE = 1 << 15
 #: Runs that a task holds before it sends them.
 RUNS_AT_ONCE = 1 << 19
+#: Groups of about this many runs are split into single windows.
+LARGE_GROUP = 1 << 15
+#: Share of the texts in which large groups are looked for.
+SAMPLED = 0.01
 
 _PACKED = "part int, content binary"
 _ANY = -1  # byte before a run, which is not known and equals no other
@@ -96,6 +103,41 @@ def window_runs(block: TextBlock, least: int) -> dict[str, np.ndarray]:
     return {"text": text, "at": begins - block.starts[text], "width": width, "mark": low[begins], "digest": digest}
 
 
+def single_windows(runs: dict[str, np.ndarray], block: TextBlock, least: int, large: np.ndarray) -> dict[str, np.ndarray]:
+    """The runs, with those of ``large`` (sorted marks) cut into single windows.
+
+    A window's hash becomes its mark, so that equal windows still meet.
+    """
+    place = np.minimum(np.searchsorted(large, runs["mark"]), len(large) - 1)
+    if not len(large) or not (cut := large[place] == runs["mark"]).any():
+        return runs
+    width = runs["width"][cut]
+    run = np.repeat(np.flatnonzero(cut), width)
+    text = runs["text"][run]
+    at = runs["at"][run] + np.arange(len(run)) - np.repeat(np.cumsum(width) - width, width)
+    digest = block.hashes(block.starts[text] + at, block.starts[text] + at + least)
+    windows = {"text": text, "at": at, "width": np.ones(len(run), np.int64), "mark": digest, "digest": digest}
+    return {c: np.concatenate((runs[c][~cut], windows[c])) for c in runs}
+
+
+def _large_groups(texts: DataFrame, least: int) -> np.ndarray:
+    """Marks of about ``LARGE_GROUP`` runs or more, sorted."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            marks, n = np.unique(window_runs(TextBlock.of(part.column("text")), least)["mark"], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(n)], ["mark", "n"])
+
+    counted = texts.sample(SAMPLED, seed=1).mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    large = counted.where(F.col("n") >= LARGE_GROUP * SAMPLED).select("mark").toArrow()
+    return np.sort(large["mark"].to_numpy().view(np.uint64))
+
+
+def parts_of(doc: np.ndarray, key: np.ndarray, parts: int) -> np.ndarray:
+    """The part that holds each text; copies in other documents lie elsewhere."""
+    return (mix(key.astype(np.uint64) ^ mix(doc.astype(np.uint64))) % np.uint64(parts)).astype(np.int64)
+
+
 def maximal_repeats(common: np.ndarray, before: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """Maximal repeats of a sorted suffix array, as (first, last, length).
 
@@ -205,12 +247,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), last).alias("doc"), F.xxhash64(text).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
-    home = lambda t: (mix(t["key"].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    home = lambda t: parts_of(t["doc"], t["key"], parts)
+    large = docs.sparkSession.sparkContext.broadcast(_large_groups(rows.select("text"), least))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict[str, np.ndarray]] = []
         for part in (p for b in batches for p in slices(b, "text")):
-            runs = window_runs(TextBlock.of(part.column("text")), least)
+            block = TextBlock.of(part.column("text"))
+            runs = single_windows(window_runs(block, least), block, least, large.value)
             text = runs.pop("text")
             held.append(runs | {c: part.column(c).to_numpy()[text] for c in ("doc", "key")})
             if sum(len(r["at"]) for r in held) > RUNS_AT_ONCE:
@@ -223,10 +267,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         runs = {c: np.concatenate([r[c] for r in held]) for c in held[0]}
         # What an earlier text of this task repeats needs no other task.
         settled = _later(_numbered(runs["mark"], runs["digest"]), runs["doc"])
-        where = np.where(settled, runs["key"].view(np.uint64), runs["mark"]) % np.uint64(parts)
+        where = np.where(settled, home(runs), (runs["mark"] % np.uint64(parts)).astype(np.int64))
         runs |= {c: np.where(settled, 0, runs[c]) for c in ("mark", "digest")}
         runs |= {"settled": settled, "at": runs["at"].astype(np.uint32), "width": runs["width"].astype(np.uint8)}
-        return _pack(runs, where.astype(np.int64))
+        return _pack(runs, where)
 
     def settle(table: pa.Table) -> pa.Table:
         """Runs that are repeats in full, and runs whose bytes must be compared."""
@@ -246,7 +290,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             columns = {c: part.column(c) for c in ("doc", "key", "text")}
-            yield _rows(_pack(columns, home({"key": part.column("key").to_numpy()})))
+            yield _rows(_pack(columns, home({c: part.column(c).to_numpy() for c in ("doc", "key")})))
 
     def cut_out(texts: pa.Table, runs: pa.Table) -> pa.Table:
         """The bytes of the runs that must be compared, sent back to their groups."""

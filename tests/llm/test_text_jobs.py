@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from cinekpi.llm import archives, bpe, contamination, credentials, fingerprints, language
 from cinekpi.llm import near_duplicates, queries, repeats, suffix_tree, url_filter
+from cinekpi.llm.text_blocks import TextBlock
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -70,7 +71,10 @@ def test_archives_give_pages_back(spark, scratch_dir):
     assert [r.page_id for r in one] == [4]
 
 
-def test_repeats_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("large_group", [repeats.LARGE_GROUP, 2])
+def test_repeats_equal_brute_force(docs, texts, monkeypatch, large_group):
+    monkeypatch.setattr(repeats, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(repeats, "SAMPLED", 1.0)
     seen: set[bytes] = set()
     want = {}
     for i, text in enumerate(texts):
@@ -82,6 +86,20 @@ def test_repeats_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == want
 
 
+def test_copies_and_common_phrases_are_spread_over_tasks():
+    copies = repeats.parts_of(np.arange(8000), np.full(8000, 42), 8)
+    assert np.bincount(copies, minlength=8).max() < 1200
+    rng = random.Random(2)
+    around = lambda: "".join(rng.choices("abcdefgh", k=40))
+    block = TextBlock.of([around() + "a very common phrase" * 2 + around() for _ in range(500)])
+    runs = repeats.window_runs(block, 50)
+    marks, n = np.unique(runs["mark"], return_counts=True)
+    split = repeats.single_windows(runs, block, 50, marks[n > 100])
+    assert n.max() > 400 and np.unique(split["mark"], return_counts=True)[1].max() < 100
+    assert split["width"].sum() == runs["width"].sum()
+    assert np.bincount((split["mark"] % np.uint64(8)).astype(int)).max() < len(split["mark"]) / 4
+
+
 def test_maximal_repeats_have_all_occurrences():
     strings = pa.array([b"xabcabcz", b"yabcabcw", b"abc"], pa.binary())
     number, string, start, length = next(repeats.repeats_in(strings, np.zeros(3, np.uint64), 3))
