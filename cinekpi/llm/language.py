@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ _STEP = np.uint64(0x100000001B3)
 
 #: ASCII bytes that are no letters; all other bytes belong to words.
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: Other characters between words: no letters, marks on letters or joiners.
+_BETWEEN = r"[^\x00-\x7F\pL\pM\x{200C}\x{200D}]+"
+#: Longer words, as in scripts without spaces, are learned in parts of this size.
+LONGEST_PART = 64
 
 
 def read_pieces(vocabulary: str) -> list[str]:
@@ -161,6 +166,8 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
+        if not pc.all(pc.string_is_ascii(texts)).as_py():
+            texts = pc.replace_substring_regex(texts, _BETWEEN, " ")
         block = TextBlock.of(texts).lower()
         begins, ends = block.runs(_NO_LETTER)
         self.owner = block.owners(begins)
@@ -175,15 +182,16 @@ class Words:
 
 
 def labelled_sample(docs: DataFrame, label: str = "lang", text: str = "text", per_label: int = 500) -> DataFrame:
-    """About ``per_label`` texts of each label, chosen by the hash of the text.
+    """About ``per_label`` different texts of each label, chosen by their hashes.
 
-    Only the ``MOST_LABELS`` most frequent labels are learned.
+    Copies of a text count once. Only the ``MOST_LABELS`` labels with the most
+    texts are learned.
     """
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
-    sizes = known.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MOST_LABELS)
+    sizes = known.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("count")).orderBy(F.desc("count"), "label").limit(MOST_LABELS)
     share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.col("count"))
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return known.join(F.broadcast(sizes), "label").where(place < share).select("label", "text")
+    return known.join(F.broadcast(sizes), "label").where(place < share).select("label", "text").distinct()
 
 
 def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> LanguageModel:
@@ -208,8 +216,11 @@ def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> La
                 ["label", "word", "n"],
             )
 
-    counts = sample.mapInArrow(count, "label string, word string, n long").groupBy("label", "word").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.length("word") <= 64).toArrow().to_pandas()
+    counts = sample.mapInArrow(count, "label string, word string, n long")
+    starts = F.sequence(F.lit(1), F.length("word"), F.lit(LONGEST_PART))
+    parts = F.transform(starts, lambda start: F.substring("word", start, F.lit(LONGEST_PART)))
+    counts = counts.select("label", F.explode(parts).alias("word"), "n").groupBy("label", "word").agg(F.sum("n").alias("n"))
+    rows = counts.toArrow().to_pandas()
     languages = sorted(rows["label"].unique())
     model = LanguageModel(languages, PieceTable(pieces), np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
     model.chances[-1] = 0

@@ -174,6 +174,25 @@ def test_languages_are_told_apart(spark):
     assert [r.p.language for r in found] == ["a", "b", "und", "und", "und"]
 
 
+def test_languages_without_spaces_are_learned(spark):
+    assert sorted(language.Words(pa.array(["你好。世界", "«été»"])).spelled(np.arange(3))) == [" été", " 世界", " 你好"]
+    rng = random.Random(4)
+    make = lambda letters: "".join(rng.choices(letters, k=150))
+    rows = [(make("的一是不了在人有我"), "zh") for _ in range(20)] + [(make("のにはをたがでてと"), "ja") for _ in range(20)]
+    pieces = language.read_pieces(queries.vocabulary(queries.LANGUAGE_VOCABULARY))
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, label string"), pieces)
+    frame = spark.createDataFrame([(make("的一是不了在人有我"),), (make("のにはをたがでてと"),)], "text string")
+    found = frame.select(language.language_of(frame, model)(frame["text"]).alias("p")).collect()
+    assert [r.p.language for r in found] == ["zh", "ja"]
+
+
+def test_copies_do_not_displace_other_texts_of_a_language(spark):
+    rows = [("copy", "a")] * 9000 + [(f"text {i}", "a") for i in range(1000)] + [("only", "b")]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert 400 < len(sample) < 600 and len(set(sample)) == len(sample)
+    assert ("b", "only") in sample
+
+
 def test_model_scores_beat_word_counts(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(rng.choice(["le chat dort", "the cat sleeps"]) for _ in range(30))) for i in range(60)]
