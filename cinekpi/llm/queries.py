@@ -12,13 +12,21 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinekpi.llm import archives, bpe, contamination, credentials, fingerprints, language, near_duplicates as similar, repeats, suffix_tree, url_filter
+from cinekpi.llm import alignment, archives, bpe, collocations, contamination, credentials, fingerprints, language
+from cinekpi.llm import near_duplicates as similar, pieces, repeats, suffix_tree, url_filter
 from cinekpi.session import shared_dir
 from cinekpi.sources.tables import read_table
 
 #: Vocabulary files, in the folder that ``TOKENIZER_DIR`` names.
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+#: Tokens that fit the window of the model that a document is counted for.
+TOKEN_LIMIT = 4096
+
+#: Phrases reported for each language.
+MOST_PHRASES = 2000
 
 #: The site list that URL verdicts start from.
 SITE_RULES = [
@@ -132,3 +140,23 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocked = url_filter.block_chance(pages, model)("host", "path") >= 0.5
     learned = F.when(blocked, url_filter.BLOCK).otherwise(url_filter.ALLOW)
     return ruled.select("page_id", "host", "path", "rule", F.coalesce("rule_verdict", learned).alias("verdict"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of two vocabularies in every document."""
+    files = vocabulary(BYTE_VOCABULARY), vocabulary(PIECE_VOCABULARY)
+    return alignment.align_documents(read_table(spark, tables_dir, "documents"), "doc_id", "text", *files)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count every document's tokens, and mark those that exceed a model's window."""
+    count = pieces.token_counter(spark, vocabulary(PIECE_VOCABULARY))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", count(F.col("text")).alias("n_tokens"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return docs.select("doc_id", size, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    found = collocations.find_collocations(read_table(spark, tables_dir, "documents"), "text", "lang")
+    return collocations.rank_collocations(found, MOST_PHRASES).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
