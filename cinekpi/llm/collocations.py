@@ -47,7 +47,7 @@ def find_collocations(docs: DataFrame, text: str, lang: str, least: int = 10) ->
     wide = lambda c: F.col(c).cast("decimal(38,0)")
     scored = cuts.withColumns({"over": wide("a") * wide("a") * 1_000_000, "under": wide("l") * wide("r")})
     best = scored.groupBy("lang", "phrase", "a").agg(F.min(F.struct(F.expr("over div under").alias("score"), "k", "l", "r")).alias("best"))
-    words = counts.where("n_words = 0").select("lang", F.col("times").alias("n"))
+    words = counts.where("n_words = 0").groupBy("lang").agg(F.sum("times").alias("n"))
     return best.join(words, "lang").select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
