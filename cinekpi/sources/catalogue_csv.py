@@ -9,10 +9,12 @@ file's own header, not by position.
 How the work is split:
 
 1. Spark reads physical lines, so one large file is read by many tasks.
-2. A line starts a record when the quotes before it in its file are even in
-   number. Blocks of consecutive lines count their own quotes and lines; a
-   running sum over this small table tells each block what came before it.
-   No group outgrows ``LINE_BLOCK`` lines, however large a file.
+2. A line starts a record unless a quoted field is open before it. Only a quote
+   that opens a field counts: one inside a plain field, as in ``The 5" disk``, is
+   text. So each line is a map from "open before" to "open after", and lines
+   are scanned by composing these maps: within blocks of consecutive lines first,
+   then over the small table of blocks. No group outgrows ``LINE_BLOCK`` lines,
+   however large a file.
 3. The lines of a record are joined, its fields are bound by header name, the
    missing-value tokens become null, and numbers are parsed strictly.
 
@@ -25,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from cinekpi.functions.scalars import parse_decimal, parse_whole, strip_edges
 from cinekpi.schema import CSV_DECIMAL_COLUMNS, CSV_RECORD_SCHEMA, CSV_WHOLE_COLUMNS, FILM_ID
@@ -54,26 +57,28 @@ MISSING_TOKENS = [
     "null",
 ]
 
-# One field after its comma, quoted or plain. Possessive, so that long fields do
-# not recurse in the regex engine.
-FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# Parts of a line after a leading comma. Possessive, so that long fields do not
+# recurse in the regex engine. A closed field may go on with plain text.
+CLOSED = r'"[^"]*+(?:""[^"]*+)*+"[^,]*+'
+OPEN = r'"[\s\S]*+'
+FIELD = rf",({CLOSED}|{OPEN}|[^,]*+)"
+# Leaves nothing of a line but the field that is still open at its end.
+ALL_BUT_OPEN = rf',{CLOSED}|,(?!")[^,]*+|(,{OPEN})'
 BYTE_ORDER_MARK = "\ufeff"
-# Names of export files: plain or gzip-compressed CSV, in either case.
-EXPORT_FILES = "*.{[cC][sS][vV],[cC][sS][vV].gz}"
-# Lines per block of the running sums; bounds every window group.
+# Lines per block of the scan; bounds every window group.
 LINE_BLOCK = 100_000
 
 
 def split_fields(record: Column) -> Column:
     """The fields of a record's text, quotes undone."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), F.lit(1))
-    return F.transform(
-        fields,
-        lambda v: F.when(
-            v.startswith('"') & v.endswith('"') & (F.length(v) > 1),
-            F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(v),
-    )
+
+    def text(v: Column) -> Column:
+        quoted = F.regexp_extract(v, r'^"([^"]*+(?:""[^"]*+)*+)', 1)
+        after = v.substr(F.length(quoted) + 3, F.length(v))
+        return F.when(v.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), after)).otherwise(v)
+
+    return F.transform(fields, text)
 
 
 def _without_return(c: Column) -> Column:
@@ -81,15 +86,48 @@ def _without_return(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
+def _check_visible(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` holds CSV files that Spark's readers would pass over."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [f.getPath().getName() for f in files.globStatus(path) or []]
+    found += [f.getPath().getName() for f in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(path, "*")) or []]
+    hidden = [n for n in found if n[0] in "_." and n.lower().endswith((".csv", ".csv.gz"))]
+    if hidden:
+        raise ValueError(f"rename these files, as names that start with _ or . are not read: {sorted(hidden)}")
+
+
+def _open_after(text: Column) -> Column:
+    """Whether a quoted field is open at the end of ``text``."""
+    return F.regexp_replace(F.concat(F.lit(","), text), ALL_BUT_OPEN, "$1") != ""
+
+
+def _scan(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Compose each row's map with those before it in ``order``.
+
+    ``_plain`` and ``_quoted`` say whether a field is open after the row if none
+    or one was open before it. They then say so for a field open before the first row.
+    A map either keeps, turns round, or forgets what was before. After the last
+    row that forgets, only the number of turns counts.
+    """
+    forgets = F.col("_plain") == F.col("_quoted")
+    turned = rows.withColumn("_turns", F.count_if(F.col("_plain") & ~F.col("_quoted")).over(order))
+    known = F.last(F.when(forgets, (F.col("_plain").cast("int") + F.col("_turns")) % 2), ignorenulls=True).over(order)
+    after = lambda before: (F.coalesce("_known", F.lit(before)) + F.col("_turns")) % 2 == 1
+    return turned.withColumn("_known", known).withColumns({"_plain": after(0), "_quoted": after(1)}).drop("_turns", "_known")
+
+
 def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
-    """Physical lines with their position and earlier quotes inside their block.
+    """Physical lines with their position in their block, and the record starts so far.
 
     A file named twice is read once.
     """
-    files = files if isinstance(files, str) else sorted(set(files))
+    if isinstance(files, str):
+        _check_visible(spark, files)
+    else:
+        files = sorted(set(files))
     lines = (
         spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", EXPORT_FILES)
         .text(files)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
@@ -99,16 +137,16 @@ def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
             F.col("value").alias("_line"),
         )
         .withColumn("_block", F.floor(F.col("_id") / LINE_BLOCK))
-        .withColumn("_quotes", F.length("_line") - F.length(F.replace("_line", F.lit('"'), F.lit(""))))
-    )
-    so_far = Window.partitionBy("file_path", "_split", "_block").orderBy("_id")
-    placed = lines.withColumn("_pos", F.row_number().over(so_far)).withColumn(
-        "_odd", (F.sum("_quotes").over(so_far) - F.col("_quotes")) % 2 == 1
+        .withColumn("_plain", _open_after(F.col("_line")))
+        .withColumn("_quoted", _open_after(F.concat(F.lit('"'), "_line")))
     )
+    in_order = Window.partitionBy("file_path", "_split", "_block").orderBy("_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    placed = _scan(lines.withColumn("_pos", F.row_number().over(in_order)), so_far)
     # The latest record start, if the block begins outside or inside quotes.
-    return placed.withColumn("_start_out", F.max(F.when(~F.col("_odd"), F.col("_pos"))).over(so_far)).withColumn(
-        "_start_in", F.max(F.when(F.col("_odd"), F.col("_pos"))).over(so_far)
-    )
+    starts_out, starts_in = (~F.lag(c, 1, first).over(in_order) for c, first in (("_plain", False), ("_quoted", True)))
+    placed = placed.withColumns({"_start_out": F.when(starts_out, F.col("_pos")), "_start_in": F.when(starts_in, F.col("_pos"))})
+    return placed.withColumns({c: F.max(c).over(so_far) for c in ("_start_out", "_start_in")})
 
 
 def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
@@ -119,19 +157,21 @@ def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
     """
     block = ["file_path", "_split", "_block"]
     lines = _numbered_lines(spark, files)
-    earlier = Window.partitionBy("file_path").orderBy("_split", "_block").rowsBetween(Window.unboundedPreceding, -1)
     in_order = Window.partitionBy("file_path").orderBy("_split", "_block")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.max_by("_plain", "_pos").alias("_plain"),
+        F.max_by("_quoted", "_pos").alias("_quoted"),
+        F.max("_start_out").alias("_last_out"),
+        F.max("_start_in").alias("_last_in"),
+        F.min_by("_line", "_pos").alias("_first_line"),
+    )
     blocks = (
-        lines.groupBy(*block)
-        .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.sum("_quotes").alias("_block_quotes"),
-            F.max("_start_out").alias("_last_out"),
-            F.max("_start_in").alias("_last_in"),
-            F.min_by("_line", "_pos").alias("_first_line"),
-        )
+        _scan(blocks, so_far)
         .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-        .withColumn("_inside", F.coalesce(F.sum("_block_quotes").over(earlier), F.lit(0)) % 2 == 1)
+        .withColumn("_inside", F.lag("_plain", 1, False).over(in_order))
         .withColumn("_last", F.col("_offset") + F.when(F.col("_inside"), F.col("_last_in")).otherwise(F.col("_last_out")))
         .withColumn("_carried", F.max("_last").over(earlier))
         .withColumn("_header", F.first("_first_line").over(in_order))
@@ -211,11 +251,12 @@ def read_single_line_csv(spark: SparkSession, files: str | list[str], schema: T.
     Spark splits such files at any line, so a file may be larger than a worker's
     memory. Columns bind by header name; numbers are parsed strictly.
     """
+    if isinstance(files, str):
+        _check_visible(spark, files)
     text = (
         spark.read.option("header", "true")
         .option("escape", '"')
         .option("enforceSchema", "false")
-        .option("pathGlobFilter", EXPORT_FILES)
         .csv(files)
     )
     parsers = {T.LongType(): parse_whole, T.DoubleType(): parse_decimal}

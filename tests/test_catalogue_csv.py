@@ -11,9 +11,11 @@ import csv
 import gzip
 import io
 import os
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinekpi.schema import CSV_RECORD_SCHEMA
 from cinekpi.sources import catalogue_csv as C
@@ -214,3 +216,41 @@ def test_single_line_files_need_no_shuffle(spark, tmp_path):
     got = C.read_single_line_csv(spark, str(tmp_path), CSV_RECORD_SCHEMA)
     assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(got.collect(), expected_rows(tmp_path))
+
+
+def test_quotes_inside_plain_fields_are_text(spark, tmp_path, monkeypatch):
+    """Made-up files whose quotes stand anywhere, in small blocks and small splits."""
+    monkeypatch.setattr(C, "LINE_BLOCK", 3)
+    rng = random.Random(11)
+    header = FILES["a.csv"].split("\n")[0] + "\n"
+    for i in range(12):
+        text = "".join(rng.choices(['"', '""', ',"', '",', ",", "\n", "a", 'The 5" disk\n', "é b"], k=400))
+        (tmp_path / f"{i}.csv").write_text(header + "1,first\n" + text + 'end', encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        records = C.read_records(spark, str(tmp_path)).select("file_name", "line_no", C.split_fields(F.col("record")).alias("fields"))
+        got = {(r.file_name, r.line_no): r.fields for r in records.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {(name, line): fields for name, line, _, fields, _ in brute_force(tmp_path) if fields}
+    assert got == want
+
+
+def test_a_quote_in_a_title_keeps_all_records(spark, tmp_path):
+    lines = ['1,The 5" disk,1990,90,Drama,1,2', "2,Deux,1990,90,Drama,1,2", '3,"Trois ""3""",1990,90,Drama,1,2']
+    (tmp_path / "a.csv").write_text("\n".join([FILES["a.csv"].split("\n")[0], *lines]), encoding="utf-8")
+    checked = C.check_records(spark, str(tmp_path))
+    assert sorted(r.title for r in C.valid_records(checked).collect()) == ["Deux", 'The 5" disk', 'Trois "3"']
+    assert C.bad_records(checked).count() == 0
+
+
+def test_files_of_any_name_are_read_and_hidden_ones_refused(spark, tmp_path):
+    text = FILES["a.csv"].split("\n")[0] + "\n{},T,1990,90,Drama,1,2\n"
+    (tmp_path / "b.txt").write_text(text.format(1))
+    (tmp_path / "D.CSV.GZ").write_bytes(gzip.compress(text.format(2).encode()))
+    (tmp_path / "no ending").write_text(text.format(3))
+    assert sorted(r.movie_id for r in C.read_catalogue_csv(spark, str(tmp_path)).collect()) == [1, 2, 3]
+    (tmp_path / "_c.csv").write_text(text.format(4))
+    with pytest.raises(ValueError, match="_c.csv"):
+        C.read_catalogue_csv(spark, str(tmp_path))
