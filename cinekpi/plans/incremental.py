@@ -5,11 +5,11 @@ reads only the files that no committed run has counted yet, aggregates them
 and adds the result to the stored rollup. Rows count once whatever their
 ``loaded_at``, so late rows in a new file are simply counted in that run.
 
-A run is one version folder holding the merged rollup and, written last, the
-list of files it covers. A run stopped part way has no committed file list, so
-the next run starts again from the last committed one: nothing is added twice
-and nothing is lost. The file list is metadata, one row per input file, like
-Spark's own listing of the folder.
+A run writes the merged rollup first and then commits by adding the names of its
+files, with the rollup they belong to, to a list. A run stopped part way has
+added no names, so the next run starts again from the last committed one: nothing
+is added twice and nothing is lost. The list only grows by new names; older ones
+are folded together now and then, so reading it opens few folders.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ from cinekpi.plans.rollup import ROLLUP_COLUMNS, decade_genre_rollup, merge_roll
 from cinekpi.schema import MOVIES_SCHEMA
 from cinekpi.sources import storage
 
-COUNTED = "counted_files"
-MARKER = f"{COUNTED}/{storage.COMMIT_MARKER}"
+COUNTED_SCHEMA = "path string, run long, rollup string"
 
 
 def refresh_rollup(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
@@ -29,21 +28,23 @@ def refresh_rollup(spark: SparkSession, source_dir: str, root: str) -> DataFrame
 
     Only the names of new files reach the driver.
     """
-    previous = storage.current_version(root, MARKER)
+    counted_root = f"{root.rstrip('/')}/counted_files"
+    folders = storage.batch_folders(counted_root)
     files = spark.read.format("binaryFile").load(source_dir).select("path")
-    counted = spark.read.parquet(f"{previous}/{COUNTED}") if previous else files.limit(0)
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], COUNTED_SCHEMA)
+    newest = spark.read.schema(COUNTED_SCHEMA).parquet(folders[0]).orderBy("run", ascending=False).first() if folders else None
     new_files = [r.path for r in files.join(counted, "path", "left_anti").collect()]
     if not new_files:
-        if previous:
-            return spark.read.parquet(f"{previous}/rollup")
+        if newest:
+            return spark.read.parquet(newest.rollup).select(*ROLLUP_COLUMNS)
         return spark.createDataFrame([], decade_genre_rollup_schema(spark))
     delta = decade_genre_rollup(spark.read.schema(MOVIES_SCHEMA).parquet(*map(storage.literal_path, new_files)))
-    stacked = delta if previous is None else spark.read.parquet(f"{previous}/rollup").unionByName(delta)
-    version = f"{root.rstrip('/')}/{storage.new_version_name()}"
-    merge_rollups(stacked).write.parquet(f"{version}/rollup")
-    added = spark.createDataFrame([(f,) for f in new_files], "path string")
-    counted.unionByName(added).coalesce(1).write.parquet(f"{version}/{COUNTED}")
-    return spark.read.parquet(f"{version}/rollup").select(*ROLLUP_COLUMNS)
+    stacked = spark.read.parquet(newest.rollup).unionByName(delta) if newest else delta
+    rollup = storage.write_version(merge_rollups(stacked), f"{root.rstrip('/')}/rollup")
+    run = newest.run + 1 if newest else 0
+    added = spark.createDataFrame([(f, run, rollup) for f in new_files], COUNTED_SCHEMA).coalesce(1)
+    storage.append_batch(added, counted_root, run, fold=lambda names: names.coalesce(1))
+    return spark.read.parquet(rollup).select(*ROLLUP_COLUMNS)
 
 
 def decade_genre_rollup_schema(spark: SparkSession):

@@ -7,6 +7,8 @@ decades, and genres listed twice within one film.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from cinekpi.operators.ranking import sort_ascending, top_rows
 from cinekpi.plans.kpis import genre_counts_from_rollup
 from cinekpi.plans.rollup import decade_genre_rollup
 from cinekpi.schema import DECADE, FILM_ID, GENRES
+from cinekpi.session import materialize
 
 PROFILE_COLUMNS = ["column_name", "null_rows", "nan_rows", "zero_rows", "negative_rows", "distinct_values"]
 
@@ -35,36 +38,29 @@ _FLOATING = (T.FloatType, T.DoubleType)
 def catalogue_quality_profile(catalogue: DataFrame) -> DataFrame:
     """Nulls, NaNs, zeros, negatives and distinct values of every column.
 
-    All measures of all columns come from one aggregation over the table; the
-    one-row result is then unpivoted to one row per column. Zero and negative
-    counts are null for text and timestamp columns; NaN counts one distinct
-    value.
+    Each column is counted on its own, and its scan reads no other: equal values
+    are counted together first, so a value that fills most rows is one row per
+    task in the shuffle. Zero and negative counts are null for text and timestamp
+    columns; NaN counts one distinct value.
     """
-    measures = []
-    rows = []
-    for i, field in enumerate(catalogue.schema.fields):
-        c = F.col(field.name)
+    profiles = []
+    for field in catalogue.schema.fields:
+        c = F.col("value")
         numeric = isinstance(field.dataType, _NUMERIC)
         floating = isinstance(field.dataType, _FLOATING)
-        measures += [
-            F.count_if(c.isNull()).alias(f"n{i}"),
-            (F.count_if(F.isnan(c)) if floating else F.lit(0).cast("bigint")).alias(f"a{i}"),
-            (F.count_if(c == 0) if numeric else F.lit(None).cast("bigint")).alias(f"z{i}"),
-            (F.count_if(c < 0) if numeric else F.lit(None).cast("bigint")).alias(f"g{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
-        ]
-        rows.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.col(f"n{i}").alias("null_rows"),
-                F.col(f"a{i}").alias("nan_rows"),
-                F.col(f"z{i}").alias("zero_rows"),
-                F.col(f"g{i}").alias("negative_rows"),
-                F.col(f"d{i}").alias("distinct_values"),
-            )
+        values = catalogue.select(F.col(field.name).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        rows_where = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+        none = F.lit(None).cast("bigint")
+        profiles.append(
+            values.agg(
+                rows_where(c.isNull()).alias("null_rows"),
+                (rows_where(F.isnan(c)) if floating else F.lit(0).cast("bigint")).alias("nan_rows"),
+                (rows_where(c == 0) if numeric else none).alias("zero_rows"),
+                (rows_where(c < 0) if numeric else none).alias("negative_rows"),
+                F.count(c).alias("distinct_values"),
+            ).select(F.lit(field.name).alias("column_name"), *PROFILE_COLUMNS[1:])
         )
-    wide = catalogue.agg(*measures)
-    return wide.select(F.inline(F.array(*rows))).select(*PROFILE_COLUMNS)
+    return reduce(DataFrame.union, profiles)
 
 
 def genre_label_anomalies(catalogue: DataFrame) -> DataFrame:
@@ -131,27 +127,24 @@ def genre_film_share(catalogue: DataFrame) -> DataFrame:
 
     A film-based reading of the genre mix: a piece repeated in one row counts
     once, so shares may sum above 100. A row's first piece also counts the row
-    itself, so one aggregation gives both numbers.
+    itself, and both counts are stored, so the table is scanned once.
     """
-    films = (
+    films = materialize(
         catalogue.select(F.posexplode(F.array_distinct(split_labels(GENRES))).alias("_pos", GENRES))
         .groupBy(GENRES)
         .agg(F.count(F.lit(1)).alias("films"), F.count_if(F.col("_pos") == 0).alias("_rows"))
     )
-    # Reading both counts keeps the total's plan equal to the one above, so
-    # Spark reuses its shuffle instead of scanning again.
-    rows = films.select(F.when(F.col("films") > 0, F.col("_rows")).alias("n"))
-    out = films.select(GENRES, "films", percentage("films", grand_total(rows, "n")).alias("pct_films"))
+    out = films.select(GENRES, "films", percentage("films", grand_total(films, "_rows")).alias("pct_films"))
     return sort_ascending(out, [GENRES])
 
 
 def genre_pairs(catalogue: DataFrame) -> DataFrame:
     """Genres listed together, and how much more often than chance.
 
-    Equal genre texts are counted first, so pairs are formed once per distinct
-    text rather than once per film.
+    Equal genre texts are counted first and stored, so the table is scanned once
+    and pairs are formed once per distinct text rather than once per film.
     """
-    texts = (
+    texts = materialize(
         catalogue.where(F.col(GENRES).isNotNull())
         .groupBy(GENRES)
         .agg(F.count(F.lit(1)).alias("n"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ COMMIT_MARKER = "_SUCCESS"
 # saw. Copies may keep old dates, so streams take files of any age.
 ANY_FILE_AGE = "36500d"
 
+# Batches, or folders of folded batches, that are folded into one.
+FOLD = 8
+
 
 def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
     if path.startswith("file:") and not path.startswith("file://"):
@@ -61,16 +65,6 @@ def _version_names(root: str) -> list[str]:
     )
 
 
-def committed_versions(root: str, marker: str = COMMIT_MARKER) -> list[str]:
-    """Version folders under ``root`` holding ``marker``, oldest first."""
-    filesystem, local = _filesystem(root)
-    return [
-        n
-        for n in _version_names(root)
-        if filesystem.get_file_info(f"{local}/{n}/{marker}").type == pafs.FileType.File
-    ]
-
-
 def current_version(root: str, marker: str = COMMIT_MARKER) -> str | None:
     """The newest version folder holding ``marker``; older ones are not checked."""
     filesystem, local = _filesystem(root)
@@ -118,10 +112,53 @@ def write_batch_version(df: DataFrame, root: str, batch_id: int, fmt: str = "par
     return path
 
 
-def committed_batches(root: str) -> dict[int, str]:
-    """One committed folder per batch id under ``root``."""
-    out: dict[int, str] = {}
-    for name in committed_versions(root):
-        batch = int(name[1:].split("-", 1)[0])
-        out.setdefault(batch, f"{root.rstrip('/')}/{name}")
-    return out
+def _batch_folder(root: str, names: dict[int, list[str]], batch_id: int) -> str | None:
+    """A committed folder of the batch; a replayed batch has several with the same rows."""
+    filesystem, local = _filesystem(root)
+    for name in names.get(batch_id, []):
+        if filesystem.get_file_info(f"{local}/{name}/{COMMIT_MARKER}").type == pafs.FileType.File:
+            return f"{root}/{name}"
+    return None
+
+
+def batch_folders(root: str, first: int = 0, last: int | None = None) -> list[str]:
+    """The fewest folders that hold every batch under ``root`` once, newest first.
+
+    ``first`` and ``last`` narrow the batches. With ``n`` batches, about
+    ``FOLD * log(n)`` folders are opened.
+    """
+    levels: list[tuple[str, dict[int, list[str]]]] = []
+    while names := _version_names(folder := f"{root.rstrip('/')}/level{len(levels)}"):
+        by_batch: dict[int, list[str]] = {}
+        for name in names:
+            by_batch.setdefault(int(name[1:].split("-", 1)[0]), []).append(name)
+        levels.append((folder, by_batch))
+    found = []
+    at = last if last is not None else max(levels[0][1], default=-1) if levels else -1
+    while at >= first:
+        size = 1
+        for level in reversed(range(len(levels))):
+            if at - FOLD**level + 1 >= first and (path := _batch_folder(*levels[level], at)):
+                found.append(path)
+                size = FOLD**level
+                break
+        at -= size
+    return found
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Add a batch to the table at ``root``, which ``batch_folders`` reads.
+
+    Every ``FOLD`` batches are folded into one folder, and every ``FOLD`` of
+    those into a larger one, so each row is written again once a level. ``fold``
+    may shrink the rows on the way. A run that stops before a fold is committed loses
+    nothing: readers then take the smaller folders.
+    """
+    root = root.rstrip("/")
+    write_batch_version(df, f"{root}/level0", batch_id)
+    level = 1
+    while (batch_id + 1) % FOLD**level == 0:
+        parts = batch_folders(root, batch_id + 1 - FOLD**level, batch_id)
+        rows = df.sparkSession.read.schema(df.schema).parquet(*parts)
+        write_batch_version(fold(rows), f"{root}/level{level}", batch_id)
+        level += 1

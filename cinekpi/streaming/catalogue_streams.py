@@ -26,7 +26,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinekpi.operators.versions import latest_by_key, newest_row
+from cinekpi.operators.versions import latest_by_key
 from cinekpi.plans import kpis
 from cinekpi.plans.rollup import ROLLUP_COLUMNS, mention_measures
 from cinekpi.schema import FILM_ID, LOADED_AT, MOVIES_SCHEMA
@@ -110,35 +110,22 @@ def stream_latest_records(
     checkpoint: str,
     table_root: str,
     files_per_batch: int | None = None,
-    compact_every: int = 8,
 ) -> None:
     """Upsert arriving rows into a table of the newest version of each film.
 
-    The state store keeps, per ``movie_id``, the row with the greatest
-    ``loaded_at``, ties broken by the row's values (``newest_row``, a partial
-    aggregate). A late row with an older ``loaded_at`` never replaces it. In update mode each micro-batch emits only
-    the films whose row changed; they are appended to the table's change log
-    under their batch id. Every ``compact_every`` batches the log is folded
-    into a new base version, so a read is the base plus a bounded tail of
-    changes, merged by ``movie_id`` (``read_latest_records``). Replaying a
-    batch appends the same changes again, which the merge absorbs: it keeps
-    one row per film whatever the repeats.
+    The stream keeps no state. Each micro-batch is reduced to its newest row of
+    each film (``latest_by_key``: greatest ``loaded_at``, ties broken by the row's
+    values) and added to the table under its batch id. Folding batches together,
+    and reading the table, reduce the rows in the same way, so a late row with an
+    older ``loaded_at`` never replaces a newer one, and a replayed batch changes nothing.
     """
-    rows = read_catalogue_stream(spark, source_dir, files_per_batch)
-    others = [c for c in MOVIES_SCHEMA.names if c != FILM_ID]
-    latest = rows.groupBy(FILM_ID).agg(newest_row(LOADED_AT, others).alias("_row"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select(FILM_ID, *[F.col(f"_row.{c}").alias(c) for c in others])
-        storage.write_batch_version(changes, f"{table_root}/changes", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            base = read_latest_records(spark, table_root)
-            clustered = base.repartition(FILM_ID).sortWithinPartitions(FILM_ID)
-            storage.write_batch_version(clustered, f"{table_root}/base", batch_id)
+        storage.append_batch(_latest(batch), table_root, batch_id, fold=_latest)
 
     query = (
-        latest.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        read_catalogue_stream(spark, source_dir, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
@@ -146,16 +133,16 @@ def stream_latest_records(
     query.awaitTermination()
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows, FILM_ID, LOADED_AT).select(*MOVIES_SCHEMA.names)
+
+
 def read_latest_records(spark: SparkSession, table_root: str) -> DataFrame:
-    """The upserted table: the newest base merged with the changes after it."""
-    bases = storage.committed_batches(f"{table_root}/base")
-    changes = storage.committed_batches(f"{table_root}/changes")
-    covered = max(bases) if bases else -1
-    paths = ([bases[covered]] if bases else []) + [p for b, p in sorted(changes.items()) if b > covered]
+    """The upserted table: the newest row of each film over a few folders."""
+    paths = storage.batch_folders(table_root)
     if not paths:
         return spark.createDataFrame([], MOVIES_SCHEMA)
-    stacked = spark.read.schema(MOVIES_SCHEMA).parquet(*paths)
-    return latest_by_key(stacked, FILM_ID, LOADED_AT).select(*MOVIES_SCHEMA.names)
+    return _latest(spark.read.schema(MOVIES_SCHEMA).parquet(*paths))
 
 
 def read_stream_result(spark: SparkSession, result_root: str) -> DataFrame:

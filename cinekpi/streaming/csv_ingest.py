@@ -7,7 +7,8 @@ files are new. Each micro-batch parses its files with the batch reader
 and appends the records under the batch's id. A stopped job restarted with the
 same checkpoint skips the files already committed; a batch replayed after a
 failure writes the same records again under the same id, and the reader keeps
-one copy per batch id, so every record counts exactly once.
+one copy per batch id, so every record counts exactly once. Batches are folded
+into ever larger folders, so a read opens few of them.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def ingest_catalogue_csv(
     def append(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(storage.literal_path(r.path) for r in batch.collect())
         if paths:
-            storage.write_batch_version(read_catalogue_csv(spark, paths), table_root, batch_id)
+            storage.append_batch(read_catalogue_csv(spark, paths), table_root, batch_id)
 
     query = (
         new_files.writeStream.option("checkpointLocation", checkpoint)
@@ -56,7 +57,7 @@ def ingest_catalogue_csv(
 
 def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
     """Every record ingested so far, one copy per micro-batch."""
-    paths = [p for _, p in sorted(storage.committed_batches(table_root).items())]
+    paths = storage.batch_folders(table_root)
     if not paths:
         return spark.createDataFrame([], CSV_RECORD_SCHEMA)
     return spark.read.schema(CSV_RECORD_SCHEMA).parquet(*paths)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinekpi import jobs
 from cinekpi.plans import approx, catalogues, profiling
@@ -89,14 +91,25 @@ def test_decade_shares_by_normal_form(movies):
     )
 
 
-def test_film_share_and_approximate_share_scan_once(spark, small_tables):
+@pytest.mark.parametrize("job", [profiling.genre_film_share, profiling.genre_pairs, approx.approx_genre_share_all])
+def test_genre_jobs_read_each_row_once(spark, small_tables, job):
     movies = spark.read.parquet(f"{small_tables}/movies.parquet")
-    for job in (profiling.genre_film_share, approx.approx_genre_share_all):
-        result = job(movies)
-        result.collect()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        final = plan.split("== Initial Plan ==")[0]
-        assert final.count("FileScan") == 1 + final.count("ReusedExchange"), final
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(genres):
+        read.add(1)
+        return genres
+
+    job(movies.withColumn("genres_final", seen.asNondeterministic()("genres_final"))).collect()
+    assert 0 < read.value <= movies.count()
+
+
+def test_quality_profile_reads_one_column_at_a_time(spark, small_tables):
+    result = profiling.catalogue_quality_profile(spark.read.parquet(f"{small_tables}/movies.parquet"))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    columns = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert "Expand" not in plan and len(columns) == 8 and all("," not in c for c in columns)
 
 
 def test_exported_file_reads_back_exactly(spark, tmp_path):

@@ -18,6 +18,7 @@ from cinekpi.operators.versions import latest_by_key
 from cinekpi.plans import kpis
 from cinekpi.plans.rollup import decade_genre_rollup
 from cinekpi.schema import MOVIES_SCHEMA
+from cinekpi.sources import storage
 from cinekpi.sources.catalogue_csv import read_catalogue_csv
 from tests.compare import assert_same_rows
 
@@ -133,3 +134,48 @@ def test_csv_ingest_appends_each_file_once(spark, scratch_dir):
     got = deliver(files, watch, lambda: jobs.ingest_catalogue_export(spark, watch, root))
     assert_same_rows(got.collect(), read_catalogue_csv(spark, export).collect())
     assert got.count() == 3
+
+
+@pytest.mark.parametrize("written_before_the_stop", [0, 1, 3])
+def test_latest_records_stream_resumes_after_a_stop_in_mid_batch(
+    spark, part_files, all_rows, scratch_dir, monkeypatch, written_before_the_stop
+):
+    monkeypatch.setattr(storage, "FOLD", 2)
+    watch, root = os.path.join(scratch_dir, "watch"), os.path.join(scratch_dir, "job")
+    write, left = storage.write_batch_version, [written_before_the_stop]
+
+    def write_or_stop(*args):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        return write(*args)
+
+    monkeypatch.setattr(storage, "write_batch_version", write_or_stop)
+    with pytest.raises(Exception, match="stopped"):
+        deliver(part_files, watch, lambda: jobs.keep_latest_records_current(spark, watch, root, 1))
+    monkeypatch.setattr(storage, "write_batch_version", write)
+    deliver(part_files, watch, lambda: None)
+    got = jobs.keep_latest_records_current(spark, watch, root, 1)
+    assert_same_rows(got.collect(), latest_by_key(all_rows, "movie_id", "loaded_at").select(*got.columns).collect())
+
+
+def test_refresh_stopped_before_its_commit_counts_files_once(spark, part_files, all_rows, scratch_dir, monkeypatch):
+    watch, root = os.path.join(scratch_dir, "watch"), os.path.join(scratch_dir, "job")
+    deliver(part_files[:1], watch, lambda: jobs.refresh_rollup_table(spark, watch, root))
+    deliver(part_files, watch, lambda: None)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(storage, "append_batch", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.refresh_rollup_table(spark, watch, root)
+    got = jobs.refresh_rollup_table(spark, watch, root)
+    assert_same_rows(got.collect(), decade_genre_rollup(all_rows).collect())
+
+
+def test_folded_batches_are_read_once_from_few_folders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(storage, "FOLD", 3)
+    batches = [b for b in range(29) if b not in (4, 8)]  # batches without rows are not written
+    for b in batches:
+        storage.append_batch(spark.range(b, b + 1).coalesce(1), scratch_dir, b, fold=lambda rows: rows.coalesce(1))
+    folders = storage.batch_folders(scratch_dir)
+    assert sorted(r.id for r in spark.read.parquet(*folders).collect()) == batches
+    assert len(folders) == 3  # batches 0 to 26, 27 and 28
