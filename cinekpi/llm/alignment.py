@@ -22,6 +22,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -104,9 +105,9 @@ class Aligner:
         left, right = [], []
         for text in texts:
             ids = next(short) if len(text) <= self.pieces.chunk else self.pieces.encode_plain(text)
-            same = b"".join(map(self.names.__getitem__, ids)) == text.encode()
-            left.append(self.codec.encode(text) if same else [])
-            right.append(ids if same else [])
+            spelt = SPACE_MARK not in text  # the only character that pieces do not give back
+            left.append(self.codec.encode(text) if spelt else [])
+            right.append(ids if spelt else [])
         return left, right
 
     def align(self, texts: list[str], digest: bool) -> pa.StructArray:
@@ -117,15 +118,16 @@ class Aligner:
         """
         left, right = self.encode(texts)
         n_a, n_b = np.array([*map(len, left)], np.int64), np.array([*map(len, right)], np.int64)
-        a = np.fromiter((i for ids in left for i in ids), np.int64, n_a.sum())
-        b = np.fromiter((i for ids in right for i in ids), np.int64, n_b.sum())
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (left, right))
         ends_a, ends_b = np.cumsum(self.sizes[a]), np.cumsum(self.piece_sizes[b])
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        both = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")  # two sorted runs
+        repeated = both[1:] == both[:-1]
+        common = both[1:][repeated]
         stops = np.append(0, np.cumsum(self.sizes[a]))[np.cumsum(n_a)]  # the last byte of each text
         n_groups = np.diff(np.searchsorted(common, stops, "right"), prepend=0)
 
         # Between two neighbouring ends of either side lies exactly one link.
-        ends = np.union1d(ends_a, ends_b)
+        ends = both[np.append(~repeated, True)] if len(both) else both
         link = a[np.searchsorted(ends_a, ends)] * len(self.names) + b[np.searchsorted(ends_b, ends)]
         n_links = np.diff(np.searchsorted(ends, stops, "right"), prepend=0)
         owner = np.repeat(np.arange(len(texts)), n_links)
@@ -150,7 +152,8 @@ class Aligner:
 
     def _write(self, a, b, ends_a, ends_b, common, sizes, digest: bool) -> Iterator[str]:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
-        side = lambda ids, ends, words: np.where(np.isin(ends, common, assume_unique=True), words[1][ids], words[0][ids])
+        last = lambda ends: common[np.searchsorted(common, ends)] == ends  # of its group
+        side = lambda ids, ends, words: np.where(last(ends), words[1][ids], words[0][ids])
         words = np.concatenate((side(a, ends_a, self.written), side(b, ends_b, self.pieces_written)))
         place = np.concatenate((np.searchsorted(common, ends_a) * 2, np.searchsorted(common, ends_b) * 2 + 1))
         words = words[np.argsort(place, kind="stable")].tolist()
