@@ -152,10 +152,11 @@ class Aligner:
 
     def _write(self, a, b, ends_a, ends_b, common, sizes, digest: bool) -> Iterator[str]:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
-        last = lambda ends: common[np.searchsorted(common, ends)] == ends  # of its group
-        side = lambda ids, ends, words: np.where(last(ends), words[1][ids], words[0][ids])
-        words = np.concatenate((side(a, ends_a, self.written), side(b, ends_b, self.pieces_written)))
-        place = np.concatenate((np.searchsorted(common, ends_a) * 2, np.searchsorted(common, ends_b) * 2 + 1))
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        ends_group = common[group_a] == ends_a, common[group_b] == ends_b
+        side = lambda ids, last, words: np.where(last, words[1][ids], words[0][ids])
+        words = np.concatenate((side(a, ends_group[0], self.written), side(b, ends_group[1], self.pieces_written)))
+        place = np.concatenate((group_a * 2, group_b * 2 + 1))
         words = words[np.argsort(place, kind="stable")].tolist()
         at = 0
         for size in sizes.tolist():
