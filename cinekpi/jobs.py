@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinekpi.operators.versions import distinct_rows, latest_by_key, version_churn
-from cinekpi.plans import approx, catalogues, incremental, kpis, profiling, reports
+from cinekpi.plans import approx, catalogues, changes, cleaning, incremental, kpis, profiling, reports
 from cinekpi.plans import rollup
 from cinekpi.schema import CSV_RECORD_SCHEMA, DECADE, FILM_ID, FILMS_CLEAN_SCHEMA, LOADED_AT
 from cinekpi.session import job_dir
@@ -197,6 +197,41 @@ def build_complete_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete
 
 
+def clean_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the cleaned catalogue and its KPI tables; return the catalogue."""
+    root = job_dir(spark, "clean_catalogue", tables_dir)
+    path = storage.write_version(cleaning.clean_catalogue(read_movies(spark, tables_dir)), f"{root}/catalogue")
+    reports.write_kpi_report(spark, spark.read.parquet(path), f"{root}/report")
+    return spark.read.parquet(path)
+
+
+def merge_duplicate_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue with one row per film, and its KPI tables.
+
+    Returns each film id with the id it was merged into.
+    """
+    root = job_dir(spark, "merge_duplicate_films", tables_dir)
+    movies = read_movies(spark, tables_dir)
+    ids = spark.read.parquet(storage.write_version(cleaning.main_ids(movies), f"{root}/ids"))
+    merged = spark.read.parquet(storage.write_version(cleaning.merge_films(movies, ids), f"{root}/catalogue"))
+    reports.write_kpi_report(spark, merged, f"{root}/report")
+    return ids
+
+
+# ------------------------------------------------------------ KPI changes
+
+
+def kpi_history_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every KPI as it stood at the end of each month, stored as a table."""
+    root = job_dir(spark, "kpi_history_by_month", tables_dir)
+    return spark.read.parquet(storage.write_version(changes.kpi_history(read_movies(spark, tables_dir)), root))
+
+
+def runtime_change_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each genre adds to its decade's change in mean runtime."""
+    return changes.runtime_change_by_genre(read_movies(spark, tables_dir))
+
+
 # ------------------------------------------------------ catalogue versions
 
 
@@ -341,6 +376,22 @@ def refresh_catalogue_from_exports(spark: SparkSession, export_dir: str, root: s
     return catalogue
 
 
+def report_delivery_changes(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
+    """What each dated delivery brought in new, changed and bad records.
+
+    A run stores ``checked`` (every record), ``films`` (each delivered film beside
+    its earlier values) and ``changed_films`` (those that differ, with old and
+    new values) in a new version folder.
+    """
+    version = f"{root.rstrip('/')}/{storage.new_version_name()}"
+    catalogue_csv.check_records(spark, export_dir, id_required=True).write.parquet(f"{version}/checked")
+    checked = spark.read.parquet(f"{version}/checked")
+    changes.delivered_films(checked).write.parquet(f"{version}/films")
+    films = spark.read.parquet(f"{version}/films")
+    films.where("before is not null and not (before <=> now)").write.parquet(f"{version}/changed_films")
+    return changes.delivery_changes(catalogue_csv.list_files(spark, export_dir), checked, films)
+
+
 def convert_clean_catalogue_export(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
     """The cleaned catalogue, one record per line in files of any size, as a table."""
     rows = catalogue_csv.read_single_line_csv(spark, export_dir, FILMS_CLEAN_SCHEMA)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinekpi.functions.scalars import missing_to_null
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns.
@@ -43,6 +45,20 @@ def latest_by_key(df: DataFrame, key: str, order: str) -> DataFrame:
     )
 
 
+def newest_values(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """For each key, the values of the row with the greatest ``order`` value.
+
+    If several rows tie on it, each column takes their greatest value that is
+    neither null nor NaN. Missing values come out null. Partial maxima leave one
+    row per key and task before the shuffle.
+    """
+    others = [c for c in df.columns if c not in (*keys, order)]
+    known = {c: missing_to_null(c) if df.schema[c].dataType.simpleString() == "double" else F.col(c) for c in others}
+    newest = [F.max(F.struct(F.col(order), known[c].alias("value"))).alias(c) for c in others]
+    found = df.groupBy(*keys).agg(F.max(order).alias(order), *newest)
+    return found.select(*[F.col(f"{c}.value").alias(c) if c in others else c for c in df.columns])
+
+
 def version_churn(df: DataFrame, key: str, order: str) -> DataFrame:
     """Per ``key``: rows delivered, distinct versions, first and last ``order``
     value, and the columns whose value differs between versions.

@@ -99,16 +99,20 @@ def complete_catalogue(catalogue: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def title_form(c: str) -> Column:
+    """A title in lower case, with runs of blanks as one space and none at the ends."""
+    return F.btrim(F.regexp_replace(F.lower(c), r"[ \t\n\r]+", " "))
+
+
 def duplicate_films(catalogue: DataFrame) -> DataFrame:
     """Film ids that share a title, whatever its case and spacing, and a decade.
 
     Versions and repeats collapse to one row per id before groups are counted,
     and the count is joined back, so a large group can be split.
     """
-    form = F.btrim(F.regexp_replace(F.lower(TITLE), r"[ \t\n\r]+", " "))
     group = ["title_form", "decennie_num"]
     films = (
-        catalogue.select(form.alias("title_form"), _decade(catalogue).alias("decennie_num"), FILM_ID)
+        catalogue.select(title_form(TITLE).alias("title_form"), _decade(catalogue).alias("decennie_num"), FILM_ID)
         .where((F.col("title_form") != "") & F.col("decennie_num").isNotNull())
         .distinct()
     )

@@ -10,6 +10,8 @@ the top-genre ranking counts mentions whatever their decade.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +34,20 @@ ROLLUP_COLUMNS = [
 ROW_COLUMNS = ["rows", "row_runtime_sum", "row_runtime_count"]
 
 
-def mention_measures(catalogue: DataFrame) -> DataFrame:
+def mention_measures(catalogue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per genre mention with its runtime and ROI, missing as null.
 
+    ``keys`` are further columns to keep.
+
     ``_first`` marks the first mention of each catalogue row, so row-level
     measures can be summed over mentions without counting a film twice.
     """
-    base = catalogue.select(DECADE, RUNTIME, GENRES, BUDGET, REVENUE)
+    base = catalogue.select(*keys, DECADE, RUNTIME, GENRES, BUDGET, REVENUE)
     mentions = explode_labels(base, GENRES, position="_pos")
     counts_for_roi = positive_amount(BUDGET) & positive_amount(REVENUE)
     roi = F.when(counts_for_roi, (F.col(REVENUE) - F.col(BUDGET)) / F.col(BUDGET))
     return mentions.select(
+        *keys,
         DECADE,
         GENRES,
         missing_to_null(RUNTIME).alias("_runtime"),
@@ -51,12 +56,15 @@ def mention_measures(catalogue: DataFrame) -> DataFrame:
     )
 
 
-def extended_rollup(catalogue: DataFrame) -> DataFrame:
-    """The rollup plus the row-level runtime measures, in one aggregation."""
+def extended_rollup(catalogue: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The rollup plus the row-level runtime measures, in one aggregation.
+
+    With ``keys``, each combination of their values has a rollup of its own.
+    """
     first_runtime = F.when(F.col("_first"), F.col("_runtime"))
     return (
-        mention_measures(catalogue)
-        .groupBy(DECADE, GENRES)
+        mention_measures(catalogue, keys)
+        .groupBy(*keys, DECADE, GENRES)
         .agg(
             F.count(F.lit(1)).alias("mentions"),
             F.sum("_runtime").alias("runtime_sum"),

@@ -24,6 +24,8 @@ be read by ``read_single_line_csv``, which needs no shuffle.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,6 +99,17 @@ def _check_visible(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"rename these files, as names that start with _ or . are not read: {sorted(hidden)}")
 
 
+def _plain_file_name() -> Column:
+    """A file's name as its folder shows it; Spark's own column is URL-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def list_files(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """The ``file_name`` of every file, also of empty ones; none is opened."""
+    names = {unquote(path.rsplit("/", 1)[-1]) for path in spark.read.text(files).inputFiles()}
+    return spark.createDataFrame([(n,) for n in sorted(names)], "file_name string")
+
+
 def _open_after(text: Column) -> Column:
     """Whether a quoted field is open at the end of ``text``."""
     return F.regexp_replace(F.concat(F.lit(","), text), ALL_BUT_OPEN, "$1") != ""
@@ -131,7 +144,7 @@ def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
         .text(files)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            _plain_file_name().alias("file_name"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("_line"),
