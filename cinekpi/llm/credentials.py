@@ -4,9 +4,9 @@ The patterns find assignments to password-like names, access keys and long
 hexadecimal strings. The learned part reads labelled credentials into a prefix
 tree and merges its states wherever their continuations are statistically
 compatible (Hoeffding bound). The result is a probabilistic automaton of the
-credential format. A second automaton is learned from ordinary long words.
-Every other long token of a text is scored by both, and is reported when it is
-far more likely as a credential.
+credential format. A second automaton is learned from the ordinary words and
+numbers around them. Every other token of a text, from six characters on, is
+scored by both, and is reported when it is far more likely as a credential.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.text_blocks import limit_batches
+from cinekpi.session import materialize
 
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "learned"
 #: Order of kinds that start at the same character.
@@ -34,13 +35,17 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: What every assignment to a password-like name contains, in lower case.
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-#: Tokens that may hold a credential; those with a digit are scored.
-_LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+#: Tokens that may be a credential; all of them are scored.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{6,}")
 
-#: Characters that formats treat alike, as (members, number of members).
-_CLASSES = {**dict.fromkeys("0123456789", ("9", 10)), **dict.fromkeys("abcdef", ("f", 6))}
-_CLASSES |= {**dict.fromkeys("ghijklmnopqrstuvwxyz", ("z", 20)), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", ("Z", 26))}
+#: Longer examples are learned by their beginning.
+LONGEST_EXAMPLE = 200
+
+#: Characters that a format treats alike, as (name, number of members). Words
+#: differ from random keys by their letters, so there only digits are alike.
+WORD_CLASSES = dict.fromkeys("0123456789", ("9", 10))
+KEY_CLASSES = WORD_CLASSES | dict.fromkeys("abcdef", ("f", 6)) | dict.fromkeys("ghijklmnopqrstuvwxyz", ("z", 20))
+KEY_CLASSES |= dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", ("Z", 26))
 
 
 def _assignments(text: str) -> list[re.Match]:
@@ -54,8 +59,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Pattern matches, leftmost first and without overlap within a kind."""
     found = [(ASSIGN, m.start(), m.end()) for m in _assignments(text)]
     found += [(ACCESS, m.start(), m.end()) for m in _ACCESS_KEY.finditer(text)]
-    if _LONG_TOKEN.search(text):
-        found += [(HEX, m.start(), m.end()) for m in _HEX.finditer(text)]
+    found += [(HEX, m.start(), m.end()) for m in _HEX.finditer(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
@@ -64,7 +68,8 @@ class FormatAutomaton:
 
     END = ""
 
-    def __init__(self, examples: list[str], confidence: float = 0.05):
+    def __init__(self, examples: list[str], classes: dict[str, tuple[str, int]], confidence: float = 0.05):
+        self.classes = classes
         self.moves: list[dict[str, int]] = [{}]
         self.counts: list[Counter] = [Counter()]
         for example in sorted(examples):
@@ -79,10 +84,21 @@ class FormatAutomaton:
             self.counts[state][self.END] += 1
         self._bound = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge_states()
-
-    @staticmethod
-    def _symbol(char: str) -> str:
-        return _CLASSES.get(char, (char, 1))[0]
+        self.overall = sum((self.counts[s] for s in self._reached()), Counter())
+        #: By state and character, its log chance and the next state; filled when needed.
+        self._steps: dict[tuple[int, str], tuple[float, int]] = {}
+
+    def _symbol(self, char: str) -> str:
+        return self.classes.get(char, (char, 1))[0]
+
+    def _reached(self) -> set[int]:
+        """States that are left after merging."""
+        found, left = {0}, [0]
+        while left:
+            new = set(self.moves[left.pop()].values()) - found
+            found |= new
+            left += new
+        return found
 
     def _compatible(self, a: int, b: int) -> bool:
         pairs = [(a, b)]
@@ -127,47 +143,72 @@ class FormatAutomaton:
                 self._fold(twin, state)
                 border = [(k, s) for k in kept for s in sorted(self.moves[k]) if self.moves[k][s] not in kept]
 
+    def _step(self, state: int, char: str) -> tuple[float, int]:
+        """A character's log chance in a state, smoothed by its share over all states."""
+        symbol, width = self.classes.get(char, (char, 1))
+        counts = self.counts[state]
+        kinds = max(1, len(counts))
+        # Without examples, all characters of a candidate are equally likely.
+        share = (self.overall[symbol] + 0.01 * width) / (self.overall.total() + 0.01 * 66)
+        chance = (counts[symbol] + kinds * share) / (counts.total() + kinds)
+        return math.log(chance / width), self.moves[state].get(symbol, state)
+
     def log_likelihood(self, token: str) -> float:
         """Natural logarithm of the token's probability; unseen moves are rare."""
         state, total = 0, 0.0
         for char in token:
-            symbol, width = _CLASSES.get(char, (char, 1))
-            counts = self.counts[state]
-            total += math.log((counts[symbol] + 0.01) / (counts.total() + 1) / width)
-            state = self.moves[state].get(symbol, state)
+            step = self._steps.get((state, char))
+            if step is None:
+                step = self._steps[state, char] = self._step(state, char)
+            total += step[0]
+            state = step[1]
         return total
 
 
 class FormatModel:
     """Tells credential-like tokens from ordinary ones by their likelihoods."""
 
+    #: Tokens whose verdict a task keeps, as most words come again and again.
+    REMEMBERED = 1 << 18
+
     def __init__(self, credentials: list[str], ordinary: list[str]):
-        self.secret = FormatAutomaton(credentials) if credentials else None
-        self.plain = FormatAutomaton(ordinary)
+        self.secret = FormatAutomaton(credentials, KEY_CLASSES) if credentials else None
+        # Headings write any word in capitals.
+        self.plain = FormatAutomaton(ordinary + [word.upper() for word in ordinary], WORD_CLASSES)
         rates = sorted(self.secret.log_likelihood(c) / len(c) for c in credentials if c) if self.secret else []
         #: Per character, what all but one in a hundred labelled credentials reach.
         self.floor = rates[len(rates) // 100] if rates else 0.0
+        self._known: dict[str, bool] = {}
 
     def matches(self, token: str) -> bool:
+        """Whether a token looks like a credential; verdicts on short ones are kept."""
         if self.secret is None:
             return False
+        found = self._known.get(token)
+        if found is None:
+            found = self._judge(token)
+            if len(token) <= 32 and len(self._known) < self.REMEMBERED:
+                self._known[token] = found
+        return found
+
+    def _judge(self, token: str) -> bool:
         score = self.secret.log_likelihood(token)
         return score / len(token) >= self.floor and score > self.plain.log_likelihood(token) + math.log(1000)
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """All pattern matches, and learned ones that overlap none of them."""
         found = base_spans(text)
-        tokens = (m for m in _LONG_TOKEN.finditer(text) if _DIGIT.search(m[0]))
-        more = [(LEARNED, m.start(), m.end()) for m in tokens if self.matches(m[0])]
+        more = [(LEARNED, m.start(), m.end()) for m in _CANDIDATE.finditer(text) if self.matches(m[0])]
         more = [s for s in more if not any(s[1] < end and start < s[2] for _, start, end in found)]
         return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def labelled_tokens(docs: DataFrame, text: str = "text", limit: int = 4000) -> DataFrame:
-    """Labelled examples: up to ``limit`` credentials and as many ordinary words.
+    """Labelled examples: up to ``limit`` credentials and as many ordinary tokens.
 
-    A credential is a value of 16 characters or more that a text assigns to a
-    password-like name; ordinary words are the long words around it. Values with
+    A credential is a value of six characters or more that a text assigns to a
+    password-like name. Ordinary tokens are the others around it that no pattern
+    matches. Values with
     the smallest hashes are taken, so the choice is spread over the whole table
     and is the same in every run. Returns ``value`` and ``credential``.
     """
@@ -180,7 +221,7 @@ def labelled_tokens(docs: DataFrame, text: str = "text", limit: int = 4000) -> D
 
     named = F.lower(text)
     hint = named.contains("pass") | named.contains("secret") | named.contains("token") | named.contains("key")
-    found = docs.where(hint).select(F.explode(examples(F.col(text))).alias("e")).select("e.*").distinct()
+    found = materialize(docs.where(hint).select(F.explode(examples(F.col(text))).alias("e")).select("e.*").distinct())
     by_hash = (F.xxhash64("value"), "value")
     return found.where("credential").orderBy(*by_hash).limit(limit).union(
         found.where("not credential").orderBy(*by_hash).limit(limit)
@@ -188,9 +229,13 @@ def labelled_tokens(docs: DataFrame, text: str = "text", limit: int = 4000) -> D
 
 
 def _examples(text: str) -> list[dict]:
-    values = [m[1] for m in _assignments(text) if len(m[1]) >= 16]
-    words = re.findall(r"\b[A-Za-z]{12,60}\b", text) if values else []
-    return [{"value": v, "credential": True} for v in values] + [{"value": w, "credential": False} for w in words]
+    values = {m[1] for m in _assignments(text)}
+    if not values:
+        return []
+    spans = base_spans(text)
+    around = "".join(text[a:b] + " " for a, b in zip([0, *(s[2] for s in spans)], [*(s[1] for s in spans), len(text)]))
+    words = set(_CANDIDATE.findall(around)) - values
+    return [{"value": v[:LONGEST_EXAMPLE], "credential": v in values} for v in sorted(values | words)]
 
 
 def learn_formats(examples: DataFrame) -> FormatModel:

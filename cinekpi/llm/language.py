@@ -29,13 +29,16 @@ LONGEST_PIECE = 8
 MOST_LABELS = 1000
 #: Probability of a character that no piece covers.
 _UNKNOWN = 1e-7
+#: How far below typical texts a text's log probability may lie, and the typical
+#: characters added to each text before comparing.
+UNLIKELY, STEADY = 2.0, 20
 _STEP = np.uint64(0x100000001B3)
 
 #: ASCII bytes that are no letters; all other bytes belong to words.
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: Other characters between words: no letters, marks on letters or joiners.
 _BETWEEN = r"[^\x00-\x7F\pL\pM\x{200C}\x{200D}]+"
-#: Longer words, as in scripts without spaces, are learned in parts of this size.
+#: Longer words, as in scripts without spaces, are learned and scored in parts of this size.
 LONGEST_PART = 64
 
 
@@ -105,7 +108,7 @@ class LanguageModel:
     languages: list[str]
     pieces: PieceTable
     chances: np.ndarray
-    #: Scores of words seen before, by sorted key; full at ``REMEMBERED`` words.
+    #: Scores and sizes of words seen before, by sorted key; full at ``REMEMBERED`` words.
     seen: tuple[np.ndarray, np.ndarray] | None = None
 
     REMEMBERED = 1 << 18
@@ -133,24 +136,30 @@ class LanguageModel:
             ahead = [a / value for a in ahead[1:]] + [np.zeros_like(total)]
         return total
 
-    def text_scores(self, texts: pa.Array) -> np.ndarray:
-        """Natural log probability of an average word of each text, by language."""
+    def text_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log probability of each text by language, its words and its characters."""
         words = Words(texts)
-        out = np.zeros((len(texts), len(self.languages)))
+        out = np.zeros((len(texts), len(self.languages) + 1))
         if len(words.keys):
             scores = self._scores_of(words)
-            for column in range(len(self.languages)):
+            for column in range(out.shape[1]):
                 out[:, column] = np.bincount(words.owner, scores[words.place, column], len(texts))
-        return out / np.maximum(1, np.bincount(words.owner, minlength=len(texts)))[:, None]
+        return out[:, :-1], np.bincount(words.owner, minlength=len(texts)), out[:, -1]
 
     def _scores_of(self, words: "Words") -> np.ndarray:
+        """Scores of distinct words by language, with their characters in the last column."""
         if self.seen is None:
-            self.seen = np.zeros(1, np.uint64), np.zeros((1, len(self.languages)))
+            self.seen = np.zeros(1, np.uint64), np.zeros((1, len(self.languages) + 1))
         keys, known = self.seen
         at = np.minimum(np.searchsorted(keys, words.keys), len(keys) - 1)
         scores = known[at]
         new = np.flatnonzero(keys[at] != words.keys)
-        scores[new] = self.word_scores(words.spelled(new))
+        if len(new):
+            spelled = words.spelled(new)
+            parts = [w[i : i + LONGEST_PART] for w in spelled for i in range(0, len(w), LONGEST_PART)]
+            starts = np.cumsum([0] + [-(-len(w) // LONGEST_PART) for w in spelled[:-1]])
+            sizes = np.array([len(p) for p in parts])
+            scores[new] = np.add.reduceat(np.column_stack((self.word_scores(parts), sizes)), starts)
         if len(keys) < self.REMEMBERED:
             keys = np.concatenate((keys, words.keys[new]))
             order = np.argsort(keys)
@@ -258,36 +267,56 @@ def _add_expected(model: LanguageModel, words: list[str], weights: np.ndarray, c
                 np.add.at(out[:, column], found[i][k - 1], expected)
 
 
+def _predicted(model: LanguageModel, texts: pa.Array) -> pa.Array:
+    totals, words, size = model.text_scores(texts)
+    scores = totals / np.maximum(1, words)[:, None]
+    share = np.exp(scores - scores.max(1, keepdims=True))
+    best, rows = scores.argmax(1), np.arange(len(texts))
+    names = pa.array([model.languages[i] for i in best], pa.string())
+    values = share[rows, best] / share.sum(1), totals[rows, best], size
+    return pa.StructArray.from_arrays([names, *map(pa.array, values)], ["language", "score", "fit", "size"])
+
+
 def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Column]:
-    """A column function from text to ``language`` and ``score``.
+    """A column function from text to ``language``, ``score``, ``fit`` and ``size``.
 
     The score is the language's share of the probability of an average word, 0
-    to 1. A text that is null or has no letter is ``und`` with score 0.
+    to 1. ``fit`` is the text's natural log probability in that language and
+    ``size`` its characters in words. A text that is null or has no letter is
+    ``und`` with zeros.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<language:string,score:double>")
+    @F.arrow_udf("struct<language:string,score:double,fit:double,size:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for texts in batches:
-            names, chances = [], []
-            for part in text_slices(texts):
-                scores = model.text_scores(part)
-                share = np.exp(scores - scores.max(1, keepdims=True))
-                best = scores.argmax(1)
-                names += [model.languages[i] for i in best]
-                chances.append(share[np.arange(len(best)), best] / share.sum(1))
-            yield pa.StructArray.from_arrays(
-                [pa.array(names, pa.string()), pa.array(np.concatenate([*chances, np.zeros(0)]), pa.float64())], ["language", "score"]
-            )
+            found = [_predicted(model, part) for part in text_slices(texts)]
+            yield pa.concat_arrays(found)
 
     once = predict.asNondeterministic()  # else a filter on the result predicts again
 
     def column(text: Column) -> Column:
-        unknown = F.struct(F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+        unknown = F.struct(F.lit(UNDETERMINED).alias("language"), *[F.lit(0.0).alias(c) for c in ("score", "fit", "size")])
         if not model.languages:
             return unknown
         return F.when(text.rlike(r"\p{L}"), once(text)).otherwise(unknown)
 
     return column
+
+
+def explained(docs: DataFrame, model: LanguageModel, sample: DataFrame) -> Callable[[Column], Column]:
+    """A column function from a prediction to whether its language explains the text.
+
+    ``sample`` holds labelled texts that the model has not learned. Their median
+    log probability per character is typical. A text is not explained if its own
+    is more than ``UNLIKELY`` times as low. ``STEADY`` typical characters are added to
+    it, as a few words say little.
+    """
+    found = sample.select(language_of(docs, model)(F.col("text")).alias("p")).where("p.size > 0")
+    typical = found.select(F.median(F.col("p.fit") / F.col("p.size"))).first()[0]
+    if typical is None:  # nothing to compare with
+        return lambda p: p.getField("language") != UNDETERMINED
+    fit = lambda p: (p.getField("fit") + STEADY * typical) / (p.getField("size") + STEADY)
+    return lambda p: (p.getField("language") != UNDETERMINED) & (fit(p) >= UNLIKELY * typical)
