@@ -1,15 +1,22 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-A text is a sequence of words and one end. Frequent words are symbols of their
-own; all other words share one symbol. The tree predicts each symbol from up to
-``DEPTH`` symbols before it. A context stays in the tree when it is frequent and
-what follows diverges from what the shorter context predicts. Scoring uses the
-longest context in the tree, and falls back to shorter ones for symbols that it
-never saw. Within the shared symbol a word's chance follows its count, and words
-that the training texts lack share the chance of words seen once.
+A text is a sequence of words and one end. The tree predicts each word from the
+words before it. A context stays in the tree when it is frequent and what follows
+diverges from what the shorter context predicts. Scoring uses the longest context
+in the tree, and falls back to shorter ones for words that it never saw there.
+
+The tree has two parts:
+
+* The top has at most 10,000 symbols: the most frequent words, and one symbol
+  for all others. It predicts from up to ``DEPTH`` symbols, and every task holds it
+  whole. Within the shared symbol a word's chance follows its count, and words
+  that the training texts lack share the chance of words seen once.
+* Below it are the contexts of ``DEPTH`` to ``LONGEST`` exact words, rare or not.
+  ``MIN_COUNT`` occurrences are enough, so this part grows with the texts. It is a
+  partitioned table (see :mod:`cinekpi.llm.long_contexts`) that scoring joins.
 
 Every table that tasks hold whole has a proven size bound: a word or context
-with a share of at least s of all tokens is one of at most 1/s. Rarer words are
+with a share of at least s of all tokens is one of at most 1/s. Rarer ones are
 counted and looked up by shuffled aggregates and joins.
 """
 
@@ -20,28 +27,29 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinekpi.llm import long_contexts
+from cinekpi.llm.long_contexts import DIVERGENCE, MIN_COUNT, KeyFilter, KnownGains
 from cinekpi.llm.text_blocks import SPACES, TextBlock, limit_batches, mix, slices
 from cinekpi.session import materialize
 
-#: Symbols in the longest context.
+#: Symbols in the longest context of the top.
 DEPTH = 2
 #: Words with this share of all tokens are symbols: at most 10,000.
 SYMBOL_SHARE = 1e-4
 #: Words with this share of all tokens are looked up without a join: at most 1,000,000,
 #: and as many again that are frequent only outside the training texts.
 WORD_SHARE = 1e-6
-#: Contexts that precede this share of all tokens may enter the tree.
+#: Contexts that precede this share of all tokens may enter the top.
 CONTEXT_SHARE = 1e-5
-#: Divergence from the shorter context, in nats times occurrences, to be kept.
-DIVERGENCE = 20.0
 
 _END = np.uint64(1)  # key of the token that ends every text
 _REST, _START = 0, (1 << 14) - 1  # symbols of all other words, and before the first
 _BITS = 14
+_EXACT = -1
 _HELD_ROWS = 1 << 20
 
 
@@ -130,6 +138,12 @@ class Lexicon:
         at, known = self.find(keys)
         return np.where(known, self.symbols[at], _REST) if len(self.keys) else np.zeros(len(keys), np.int64)
 
+    def maybe_frequent(self, keys: np.ndarray) -> np.ndarray:
+        """False for words that surely have fewer than ``MIN_COUNT`` occurrences."""
+        at, known = self.find(keys)
+        others = WORD_SHARE * self.tokens > MIN_COUNT
+        return np.where(known, self.n[at] >= MIN_COUNT, others) if len(self.keys) else np.full(len(keys), others)
+
     def base_scores(self, n: np.ndarray) -> np.ndarray:
         """Base-10 log of the add-one chance of words with these counts."""
         return np.log10((n + 1) / (self.tokens + self.distinct + 1))
@@ -154,7 +168,10 @@ def _cut(past: np.ndarray, depth: int) -> np.ndarray:
 
 
 def context_counts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How often each symbol follows each full context in the training texts."""
+    """How often each symbol follows each full context in the training texts.
+
+    Rows whose ``following`` is ``_EXACT`` count contexts of exact words instead.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +179,10 @@ def context_counts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for part in (p for b in batches for p in slices(b, "text")):
             keys, owner = _tokens(part.column("text"))
             symbols = shared.value.symbols_of(keys)
-            yield from sums.add(_pasts(symbols, owner), symbols, np.ones(len(keys), np.int64))
+            exact = long_contexts.shortest(keys, owner, shared.value.maybe_frequent(keys)).view(np.int64)
+            past = np.concatenate((_pasts(symbols, owner), exact))
+            following = np.concatenate((symbols, np.full(len(exact), _EXACT)))
+            yield from sums.add(past, following, np.ones(len(past), np.int64))
         yield from sums.flush()
 
     counted = docs.where("training").select("text").mapInArrow(count, "past long, following long, n long")
@@ -227,6 +247,43 @@ class SuffixTree:
         return out
 
 
+class TopModel:
+    """What every task holds: frequent words and the top of the tree."""
+
+    def __init__(self, lexicon: Lexicon, tree: SuffixTree):
+        self.lexicon, self.tree = lexicon, tree
+
+    def chances(self, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Base-10 log chance of each token, its count, and whether that is known.
+
+        The chance of a word that is not known lacks its part within the shared symbol.
+        """
+        symbols = self.lexicon.symbols_of(keys)
+        chances = self.tree.log_chances(symbols, _pasts(symbols, owner)) / np.log(10)
+        at, known = self.lexicon.find(keys)
+        n = np.where(known, self.lexicon.n[at], 0) if len(self.lexicon.keys) else np.zeros(len(keys), np.int64)
+        return chances + np.where(known & (symbols == _REST), self.lexicon.rest_scores(n), 0), n, known
+
+
+def _long_pairs(docs: DataFrame, words: DataFrame, top: Broadcast, frequent: KeyFilter) -> DataFrame:
+    """Followers of contexts of exact words in the training texts, with the top's chance."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "text")):
+            keys, owner = _tokens(part.column("text"))
+            chances, _, known = top.value.chances(keys, owner)
+            rare = np.where(known, np.uint64(0), keys).view(np.int64)
+            yield from long_contexts.pairs_in(keys, owner, shared.value, chances, rare)
+
+    found = docs.where("training").select("text").mapInArrow(count, long_contexts.PAIRS)
+    pairs = materialize(long_contexts.add_up(found))
+    # Words outside the lexicon are rare, so none of them is a hot key here.
+    counted = pairs.where("rare <> 0").join(words.select(F.col("word").alias("rare"), F.col("n").alias("n_word")), "rare")
+    within = F.log10(F.col("n_word") * F.lit(float((1 - top.value.lexicon.new) / top.value.lexicon.rest)))
+    return pairs.where("rare = 0").unionByName(counted.withColumn("lower", F.col("lower") + within).drop("n_word"))
+
+
 def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
     """Score every text with a tree learned from the rows where ``training`` holds.
 
@@ -247,23 +304,27 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
     ).first()
     often = (F.col("n") >= WORD_SHARE * max(1, sizes.tokens)) | (F.col("n_all") >= WORD_SHARE * sizes.all_tokens)
     lexicon = Lexicon(words.where(often).toArrow().to_pandas(), sizes.tokens, sizes.distinct, sizes.once)
-    contexts = frequent_contexts(materialize(context_counts(texts, lexicon)), sizes.tokens)
-    model = spark.sparkContext.broadcast((lexicon, SuffixTree(contexts.toArrow().to_pandas())))
+    counts = materialize(context_counts(texts, lexicon))
+    contexts = frequent_contexts(counts.where(F.col("following") != _EXACT), sizes.tokens)
+    top = spark.sparkContext.broadcast(TopModel(lexicon, SuffixTree(contexts.toArrow().to_pandas())))
+    exact = counts.where((F.col("following") == _EXACT) & (F.col("n") >= MIN_COUNT))
+    frequent = KeyFilter(exact.select(F.col("past").alias("key")))
+    gains = long_contexts.learn_gains(_long_pairs(texts, words, top, frequent))
+    below = spark.sparkContext.broadcast(KnownGains(gains, frequent, sizes.tokens))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text one row with the frequent words' sums, and one for each rare word."""
-        lexicon, tree = model.value
+        """Per text one row with the sums known here, and one for each key to look up."""
+        lexicon = top.value.lexicon
         row = TaskContext.get().partitionId() << 40
         for part in (p for b in batches for p in slices(b, "text")):
             keys, owner = _tokens(part.column("text"))
-            symbols = lexicon.symbols_of(keys)
-            chances = tree.log_chances(symbols, _pasts(symbols, owner)) / np.log(10)
-            at, known = lexicon.find(keys)
-            n = np.where(known, lexicon.n[at], 0) if len(lexicon.keys) else np.zeros(len(keys), np.int64)
-            inner = np.where(known & (symbols == _REST), lexicon.rest_scores(n), 0)
+            chances, n, known = top.value.chances(keys, owner)
+            gained, place, wanted = below.value.gains(keys, owner)
             total = lambda values: np.bincount(owner, values, len(part))
-            sums = [total(None), total(known & (n > 0)), total(np.where(known, lexicon.base_scores(n), 0)), total(chances + inner)]
-            rare, times = _summed([owner[~known], keys[~known].view(np.int64)], [np.ones((~known).sum(), np.int64)])
+            sums = [total(None), total(known & (n > 0)), total(np.where(known, lexicon.base_scores(n), 0)), total(chances + gained)]
+            asked = [np.concatenate((owner[~known], owner[place])), np.concatenate((keys[~known], wanted)).view(np.int64)]
+            as_word = np.arange(len(asked[0])) < (~known).sum()
+            rare, times = _summed(asked, [as_word.astype(np.int64), (~as_word).astype(np.int64)])
             ids, none = part.column("doc_id"), np.zeros(len(rare[0]))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -271,36 +332,37 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
                     pa.concat_arrays([ids, pa.nulls(len(none), ids.type)]),
                     # A text's own row carries no word; any key will do, spread over all tasks.
                     pa.array(np.concatenate((mix(row + np.arange(len(part), dtype=np.uint64)).view(np.int64), rare[1]))),
-                    pa.array(np.concatenate((np.zeros(len(part), np.int64), *times))),
+                    *[pa.array(np.concatenate((np.zeros(len(part), np.int64), t))) for t in times],
                     *[pa.array(np.concatenate((s, none)).astype(t)) for s, t in zip(sums, (np.int64, np.int64, float, float))],
                 ],
-                ["row", "doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"],
+                ["row", "doc_id", "word", "times", "uses", "n_tokens", "n_known", "base_score", "score"],
             )
             row += len(part)
 
     schema = (
-        f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, word long, times long, "
+        f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, word long, times long, uses long, "
         "n_tokens long, n_known long, base_score double, score double"
     )
     scored = texts.select("doc_id", "text").mapInArrow(score, schema)
-    return _add_rare_words(scored, words, lexicon)
+    table = words.select("word", "n", F.lit(0.0).alias("gain")).union(gains.select("key", F.lit(0).cast("long"), "gain"))
+    return _add_looked_up(scored, table, lexicon)
 
 
-def _add_rare_words(scored: DataFrame, words: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Look up the counts of rare words and add everything up by text."""
+def _add_looked_up(scored: DataFrame, table: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Look up the counts of rare words and the gains of contexts; add all up by text."""
     n, times = F.coalesce("n", F.lit(0)), F.col("times")
     base = times * F.log10((n + 1) / F.lit(float(lexicon.tokens + lexicon.distinct + 1)))
     known = F.log10(F.greatest(n, F.lit(1)) * F.lit(float((1 - lexicon.new) / lexicon.rest)))
     inner = times * F.when(n > 0, known).otherwise(F.lit(float(np.log10(lexicon.new))))
     return (
-        scored.join(words.select("word", "n"), "word", "left")
+        scored.join(table, "word", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
             F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
             F.sum(F.col("base_score") + base).alias("base_score"),
-            F.sum(F.col("score") + inner).alias("score"),
+            F.sum(F.col("score") + inner + F.col("uses") * F.coalesce("gain", F.lit(0.0))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )
