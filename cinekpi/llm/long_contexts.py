@@ -4,10 +4,13 @@ A context is the last ``SHORTEST`` to ``LONGEST`` exact words before a token. It
 kept when it occurs ``MIN_COUNT`` times and what follows diverges from what the next
 shorter context predicts. The smoothed chance of a token after a context is
 
-    (count + kinds * lower) / (total + kinds)
+    (count + kinds * lower) / (repeated + kinds)
 
-where ``kinds`` is the number of distinct followers and ``lower`` the chance after
-the shorter context. So a kept context changes a token's log chance by a gain
+where ``kinds`` is the number of distinct followers, ``repeated`` the occurrences of
+those seen more than once, and ``lower`` the chance after the shorter context. A
+follower seen once has no count of its own and adds to the weight of the shorter
+context, so it needs no row. Divergence is measured by leaving out each occurrence in turn,
+as chance followers would otherwise always seem to diverge. So a kept context changes a token's log chance by a gain
 that depends on context and token alone, and a token's score is the sum of the gains
 of all its contexts. Gains are a table by key: one row for a context (the
 gain of a token never seen there) and one for each follower (what it has beyond
@@ -42,6 +45,8 @@ _BUCKET_BITS = 15  # bits in one of Spark's bitmaps
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 PAIRS = "depth int, context long, pair long, parent long, rare long, lower double, n long"
+#: Rows whose ``pair`` is null stand for all followers that a context has once.
+FOLDED = PAIRS + ", kinds long"
 
 
 class KeyFilter:
@@ -116,28 +121,38 @@ def pairs_in(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter, chances:
 
 
 def add_up(pairs: DataFrame) -> DataFrame:
-    """One row for each context and follower."""
+    """One row for each context and repeated follower, and one for all others (``FOLDED``)."""
     same = [F.any_value(c).alias(c) for c in ("parent", "rare", "lower")]
-    return pairs.groupBy("depth", "context", "pair").agg(*same, F.sum("n").alias("n"))
+    counted = pairs.groupBy("depth", "context", "pair").agg(*same, F.sum("n").alias("n"))
+    again = F.col("n") > 1
+    counted = counted.withColumns({"pair": F.when(again, F.col("pair")), "rare": F.when(again, F.col("rare")).otherwise(0)})
+    return counted.groupBy("depth", "context", "pair").agg(*same, F.sum("n").alias("n"), F.count("*").alias("kinds"))
 
 
-def learn_gains(pairs: DataFrame) -> DataFrame:
+def learn_gains(folded: DataFrame) -> DataFrame:
     """``key, gain, n`` of every kept context and its followers, in base-10 logarithms."""
     found, shorter = None, None
     for depth in range(SHORTEST, LONGEST + 1):
-        level = pairs.where(F.col("depth") == depth).drop("depth")
+        level = folded.where(F.col("depth") == depth)
+        totals = level.groupBy("context").agg(
+            F.sum("n").alias("total"),
+            F.sum("kinds").alias("kinds"),
+            F.coalesce(F.sum(F.when(F.col("pair").isNotNull(), F.col("n"))), F.lit(0)).alias("repeated"),
+        )
+        totals = totals.where((F.col("total") >= MIN_COUNT) & (F.col("repeated") > 0))
+        level = level.where("pair is not null").select("context", "pair", "parent", "lower", "n").join(totals, "context")
         if shorter is not None:
             level = level.join(shorter, "parent").withColumn("lower", F.col("chance")).drop("chance")
-        totals = level.groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-        level = level.join(totals.where(F.col("total") >= MIN_COUNT), "context")
-        smoothed = (F.col("n") + F.col("kinds") * F.pow(F.lit(10.0), "lower")) / (F.col("total") + F.col("kinds"))
-        level = level.withColumn("own", F.log10(smoothed))
-        won = F.sum(F.col("n") * (F.col("own") - F.col("lower"))) * F.lit(float(np.log(10)))
-        kept = level.groupBy("context").agg((won >= DIVERGENCE).alias("kept"))
-        level = materialize(level.join(kept, "context"))
-        unseen = F.log10(F.col("kinds") / (F.col("total") + F.col("kinds")))
-        seen = level.where("kept").select(F.col("pair").alias("key"), (F.col("own") - F.col("lower") - unseen).alias("gain"), "n")
-        every = level.where("kept").groupBy(F.col("context").alias("key")).agg(F.any_value(unseen).alias("gain"), F.any_value("total").alias("n"))
+        weight, back = F.col("repeated") + F.col("kinds"), F.col("kinds") * F.pow(F.lit(10.0), "lower")
+        unseen = F.log10(F.col("kinds") / weight)
+        level = level.withColumns({"own": F.log10((F.col("n") + back) / weight), "unseen": unseen})
+        without = F.log10((F.col("n") - 1 + back) / (weight - 1)) - F.col("lower")
+        won = F.sum(F.col("n") * without) + F.any_value((F.col("total") - F.col("repeated")) * F.col("unseen"))
+        kept = level.groupBy("context").agg((won * F.lit(float(np.log(10))) >= DIVERGENCE).alias("kept"))
+        level = materialize(level.join(kept, "context").select("context", "pair", "lower", "own", "unseen", "n", "total", "kept"))
+        seen = level.where("kept").select(F.col("pair").alias("key"), (F.col("own") - F.col("lower") - F.col("unseen")).alias("gain"), "n")
+        every = level.where("kept").groupBy(F.col("context").alias("key"))
+        every = every.agg(F.any_value("unseen").alias("gain"), F.any_value("total").alias("n"))
         found = seen.union(every) if found is None else found.union(seen).union(every)
         shorter = level.select(F.col("pair").alias("parent"), F.when(F.col("kept"), F.col("own")).otherwise(F.col("lower")).alias("chance"))
     return materialize(found)

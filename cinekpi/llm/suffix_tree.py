@@ -304,11 +304,11 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
     ).first()
     often = (F.col("n") >= WORD_SHARE * max(1, sizes.tokens)) | (F.col("n_all") >= WORD_SHARE * sizes.all_tokens)
     lexicon = Lexicon(words.where(often).toArrow().to_pandas(), sizes.tokens, sizes.distinct, sizes.once)
-    counts = materialize(context_counts(texts, lexicon))
-    contexts = frequent_contexts(counts.where(F.col("following") != _EXACT), sizes.tokens)
+    is_exact = F.col("following") == _EXACT
+    counts = materialize(context_counts(texts, lexicon).where(~is_exact | (F.col("n") >= MIN_COUNT)))
+    contexts = frequent_contexts(counts.where(~is_exact), sizes.tokens)
     top = spark.sparkContext.broadcast(TopModel(lexicon, SuffixTree(contexts.toArrow().to_pandas())))
-    exact = counts.where((F.col("following") == _EXACT) & (F.col("n") >= MIN_COUNT))
-    frequent = KeyFilter(exact.select(F.col("past").alias("key")))
+    frequent = KeyFilter(counts.where(is_exact).select(F.col("past").alias("key")))
     gains = long_contexts.learn_gains(_long_pairs(texts, words, top, frequent))
     below = spark.sparkContext.broadcast(KnownGains(gains, frequent, sizes.tokens))
 

@@ -58,21 +58,24 @@ def test_gains_give_smoothed_chances(spark, monkeypatch):
     """Summed gains of a token equal the chance after its longest kept context."""
     monkeypatch.setattr(long_contexts, "MIN_COUNT", 3)
     monkeypatch.setattr(long_contexts, "DIVERGENCE", 0.5)
-    # Contexts 1 and 2 (two and three words long) are each followed by two kinds of words.
-    pairs = [(2, 1, 11, 0, 0, -1.0, 8), (2, 1, 12, 0, 0, -2.0, 2), (3, 2, 21, 11, 0, -1.0, 4), (3, 3, 31, 12, 0, -2.0, 2)]
-    gains = {r.key: r.gain for r in long_contexts.learn_gains(spark.createDataFrame(pairs, long_contexts.PAIRS)).collect()}
-    after_two = (8 + 2 * 0.1) / 12
-    after_three = (4 + after_two) / 5
-    assert math.isclose(gains[1], math.log10(2 / 12))
-    assert math.isclose(-1 + gains[1] + gains[11], math.log10(after_two))
-    assert math.isclose(-1 + gains[1] + gains[11] + gains[2] + gains[21], math.log10(after_three))
-    assert 3 not in gains and 31 not in gains
-
-
-def test_many_texts_teach_more_contexts(spark):
-    """The number of learned contexts grows with the texts."""
-    def learned(times: int) -> int:
-        rows = [(2, c, 100 * c + k, 0, 0, -4.0, times) for c in range(50) for k in range(1, 1 + c)]
-        return long_contexts.learn_gains(spark.createDataFrame(rows, long_contexts.PAIRS)).where(F.col("n") >= 50).count()
-
-    assert learned(2) < learned(4) < learned(8)
+    # Context 1 has two words. Contexts 2 and 3 are one word longer; 3 is too rare.
+    pairs = [(2, 1, 11, 0, 0, -2.0, 8), (2, 1, 12, 0, 0, -2.0, 2), (2, 1, 13, 0, 0, -2.0, 1), (3, 2, 21, 11, 0, -2.0, 6), (3, 3, 31, 12, 0, -2.0, 2)]
+    folded = long_contexts.add_up(spark.createDataFrame(pairs, long_contexts.PAIRS))
+    gains = {r.key: r.gain for r in long_contexts.learn_gains(folded).collect()}
+    after_two = (8 + 3 * 0.01) / (10 + 3)
+    after_three = (6 + after_two) / 7
+    assert math.isclose(gains[1], math.log10(3 / 13))
+    assert math.isclose(-2 + gains[1] + gains[11], math.log10(after_two))
+    assert math.isclose(-2 + gains[1] + gains[11] + gains[2] + gains[21], math.log10(after_three))
+    assert set(gains) == {1, 11, 12, 2, 21}
+
+
+def test_only_telling_contexts_are_kept_and_more_texts_teach_more(spark):
+    """Context c has c steady followers; contexts from 60 on have a new follower each time."""
+    def learned(times: int) -> set[int]:
+        rows = [(2, c, 100 * c + k, 0, 0, -3.0, times) for c in range(1, 50) for k in range(c)]
+        rows += [(2, c, 10**6 + 1000 * c + k, 0, 0, -3.0, 1 if k else 2) for c in range(60, 70) for k in range(20 * times)]
+        gains = long_contexts.learn_gains(long_contexts.add_up(spark.createDataFrame(rows, long_contexts.PAIRS)))
+        return {r.key for r in gains.where("key < 70").collect()}
+
+    assert [sorted(learned(n)) for n in (2, 5, 10)] == [list(range(25, 50)), list(range(10, 50)), list(range(5, 50))]
