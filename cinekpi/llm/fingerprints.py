@@ -8,7 +8,7 @@ after words that a hash selects, about every eighth, so that an edit changes
 only the parts around it.
 
 The first lanes are uniform 64-bit numbers and decide equality. The other lanes
-add +1 or -1 for each paragraph, modulo 2**16. The squared length of the
+add +1 or -1 for each paragraph, modulo 2**32, more than any text has paragraphs. The squared length of the
 difference of two such sums estimates how many paragraphs differ.
 """
 
@@ -43,20 +43,20 @@ def _paragraphs(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Wide lanes (uint64) and sign lanes (int16), one row for each text.
+    """Wide lanes (uint64) and sign lanes (int32), one row for each text.
 
     A null, empty or blank text has all lanes zero.
     """
     block = TextBlock.of(texts)
     values, owner = _paragraphs(block)
     wide = np.zeros((len(block), WIDE_LANES), np.uint64)
-    signs = np.zeros((len(block), SIGN_LANES), np.int16)
+    signs = np.zeros((len(block), SIGN_LANES), np.int32)
     if len(values):
         starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         lanes = mix(values[:, None] + _SEEDS)
         wide[owner[starts]] = np.add.reduceat(lanes[:, :WIDE_LANES], starts)
         bits = np.unpackbits(np.ascontiguousarray(lanes[:, WIDE_LANES:]).view(np.uint8), axis=1)
-        signs[owner[starts]] = np.add.reduceat(bits.astype(np.int16) * 2 - 1, starts)
+        signs[owner[starts]] = np.add.reduceat(bits.view(np.int8) * np.int8(2) - np.int8(1), starts, dtype=np.int32)
     return wide, signs
 
 
@@ -69,10 +69,30 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def as_text(wide: np.ndarray, signs: np.ndarray) -> list[str]:
     """Each fingerprint in hexadecimal."""
-    rows = np.concatenate((wide.astype(">u8").view(np.uint8), signs.astype(">i2").view(np.uint8)), axis=1)
+    rows = np.concatenate((wide.astype(">u8").view(np.uint8), signs.astype(">i4").view(np.uint8)), axis=1)
     return [r.tobytes().hex() for r in rows]
 
 
+def from_text(prints: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The lanes of fingerprints in hexadecimal."""
+    data = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), 8 * WIDE_LANES + 4 * SIGN_LANES)
+    wide, signs = (np.ascontiguousarray(part) for part in np.split(data, [8 * WIDE_LANES], axis=1))
+    return wide.view(">u8").astype(np.uint64), signs.view(">i4").astype(np.int32)
+
+
+def insert_lines(prints: list[str], lines: list[str | None]) -> list[str]:
+    """Fingerprints after whole lines were put anywhere into each text.
+
+    ``lines`` has one or more lines for each text. The texts themselves are not needed.
+    """
+    return as_text(*(old + new for old, new in zip(from_text(prints), fingerprints(lines))))
+
+
+def delete_lines(prints: list[str], lines: list[str | None]) -> list[str]:
+    """Fingerprints after whole lines, which each text must hold, were taken out."""
+    return as_text(*(old - gone for old, gone in zip(from_text(prints), fingerprints(lines))))
+
+
 def compare_with_next(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint each text, a copy edited with its successor's text, and compare.
 
