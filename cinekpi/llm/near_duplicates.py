@@ -26,9 +26,9 @@ from cinekpi.session import materialize
 PERCENT = 75
 #: Registers in a band. At 75 % likeness, 32 bands of 4 miss a pair in 200,000.
 BAND = 4
-#: Signatures of texts this much alike, or less, are not compared in full. It is
-#: over five standard deviations below 75 %.
-UNLIKE = 0.58
+#: Signatures of texts this much alike, or less, are not compared in full. At 75 %
+#: likeness that passes over a pair about once in 900 million times.
+UNLIKE = 0.5
 #: Shingles in a block of a family.
 BLOCK_SHINGLES = 500_000
 
