@@ -13,6 +13,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.cinekpi.outputDir"
+#: Whether Spark drops the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "cinekpi", master: str | None = None, **conf: str) -> SparkSession:
@@ -67,10 +69,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for small intermediate results read by several branches of one plan,
-    so the large input behind them is scanned once.
+    so the large input behind them is scanned once. Nothing reads the shuffle files
+    behind a stored result again, so executors drop them at once and keep their disks free.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        # A plan of its own: ``df`` may run again, and keeps its files if it has any.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
