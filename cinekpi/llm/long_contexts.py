@@ -109,12 +109,16 @@ def _candidates(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter) -> Ite
 
 
 def pairs_in(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter, chances: np.ndarray, rare: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each candidate context with each follower and its count, as ``PAIRS``."""
+    """Each candidate context with each follower and its count, as ``PAIRS``.
+
+    Only the shortest contexts carry ``rare`` and ``lower``; longer ones have a ``parent``.
+    """
     shorter = np.zeros(len(keys), np.uint64)
     for depth, at, context, pair in _candidates(keys, owner, frequent):
         pair, first, n = np.unique(pair, return_index=True, return_counts=True)
         place = at[first]
-        columns = [context[first].view(np.int64), pair.view(np.int64), shorter[place].view(np.int64), rare[place], chances[place], n]
+        top = depth == SHORTEST
+        columns = [context[first].view(np.int64), pair.view(np.int64), shorter[place].view(np.int64), rare[place] * top, chances[place] * top, n]
         names = ["depth", "context", "pair", "parent", "rare", "lower", "n"]
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), depth, np.int32)), *map(pa.array, columns)], names)
         shorter[at] = mix(context + keys[at] * _FACTOR)
