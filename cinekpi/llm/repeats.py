@@ -42,6 +42,8 @@ RUNS_AT_ONCE = 1 << 19
 LARGE_GROUP = 1 << 15
 #: Share of the texts in which large groups are looked for.
 SAMPLED = 0.01
+#: Bytes of text in a part, of which a task holds one at a time.
+PART_BYTES = 1 << 28
 
 _PACKED = "part int, content binary"
 _ANY = -1  # byte before a run, which is not known and equals no other
@@ -133,6 +135,12 @@ def _large_groups(texts: DataFrame, least: int) -> np.ndarray:
     return np.sort(large["mark"].to_numpy().view(np.uint64))
 
 
+def _number_of_parts(texts: DataFrame) -> int:
+    """Enough parts for every task, and for parts of at most about ``PART_BYTES``."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
+
+
 def parts_of(doc: np.ndarray, key: np.ndarray, parts: int) -> np.ndarray:
     """The part that holds each text; copies in other documents lie elsewhere."""
     return (mix(key.astype(np.uint64) ^ mix(doc.astype(np.uint64))) % np.uint64(parts)).astype(np.int64)
@@ -242,11 +250,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty. Rows that repeat an id do not count as earlier than each other.
     """
     limit_batches(docs.sparkSession)
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.lit(2**63 - 1)
     rows = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), last).alias("doc"), F.xxhash64(text).alias("key"), F.coalesce(text, F.lit("")).alias("text")
     )
+    parts = _number_of_parts(rows)
     home = lambda t: parts_of(t["doc"], t["key"], parts)
     large = docs.sparkSession.sparkContext.broadcast(_large_groups(rows.select("text"), least))
 

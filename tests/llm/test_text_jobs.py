@@ -71,9 +71,10 @@ def test_archives_give_pages_back(spark, scratch_dir):
     assert [r.page_id for r in one] == [4]
 
 
-@pytest.mark.parametrize("large_group", [repeats.LARGE_GROUP, 2])
-def test_repeats_equal_brute_force(docs, texts, monkeypatch, large_group):
+@pytest.mark.parametrize("large_group, part_bytes", [(repeats.LARGE_GROUP, repeats.PART_BYTES), (2, repeats.PART_BYTES), (2, 1000)])
+def test_repeats_equal_brute_force(docs, texts, monkeypatch, large_group, part_bytes):
     monkeypatch.setattr(repeats, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
     monkeypatch.setattr(repeats, "SAMPLED", 1.0)
     seen: set[bytes] = set()
     want = {}
