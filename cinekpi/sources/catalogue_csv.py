@@ -284,14 +284,15 @@ def read_single_line_csv(spark: SparkSession, files: str | list[str], schema: T.
 def write_single_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write ``rows`` as one CSV file with one header; return its path.
 
-    Spark writes the file in a folder of its own, and a rename gives it its
-    final name only when it is whole. Every field is quoted, so text comes back
-    exactly.
+    All tasks write parts in a folder of their own. The parts are joined, and a
+    rename gives the file its final name only when it is whole. Every field is
+    quoted, so text comes back exactly.
     """
     parts = f"{folder.rstrip('/')}/{storage.new_version_name()}"
     keep_text = {"quoteAll": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    rows.coalesce(1).write.options(header="true", **keep_text).csv(parts)
-    return storage.rename_only_file(parts, f"{folder.rstrip('/')}/{name}")
+    rows.write.options(header="false", **keep_text).csv(parts)
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in rows.columns) + "\n"
+    return storage.join_files(rows.sparkSession, parts, f"{folder.rstrip('/')}/{name}", header.encode())
 
 
 def _problems(id_required: bool) -> Column:

@@ -15,6 +15,7 @@ object stores by URI.
 from __future__ import annotations
 
 import re
+import shutil
 import time
 import uuid
 from collections.abc import Callable
@@ -74,11 +75,25 @@ def current_version(root: str, marker: str = COMMIT_MARKER) -> str | None:
     return None
 
 
-def rename_only_file(folder: str, target: str) -> str:
-    """Give the one data file in ``folder`` the name ``target``; return it."""
+def join_files(spark: SparkSession, folder: str, target: str, start: bytes = b"") -> str:
+    """Make ``target`` of ``start`` and the data files in ``folder``, in order; return it.
+
+    One task copies bytes in small pieces. The file has a hidden name until it is whole.
+    """
     filesystem, local = _filesystem(folder)
-    (part,) = [i.path for i in filesystem.get_file_info(pafs.FileSelector(local)) if i.base_name.startswith("part-")]
-    filesystem.move(part, _filesystem(target)[1])
+    parts = sorted(i.path for i in filesystem.get_file_info(pafs.FileSelector(local)) if i.base_name.startswith("part-"))
+    hidden = f"{local}/.joined"
+
+    def copy(_: int) -> None:
+        files, _ = _filesystem(folder)
+        with files.open_output_stream(hidden) as out:
+            out.write(start)
+            for part in parts:
+                with files.open_input_stream(part, compression=None) as data:
+                    shutil.copyfileobj(data, out, 1 << 22)
+
+    spark.sparkContext.parallelize([0], 1).foreach(copy)
+    filesystem.move(hidden, _filesystem(target)[1])
     return target
 
 

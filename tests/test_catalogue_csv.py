@@ -254,3 +254,12 @@ def test_files_of_any_name_are_read_and_hidden_ones_refused(spark, tmp_path):
     (tmp_path / "_c.csv").write_text(text.format(4))
     with pytest.raises(ValueError, match="_c.csv"):
         C.read_catalogue_csv(spark, str(tmp_path))
+
+
+def test_single_file_export_is_written_by_many_tasks_in_order(spark, scratch_dir):
+    rows = spark.range(0, 1000, 1, 7).select("id", F.concat(F.lit('a "b", '), "id").alias("title"))
+    path = C.write_single_csv(rows, scratch_dir, "films.csv")
+    (parts,) = [p for p in os.listdir(scratch_dir) if p != "films.csv"]
+    assert sum(p.startswith("part-") for p in os.listdir(f"{scratch_dir}/{parts}")) == 7
+    with open(path, encoding="utf-8") as file:
+        assert file.read() == '"id","title"\n' + "".join(f'"{i}","a ""b"", {i}"\n' for i in range(1000))
