@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.text_blocks import mix
-from cinekpi.session import materialize
+from cinekpi.session import store
 
 #: Words in the shortest and longest context.
 SHORTEST, LONGEST = 2, 4
@@ -58,10 +58,12 @@ class KeyFilter:
 
     def __init__(self, keys: DataFrame):
         place = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1
-        parts = keys.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+        placed = keys.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+        # Keys are shuffled, not a bitmap from each task: most tasks have few keys for a bucket.
+        parts = placed.repartition("bucket").groupBy("bucket")
         self.bits = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
         size = 1 << (_BUCKET_BITS - 3)
-        for r in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
+        for r in parts.agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
             self.bits[(r.bucket - 1) * size : r.bucket * size] = np.frombuffer(r.bits, np.uint8)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
@@ -82,46 +84,60 @@ def _contexts(keys: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, np.nda
 
 
 def shortest(keys: np.ndarray, owner: np.ndarray, maybe_frequent: np.ndarray) -> np.ndarray:
-    """The shortest context of each token, if all its words may be frequent."""
+    """The shortest context that ends with each token, or 0 if one of its words is surely rare."""
+    out = np.zeros(len(keys), np.uint64)
     for depth, context, inside in _contexts(keys, owner):
         if depth == SHORTEST:
             for i in range(1, depth + 1):
                 inside[i:] &= maybe_frequent[:-i]
-            return context[inside]
+            out[:-1] = np.where(inside, context, 0)[1:]
+            return out
 
 
-def _candidates(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of each context with the word that follows it."""
+    return mix(context + word * _FACTOR)
+
+
+def _candidates(
+    keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter, followed: KeyFilter
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length: the places whose context may be frequent, context, and its pair with the token.
 
-    A context can only be frequent if all shorter ones inside it are.
+    ``frequent`` holds the frequent contexts of ``SHORTEST`` words and ``followed`` their
+    frequent pairs. A longer context can only be frequent if all such pairs inside it are.
     """
     for depth, context, inside in _contexts(keys, owner):
         if depth < SHORTEST:
             continue
         if depth == SHORTEST:
-            short = fits = inside & frequent.may_hold(context)
+            fits = inside & frequent.may_hold(context)
         else:
-            back = depth - SHORTEST
             fits = fits & inside
-            fits[back:] &= short[:-back]
+            fits[depth - SHORTEST :] &= again[: SHORTEST - depth]
         at = np.flatnonzero(fits)
-        yield depth, at, context[at], mix(context[at] + keys[at] * _FACTOR)
+        pair = pair_keys(context[at], keys[at])
+        if depth == SHORTEST:
+            again = np.zeros(len(keys), bool)
+            again[at] = followed.may_hold(pair)
+        yield depth, at, context[at], pair
 
 
-def pairs_in(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter, chances: np.ndarray, rare: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each candidate context with each follower and its count, as ``PAIRS``.
+def short_pairs_in(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose shortest context may be frequent, and that context."""
+    for depth, context, inside in _contexts(keys, owner):
+        if depth == SHORTEST:
+            at = np.flatnonzero(inside & frequent.may_hold(context))
+            return at, context[at]
 
-    Only the shortest contexts carry ``rare`` and ``lower``; longer ones have a ``parent``.
-    """
+
+def longer_pairs_in(keys: np.ndarray, owner: np.ndarray, frequent: KeyFilter, followed: KeyFilter) -> Iterator[list[np.ndarray]]:
+    """Depth, context, pair and parent of each token after a longer context that may be frequent."""
     shorter = np.zeros(len(keys), np.uint64)
-    for depth, at, context, pair in _candidates(keys, owner, frequent):
-        pair, first, n = np.unique(pair, return_index=True, return_counts=True)
-        place = at[first]
-        top = depth == SHORTEST
-        columns = [context[first].view(np.int64), pair.view(np.int64), shorter[place].view(np.int64), rare[place] * top, chances[place] * top, n]
-        names = ["depth", "context", "pair", "parent", "rare", "lower", "n"]
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), depth, np.int32)), *map(pa.array, columns)], names)
-        shorter[at] = mix(context + keys[at] * _FACTOR)
+    for depth, at, context, pair in _candidates(keys, owner, frequent, followed):
+        if depth > SHORTEST:
+            yield [np.full(len(at), depth, np.int32), *(c.view(np.int64) for c in (context, pair, shorter[at]))]
+        shorter[at] = pair
 
 
 def add_up(pairs: DataFrame) -> DataFrame:
@@ -153,30 +169,30 @@ def learn_gains(folded: DataFrame) -> DataFrame:
         without = F.log10((F.col("n") - 1 + back) / (weight - 1)) - F.col("lower")
         won = F.sum(F.col("n") * without) + F.any_value((F.col("total") - F.col("repeated")) * F.col("unseen"))
         kept = level.groupBy("context").agg((won * F.lit(float(np.log(10))) >= DIVERGENCE).alias("kept"))
-        level = materialize(level.join(kept, "context").select("context", "pair", "lower", "own", "unseen", "n", "total", "kept"))
+        level = store(level.join(kept, "context").select("context", "pair", "lower", "own", "unseen", "n", "total", "kept"))
         seen = level.where("kept").select(F.col("pair").alias("key"), (F.col("own") - F.col("lower") - F.col("unseen")).alias("gain"), "n")
         every = level.where("kept").groupBy(F.col("context").alias("key"))
         every = every.agg(F.any_value("unseen").alias("gain"), F.any_value("total").alias("n"))
         found = seen.union(every) if found is None else found.union(seen).union(every)
         shorter = level.select(F.col("pair").alias("parent"), F.when(F.col("kept"), F.col("own")).otherwise(F.col("lower")).alias("chance"))
-    return materialize(found)
+    return store(found)
 
 
 class KnownGains:
     """Gains of very frequent keys, and which other keys are worth looking up."""
 
-    def __init__(self, gains: DataFrame, frequent: KeyFilter, tokens: int):
+    def __init__(self, gains: DataFrame, frequent: KeyFilter, followed: KeyFilter, tokens: int):
         held = F.col("n") >= max(1, HELD_SHARE * tokens)
         table = gains.where(held).select("key", "gain").toArrow()
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self.keys, self.values = keys[order], table["gain"].to_numpy()[order]
-        self.frequent, self.others = frequent, KeyFilter(gains.where(~held))
+        self.frequent, self.followed, self.others = frequent, followed, KeyFilter(gains.where(~held))
 
     def gains(self, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sum of the held gains of each token; then place and key of each gain to look up."""
         out, places, wanted = np.zeros(len(keys)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for _, at, context, pair in _candidates(keys, owner, self.frequent):
+        for _, at, context, pair in _candidates(keys, owner, self.frequent, self.followed):
             for key in (context, pair):
                 place = np.minimum(np.searchsorted(self.keys, key), max(0, len(self.keys) - 1))
                 held = self.keys[place] == key if len(self.keys) else np.zeros(len(key), bool)

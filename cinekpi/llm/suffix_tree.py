@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cinekpi.llm import long_contexts
 from cinekpi.llm.long_contexts import DIVERGENCE, MIN_COUNT, KeyFilter, KnownGains
 from cinekpi.llm.text_blocks import SPACES, TextBlock, limit_batches, mix, slices
-from cinekpi.session import materialize
+from cinekpi.session import short_lived_shuffles, store
 
 #: Symbols in the longest context of the top.
 DEPTH = 2
@@ -49,7 +49,7 @@ CONTEXT_SHARE = 1e-5
 _END = np.uint64(1)  # key of the token that ends every text
 _REST, _START = 0, (1 << 14) - 1  # symbols of all other words, and before the first
 _BITS = 14
-_EXACT = -1
+_TOP = -1
 _HELD_ROWS = 1 << 20
 
 
@@ -167,38 +167,68 @@ def _cut(past: np.ndarray, depth: int) -> np.ndarray:
     return past & ((1 << (_BITS * depth)) - 1)
 
 
-def context_counts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """How often each symbol follows each full context in the training texts.
+def neighbour_counts(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """How often each ``pair`` of symbols stands side by side in the training texts.
 
-    Rows whose ``following`` is ``_EXACT`` count contexts of exact words instead.
+    Pairs of exact words with ``MIN_COUNT`` occurrences have rows of their own, with
+    their key as ``exact``; it is 0 for all others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _Sums(["past", "following", "n"], 2)
+        sums = _Sums(["exact", "pair", "n"], 2)
         for part in (p for b in batches for p in slices(b, "text")):
             keys, owner = _tokens(part.column("text"))
             symbols = shared.value.symbols_of(keys)
             exact = long_contexts.shortest(keys, owner, shared.value.maybe_frequent(keys)).view(np.int64)
-            past = np.concatenate((_pasts(symbols, owner), exact))
-            following = np.concatenate((symbols, np.full(len(exact), _EXACT)))
-            yield from sums.add(past, following, np.ones(len(past), np.int64))
+            pairs = _cut(_pasts(symbols, owner), 1) << _BITS | symbols
+            yield from sums.add(exact, pairs, np.ones(len(keys), np.int64))
         yield from sums.flush()
 
-    counted = docs.where("training").select("text").mapInArrow(count, "past long, following long, n long")
-    return counted.groupBy("past", "following").agg(F.sum("n").alias("n"))
+    counted = docs.where("training").select("text").mapInArrow(count, "exact long, pair long, n long")
+    counted = counted.groupBy("exact", "pair").agg(F.sum("n").alias("n"))
+    often = F.when(F.col("n") >= MIN_COUNT, F.col("exact")).otherwise(0)
+    return counted.groupBy(often.alias("exact"), "pair").agg(F.sum("n").alias("n"))
 
 
-def frequent_contexts(counts: DataFrame, tokens: int) -> DataFrame:
-    """Followers of every context, of any depth, that is frequent enough."""
-    found = None
-    for depth in range(DEPTH + 1):
-        context = F.col("past").bitwiseAND(F.lit((1 << (_BITS * depth)) - 1)).alias("context")
-        pairs = counts.groupBy(context, "following").agg(F.sum("n").alias("n"))
-        often = pairs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= CONTEXT_SHARE * tokens)
-        level = pairs.join(often, "context", "left_semi").select(F.lit(depth).alias("depth"), "context", "following", "n")
-        found = level if found is None else found.union(level)
-    return found
+def follower_counts(docs: DataFrame, lexicon: Lexicon, contexts: np.ndarray, frequent: KeyFilter) -> DataFrame:
+    """What follows the frequent contexts of two in the training texts, and how often.
+
+    ``contexts`` are sorted contexts of symbols. In their rows ``past`` is ``_TOP`` and
+    ``word`` a symbol. The other rows are for contexts of exact words, with their
+    symbols as ``past``; one row without a ``word`` stands for all ``kinds`` of words seen once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, contexts, frequent))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, contexts, frequent = shared.value
+        sums = _Sums(["past", "context", "word", "n"], 3)
+        for part in (p for b in batches for p in slices(b, "text")):
+            keys, owner = _tokens(part.column("text"))
+            symbols = lexicon.symbols_of(keys)
+            past = _pasts(symbols, owner)
+            known = contexts[np.minimum(np.searchsorted(contexts, past), len(contexts) - 1)] == past
+            yield from sums.add(np.full(known.sum(), _TOP), past[known], symbols[known], np.ones(known.sum(), np.int64))
+            at, exact = long_contexts.short_pairs_in(keys, owner, frequent)
+            yield from sums.add(past[at], exact.view(np.int64), keys[at].view(np.int64), np.ones(len(at), np.int64))
+        yield from sums.flush()
+
+    key = ["past", "context", "word"]
+    counted = docs.where("training").select("text").mapInArrow(count, "past long, context long, word long, n long")
+    counted = counted.groupBy(*key).agg(F.sum("n").alias("n"))
+    counted = counted.withColumn("word", F.when((F.col("n") > 1) | (F.col("past") == _TOP), F.col("word")))
+    return counted.groupBy(*key).agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+
+
+def frequent_contexts(pairs: DataFrame, followers: DataFrame, tokens: int) -> DataFrame:
+    """Followers of every context of symbols, of any depth, that is frequent enough."""
+    following = F.col("pair").bitwiseAND(F.lit((1 << _BITS) - 1)).alias("following")
+    near = F.shiftright("pair", _BITS)
+    levels = [pairs.select(F.lit(d).alias("depth"), c.alias("context"), following, "n") for d, c in enumerate((F.lit(0).cast("long"), near))]
+    last = followers.where(F.col("past") == _TOP).select(F.lit(DEPTH).alias("depth"), "context", F.col("word").alias("following"), "n")
+    counts = levels[0].union(levels[1]).union(last).groupBy("depth", "context", "following").agg(F.sum("n").alias("n"))
+    often = counts.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= CONTEXT_SHARE * tokens)
+    return counts.join(often, ["depth", "context"], "left_semi")
 
 
 class SuffixTree:
@@ -259,29 +289,80 @@ class TopModel:
         The chance of a word that is not known lacks its part within the shared symbol.
         """
         symbols = self.lexicon.symbols_of(keys)
-        chances = self.tree.log_chances(symbols, _pasts(symbols, owner)) / np.log(10)
+        return self.chances_after(_pasts(symbols, owner), keys, symbols)
+
+    def chances_after(self, past: np.ndarray, keys: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words whose preceding symbols are known."""
+        chances = self.tree.log_chances(symbols, past) / np.log(10)
         at, known = self.lexicon.find(keys)
         n = np.where(known, self.lexicon.n[at], 0) if len(self.lexicon.keys) else np.zeros(len(keys), np.int64)
         return chances + np.where(known & (symbols == _REST), self.lexicon.rest_scores(n), 0), n, known
 
 
-def _long_pairs(docs: DataFrame, words: DataFrame, top: Broadcast, frequent: KeyFilter) -> DataFrame:
-    """Followers of contexts of exact words in the training texts, with the top's chance."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _short_pairs(followers: DataFrame, words: DataFrame, top: Broadcast) -> DataFrame:
+    """Followers of the shortest contexts of exact words with the top's chance (``FOLDED``)."""
+
+    def add_chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            past, context, word = (batch.column(c).fill_null(0).to_numpy() for c in ("past", "context", "word"))
+            keys, once = word.view(np.uint64), batch.column("word").is_null()
+            chances, _, known = top.value.chances_after(past, keys, top.value.lexicon.symbols_of(keys))
+            pair = long_contexts.pair_keys(context.view(np.uint64), keys).view(np.int64)
+            alone = once.to_numpy(zero_copy_only=False)
+            none = np.zeros(len(keys), np.int64)
+            columns = [
+                pa.array(np.full(len(keys), long_contexts.SHORTEST, np.int32)), batch.column("context"), pa.array(pair, mask=alone),
+                pa.array(none), pa.array(np.where(known | alone, 0, word)), pa.array(chances), batch.column("n"), batch.column("kinds"),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["depth", "context", "pair", "parent", "rare", "lower", "n", "kinds"])
+
+    pairs = store(followers.where(F.col("past") != _TOP).mapInArrow(add_chances, long_contexts.FOLDED))
+    # Words outside the lexicon are rare, so none of them is a hot key here.
+    counted = pairs.where("rare <> 0").join(words.select(F.col("word").alias("rare"), F.col("n").alias("n_word")), "rare")
+    within = F.log10(F.col("n_word") * F.lit(float((1 - top.value.lexicon.new) / top.value.lexicon.rest)))
+    return store(pairs.where("rare = 0").unionByName(counted.withColumn("lower", F.col("lower") + within).drop("n_word")))
+
+
+def _longer_pairs(docs: DataFrame, frequent: KeyFilter, followed: KeyFilter) -> DataFrame:
+    """Followers of longer contexts of exact words in the training texts (``FOLDED``)."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, followed))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _Sums(["depth", "context", "pair", "parent", "n"], 4)
         for part in (p for b in batches for p in slices(b, "text")):
-            keys, owner = _tokens(part.column("text"))
-            chances, _, known = top.value.chances(keys, owner)
-            rare = np.where(known, np.uint64(0), keys).view(np.int64)
-            yield from long_contexts.pairs_in(keys, owner, shared.value, chances, rare)
+            for columns in long_contexts.longer_pairs_in(*_tokens(part.column("text")), *shared.value):
+                yield from sums.add(*columns, np.ones(len(columns[0]), np.int64))
+        yield from sums.flush()
+
+    found = docs.where("training").select("text").mapInArrow(count, "depth int, context long, pair long, parent long, n long")
+    return long_contexts.add_up(found.withColumns({"rare": F.lit(0).cast("long"), "lower": F.lit(0.0)}))
 
-    found = docs.where("training").select("text").mapInArrow(count, long_contexts.PAIRS)
-    pairs = materialize(long_contexts.add_up(found))
-    # Words outside the lexicon are rare, so none of them is a hot key here.
-    counted = pairs.where("rare <> 0").join(words.select(F.col("word").alias("rare"), F.col("n").alias("n_word")), "rare")
-    within = F.log10(F.col("n_word") * F.lit(float((1 - top.value.lexicon.new) / top.value.lexicon.rest)))
-    return pairs.where("rare = 0").unionByName(counted.withColumn("lower", F.col("lower") + within).drop("n_word"))
+
+def _learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, Lexicon, Broadcast, Broadcast]:
+    """Word counts and gains as tables, and what every task holds of the model."""
+    spark = texts.sparkSession
+    words = store(word_counts(texts))
+    sizes = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
+        F.coalesce(F.sum("n_all"), F.lit(0)).alias("all_tokens"),
+        F.count_if(F.col("n") > 0).alias("distinct"),
+        F.count_if(F.col("n") == 1).alias("once"),
+    ).first()
+    often = (F.col("n") >= WORD_SHARE * max(1, sizes.tokens)) | (F.col("n_all") >= WORD_SHARE * sizes.all_tokens)
+    lexicon = Lexicon(words.where(often).toArrow().to_pandas(), sizes.tokens, sizes.distinct, sizes.once)
+    pairs = store(neighbour_counts(texts, lexicon))
+    frequent = KeyFilter(pairs.where("exact <> 0").select(F.col("exact").alias("key")))
+    often = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= CONTEXT_SHARE * sizes.tokens)
+    starts = _START << _BITS | _START  # before the first word of a text
+    contexts = np.sort(np.append(often.select("pair").toArrow()["pair"].to_numpy(), starts))
+    followers = store(follower_counts(texts, lexicon, contexts, frequent))
+    top_counts = frequent_contexts(pairs, followers, sizes.tokens).toArrow().to_pandas()
+    top = spark.sparkContext.broadcast(TopModel(lexicon, SuffixTree(top_counts)))
+    short = _short_pairs(followers, words, top)
+    followed = KeyFilter(short.where(F.col("pair").isNotNull() & (F.col("n") >= MIN_COUNT)).select(F.col("pair").alias("key")))
+    gains = long_contexts.learn_gains(short.unionByName(store(_longer_pairs(texts, frequent, followed))))
+    below = spark.sparkContext.broadcast(KnownGains(gains, frequent, followed, sizes.tokens))
+    return words, gains, lexicon, top, below
 
 
 def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> DataFrame:
@@ -295,22 +376,8 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
     spark = docs.sparkSession
     limit_batches(spark)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    words = materialize(word_counts(texts))
-    sizes = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
-        F.coalesce(F.sum("n_all"), F.lit(0)).alias("all_tokens"),
-        F.count_if(F.col("n") > 0).alias("distinct"),
-        F.count_if(F.col("n") == 1).alias("once"),
-    ).first()
-    often = (F.col("n") >= WORD_SHARE * max(1, sizes.tokens)) | (F.col("n_all") >= WORD_SHARE * sizes.all_tokens)
-    lexicon = Lexicon(words.where(often).toArrow().to_pandas(), sizes.tokens, sizes.distinct, sizes.once)
-    is_exact = F.col("following") == _EXACT
-    counts = materialize(context_counts(texts, lexicon).where(~is_exact | (F.col("n") >= MIN_COUNT)))
-    contexts = frequent_contexts(counts.where(~is_exact), sizes.tokens)
-    top = spark.sparkContext.broadcast(TopModel(lexicon, SuffixTree(contexts.toArrow().to_pandas())))
-    frequent = KeyFilter(counts.where(is_exact).select(F.col("past").alias("key")))
-    gains = long_contexts.learn_gains(_long_pairs(texts, words, top, frequent))
-    below = spark.sparkContext.broadcast(KnownGains(gains, frequent, sizes.tokens))
+    with short_lived_shuffles(spark):
+        words, gains, lexicon, top, below = _learn(texts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text one row with the sums known here, and one for each key to look up."""

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,22 +68,45 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/checkpoints")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let executors drop the shuffle files of each query as soon as it ends.
+
+    For queries whose results are stored or collected, so that nothing reads the
+    files again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used for small intermediate results read by several branches of one plan,
-    so the large input behind them is scanned once. Nothing reads the shuffle files
-    behind a stored result again, so executors drop them at once and keep their disks free.
+    so the large input behind them is scanned once.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
-    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
-    try:
+    with short_lived_shuffles(spark):
         # A plan of its own: ``df`` may run again, and keeps its files if it has any.
         return df.select("*").checkpoint(eager=True)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a compressed table in the shared folder.
+
+    For results that grow with the input: a table takes a fraction of a checkpoint's
+    disk, and later queries read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/stored/{uuid.uuid4().hex}"
+    with short_lived_shuffles(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

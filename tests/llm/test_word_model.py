@@ -79,3 +79,16 @@ def test_only_telling_contexts_are_kept_and_more_texts_teach_more(spark):
         return {r.key for r in gains.where("key < 70").collect()}
 
     assert [sorted(learned(n)) for n in (2, 5, 10)] == [list(range(25, 50)), list(range(10, 50)), list(range(5, 50))]
+
+
+def test_longer_contexts_are_counted_only_where_all_their_parts_are_frequent(spark):
+    """Words 1 2 and 2 3 are frequent pairs, but only 5 6 7 is a frequent run of three."""
+    line = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64)
+    owner = np.zeros(8, np.int64)
+    found = {d: c for d, c, inside in long_contexts._contexts(line, owner)}
+    table = lambda keys: long_contexts.KeyFilter(spark.createDataFrame([(int(k),) for k in keys.view(np.int64)], "key long"))
+    frequent = table(found[2][[2, 3, 6, 7]])
+    followed = table(long_contexts.pair_keys(found[2][6:7], line[6:7]))
+    (depth, context, pair, parent), (_, none, *_) = long_contexts.longer_pairs_in(line, owner, frequent, followed)
+    assert depth.tolist() == [3] and context.view(np.uint64).tolist() == [found[3][7]] and not len(none)
+    assert parent.view(np.uint64) == long_contexts.pair_keys(found[2][7:], line[7:])
