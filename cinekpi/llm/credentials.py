@@ -7,6 +7,9 @@ compatible (Hoeffding bound). The result is a probabilistic automaton of the
 credential format. A second automaton is learned from the ordinary words and
 numbers around them. Every other token of a text, from six characters on, is
 scored by both, and is reported when it is far more likely as a credential.
+
+Spark counts the prefixes of all examples. The driver merges those that are
+frequent, whose number does not grow with the texts.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.text_blocks import limit_batches
-from cinekpi.session import materialize
+from cinekpi.session import short_lived_shuffles, store
 
 ASSIGN, ACCESS, HEX, LEARNED = "assign", "access", "hex", "learned"
 #: Order of kinds that start at the same character.
@@ -40,6 +44,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{6,}")
 
 #: Longer examples are learned by their beginning.
 LONGEST_EXAMPLE = 200
+#: A prefix is a state of its own if one in so many examples has it.
+MOST_PREFIXES = 10_000
+#: Steps in which the likelihoods of all credentials are compared.
+_RATE_STEP = 1e-4
 
 #: Characters that a format treats alike, as (name, number of members). Words
 #: differ from random keys by their letters, so there only digits are alike.
@@ -68,29 +76,21 @@ class FormatAutomaton:
 
     END = ""
 
-    def __init__(self, examples: list[str], classes: dict[str, tuple[str, int]], confidence: float = 0.05):
+    def __init__(self, followers: Mapping[str, Mapping[str, int]], classes: dict[str, tuple[str, int]], confidence: float = 0.05):
+        """``followers``: how often each symbol, or the ``END``, comes after each prefix."""
         self.classes = classes
-        self.moves: list[dict[str, int]] = [{}]
-        self.counts: list[Counter] = [Counter()]
-        for example in sorted(examples):
-            state = 0
-            for symbol in map(self._symbol, example):
-                self.counts[state][symbol] += 1
-                if symbol not in self.moves[state]:
-                    self.moves[state][symbol] = len(self.moves)
-                    self.moves.append({})
-                    self.counts.append(Counter())
-                state = self.moves[state][symbol]
-            self.counts[state][self.END] += 1
+        places = {prefix: i for i, prefix in enumerate(sorted({"", *followers}))}
+        self.counts = [Counter(followers.get(prefix, {})) for prefix in places]
+        self.moves = [
+            {s: places[prefix + s] for s in counts if s != self.END and prefix + s in places}
+            for prefix, counts in zip(places, self.counts)
+        ]
         self._bound = math.sqrt(0.5 * math.log(2 / confidence))
         self._merge_states()
         self.overall = sum((self.counts[s] for s in self._reached()), Counter())
         #: By state and character, its log chance and the next state; filled when needed.
         self._steps: dict[tuple[int, str], tuple[float, int]] = {}
 
-    def _symbol(self, char: str) -> str:
-        return self.classes.get(char, (char, 1))[0]
-
     def _reached(self) -> set[int]:
         """States that are left after merging."""
         found, left = {0}, [0]
@@ -165,6 +165,16 @@ class FormatAutomaton:
         return total
 
 
+def _followers(examples: list[str], classes: dict[str, tuple[str, int]]) -> dict[str, Counter]:
+    """What comes after each prefix of a few examples."""
+    found: dict[str, Counter] = defaultdict(Counter)
+    for example in examples:
+        symbols = "".join(classes.get(char, (char, 1))[0] for char in example)
+        for i in range(len(symbols) + 1):
+            found[symbols[:i]][symbols[i : i + 1]] += 1
+    return found
+
+
 class FormatModel:
     """Tells credential-like tokens from ordinary ones by their likelihoods."""
 
@@ -172,9 +182,9 @@ class FormatModel:
     REMEMBERED = 1 << 18
 
     def __init__(self, credentials: list[str], ordinary: list[str]):
-        self.secret = FormatAutomaton(credentials, KEY_CLASSES) if credentials else None
+        self.secret = FormatAutomaton(_followers(credentials, KEY_CLASSES), KEY_CLASSES) if credentials else None
         # Headings write any word in capitals.
-        self.plain = FormatAutomaton(ordinary + [word.upper() for word in ordinary], WORD_CLASSES)
+        self.plain = FormatAutomaton(_followers(ordinary + [word.upper() for word in ordinary], WORD_CLASSES), WORD_CLASSES)
         rates = sorted(self.secret.log_likelihood(c) / len(c) for c in credentials if c) if self.secret else []
         #: Per character, what all but one in a hundred labelled credentials reach.
         self.floor = rates[len(rates) // 100] if rates else 0.0
@@ -203,14 +213,12 @@ class FormatModel:
         return sorted(found + more, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def labelled_tokens(docs: DataFrame, text: str = "text", limit: int = 4000) -> DataFrame:
-    """Labelled examples: up to ``limit`` credentials and as many ordinary tokens.
+def labelled_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All labelled examples: different credentials and ordinary tokens.
 
     A credential is a value of six characters or more that a text assigns to a
     password-like name. Ordinary tokens are the others around it that no pattern
-    matches. Values with
-    the smallest hashes are taken, so the choice is spread over the whole table
-    and is the same in every run. Returns ``value`` and ``credential``.
+    matches. Returns ``value`` and ``credential``.
     """
 
     @F.arrow_udf("array<struct<value:string,credential:boolean>>")
@@ -221,11 +229,7 @@ def labelled_tokens(docs: DataFrame, text: str = "text", limit: int = 4000) -> D
 
     named = F.lower(text)
     hint = named.contains("pass") | named.contains("secret") | named.contains("token") | named.contains("key")
-    found = materialize(docs.where(hint).select(F.explode(examples(F.col(text))).alias("e")).select("e.*").distinct())
-    by_hash = (F.xxhash64("value"), "value")
-    return found.where("credential").orderBy(*by_hash).limit(limit).union(
-        found.where("not credential").orderBy(*by_hash).limit(limit)
-    )
+    return store(docs.where(hint).select(F.explode(examples(F.col(text))).alias("e")).select("e.*").distinct())
 
 
 def _examples(text: str) -> list[dict]:
@@ -239,9 +243,44 @@ def _examples(text: str) -> list[dict]:
 
 
 def learn_formats(examples: DataFrame) -> FormatModel:
-    """A model from a bounded table of ``value`` and ``credential``."""
-    rows = examples.where("value <> ''").collect()
-    return FormatModel([r.value for r in rows if r.credential], [r.value for r in rows if not r.credential])
+    """A model from all rows of ``value`` and ``credential``."""
+    examples = examples.where("value <> ''")
+    secrets, words = examples.where("credential").select("value"), examples.where("not credential").select("value")
+    model = FormatModel([], [])
+    with short_lived_shuffles(examples.sparkSession):
+        if found := _frequent_followers(secrets, KEY_CLASSES):
+            model.secret = FormatAutomaton(found, KEY_CLASSES)
+            model.floor = _common_rate(secrets, model.secret)
+        # Headings write any word in capitals.
+        plain = words.union(words.select(F.upper("value")))
+        model.plain = FormatAutomaton(_frequent_followers(plain, WORD_CLASSES), WORD_CLASSES)
+    return model
+
+
+def _frequent_followers(values: DataFrame, classes: dict[str, tuple[str, int]]) -> dict[str, dict[str, int]]:
+    """What comes after each prefix that one in ``MOST_PREFIXES`` values has, counted over all values."""
+    symbols = F.translate("value", "".join(classes), "".join(name for name, _ in classes.values()))
+    step = lambda i: F.struct(F.substring("symbols", F.lit(1), i).alias("prefix"), F.substring("symbols", i + 1, F.lit(1)).alias("next"))
+    alike = values.groupBy(symbols.alias("symbols")).agg(F.count("*").alias("n"))
+    steps = alike.select(F.explode(F.transform(F.sequence(F.lit(0), F.length("symbols")), step)).alias("s"), "n")
+    counts = steps.groupBy("s.prefix", "s.next").agg(F.sum("n").alias("n"))
+    prefixes = counts.groupBy("prefix").agg(F.sum("n").alias("total"), F.collect_list(F.struct("next", "n")).alias("followers"))
+    often = prefixes.where(F.col("total") * MOST_PREFIXES >= values.count())
+    return {r.prefix: {f.next: f.n for f in r.followers} for r in often.collect()}
+
+
+def _common_rate(secrets: DataFrame, automaton: FormatAutomaton) -> float:
+    """The log likelihood per character that all but one in a hundred credentials reach."""
+    shared = secrets.sparkSession.sparkContext.broadcast(automaton)
+
+    @F.arrow_udf("double")
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield pa.array([shared.value.log_likelihood(v) / len(v) for v in values.to_pylist()], pa.float64())
+
+    steps = secrets.select(F.floor(rate("value") / _RATE_STEP).alias("step")).groupBy("step").count().orderBy("step").toArrow()
+    reached = np.cumsum(steps["count"].to_numpy())
+    return float(steps["step"][int(np.searchsorted(reached, reached[-1] // 100, "right"))].as_py() * _RATE_STEP)
 
 
 def span_finder(docs: DataFrame, model: FormatModel) -> Callable[[Column], Column]:

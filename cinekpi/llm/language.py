@@ -3,8 +3,8 @@
 Every language has a probability for each piece of a fixed public vocabulary. A
 word's probability is the sum over all ways to cut it into pieces, found by a
 forward pass over its characters. A text's score is the product over its words.
-The piece probabilities are fitted by expectation maximisation on a bounded
-sample of labelled texts.
+The piece probabilities are fitted by expectation maximisation on the words of all
+labelled texts. Spark holds the words; the driver gets one sum for each piece.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinekpi.llm.text_blocks import TextBlock, limit_batches, slices, text_slices
+from cinekpi.session import short_lived_shuffles, store
 
 UNDETERMINED = "und"
 
@@ -40,6 +41,11 @@ _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _BETWEEN = r"[^\x00-\x7F\pL\pM\x{200C}\x{200D}]+"
 #: Longer words, as in scripts without spaces, are learned and scored in parts of this size.
 LONGEST_PART = 64
+#: Words that are cut into pieces at once.
+_WORDS_AT_ONCE = 1 << 14
+#: Expected counts are added up in these fractions, as whole numbers, so that the
+#: order of the words does not change a model.
+_FRACTION = 2.0**-20
 
 
 def read_pieces(vocabulary: str) -> list[str]:
@@ -190,25 +196,19 @@ class Words:
         return [" " + data[a:b].decode("utf-8", "replace").lower() for a, b in spans]
 
 
-def labelled_sample(docs: DataFrame, label: str = "lang", text: str = "text", per_label: int = 500) -> DataFrame:
-    """About ``per_label`` different texts of each label, chosen by their hashes.
+def labelled_texts(docs: DataFrame, label: str = "lang", text: str = "text") -> DataFrame:
+    """All different texts of each label, as ``label`` and ``text``.
 
     Copies of a text count once. Only the ``MOST_LABELS`` labels with the most
     texts are learned.
     """
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
     sizes = known.groupBy("label").agg(F.count_distinct(F.xxhash64("text")).alias("count")).orderBy(F.desc("count"), "label").limit(MOST_LABELS)
-    share = F.least(F.lit(1.0), F.lit(float(per_label)) / F.col("count"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return known.join(F.broadcast(sizes), "label").where(place < share).select("label", "text").distinct()
+    return known.join(F.broadcast(sizes), "label", "left_semi").distinct()
 
 
-def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> LanguageModel:
-    """Fit piece probabilities on a bounded sample with ``label`` and ``text``.
-
-    Spark counts the sample's words. Each round shares every word's count among
-    its pieces by the current probabilities, summed over all segmentations.
-    """
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each ``word``, or part of a long one, occurs in the texts of a ``label``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
@@ -225,26 +225,63 @@ def learn_languages(sample: DataFrame, pieces: list[str], rounds: int = 3) -> La
                 ["label", "word", "n"],
             )
 
-    counts = sample.mapInArrow(count, "label string, word string, n long")
+    counts = texts.select("label", "text").mapInArrow(count, "label string, word string, n long")
     starts = F.sequence(F.lit(1), F.length("word"), F.lit(LONGEST_PART))
     parts = F.transform(starts, lambda start: F.substring("word", start, F.lit(LONGEST_PART)))
-    counts = counts.select("label", F.explode(parts).alias("word"), "n").groupBy("label", "word").agg(F.sum("n").alias("n"))
-    rows = counts.toArrow().to_pandas()
-    languages = sorted(rows["label"].unique())
+    return counts.select("label", F.explode(parts).alias("word"), "n").groupBy("label", "word").agg(F.sum("n").alias("n"))
+
+
+def learn_languages(texts: DataFrame, pieces: list[str], rounds: int = 3) -> LanguageModel:
+    """Fit piece probabilities on all ``texts``, which have a ``label`` each.
+
+    Spark counts the words. Each round shares every word's count among
+    its pieces by the current probabilities, summed over all segmentations.
+    """
+    limit_batches(texts.sparkSession)
+    counts = store(_word_counts(texts).sortWithinPartitions("label"))  # words of a language lie together
+    languages = sorted(r.label for r in counts.select("label").distinct().collect())
     model = LanguageModel(languages, PieceTable(pieces), np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
     model.chances[-1] = 0
-    if not languages:
-        return model
-    for _ in range(rounds):
+    for _ in range(rounds if languages else 0):
+        with short_lived_shuffles(texts.sparkSession):
+            found = _expected_counts(counts, model).toArrow()
         shares = np.full((len(pieces) + 1, len(languages)), 0.01)
-        for column, language in enumerate(languages):
-            own = rows[rows["label"] == language]
-            _add_expected(model, own["word"].tolist(), own["n"].to_numpy(float), column, shares)
+        shares[found["piece"].to_numpy(), found["language"].to_numpy()] += found["n"].to_numpy() * _FRACTION
         shares[-1] = 0
         model.chances = shares / shares.sum(0)
     return model
 
 
+def _expected_counts(counts: DataFrame, model: LanguageModel) -> DataFrame:
+    """How often each ``piece`` is expected in each ``language``, in ``_FRACTION``."""
+    shared = counts.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _WORDS_AT_ONCE:
+                yield from _expected(shared.value, pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield from _expected(shared.value, pa.Table.from_batches(held))
+
+    found = counts.mapInArrow(expect, "piece int, language int, n long")
+    return found.groupBy("piece", "language").agg(F.sum("n").alias("n"))
+
+
+def _expected(model: LanguageModel, counts: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Expected pieces of some words, one batch a language."""
+    for label in counts["label"].unique().to_pylist():
+        column = model.languages.index(label)
+        own = counts.filter(pc.equal(counts["label"], label))
+        sums = np.zeros(len(model.chances), np.int64)
+        _add_expected(model, own["word"].to_pylist(), own["n"].to_numpy().astype(float), column, sums)
+        found = np.flatnonzero(sums[:-1])
+        columns = found.astype(np.int32), np.full(len(found), column, np.int32), sums[found]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["piece", "language", "n"])
+
+
 def _add_expected(model: LanguageModel, words: list[str], weights: np.ndarray, column: int, out: np.ndarray) -> None:
     """Add how often each piece is expected in the words of one language."""
     sizes = np.array([len(w) for w in words])
@@ -264,7 +301,7 @@ def _add_expected(model: LanguageModel, words: list[str], weights: np.ndarray, c
         for i in range(size):
             for k in range(1, min(LONGEST_PIECE, size - i) + 1):
                 expected = ahead[i] * chance(i, k) * behind[i + k] / ahead[size] * weights[chosen]
-                np.add.at(out[:, column], found[i][k - 1], expected)
+                np.add.at(out, found[i][k - 1], np.rint(expected / _FRACTION).astype(np.int64))
 
 
 def _predicted(model: LanguageModel, texts: pa.Array) -> pa.Array:
@@ -306,16 +343,17 @@ def language_of(docs: DataFrame, model: LanguageModel) -> Callable[[Column], Col
     return column
 
 
-def explained(docs: DataFrame, model: LanguageModel, sample: DataFrame) -> Callable[[Column], Column]:
+def explained(found: DataFrame) -> Callable[[Column], Column]:
     """A column function from a prediction to whether its language explains the text.
 
-    ``sample`` holds labelled texts that the model has not learned. Their median
+    ``found`` has the predictions of all labelled texts, as ``p``. The median of their
     log probability per character is typical. A text is not explained if its own
     is more than ``UNLIKELY`` times as low. ``STEADY`` typical characters are added to
     it, as a few words say little.
     """
-    found = sample.select(language_of(docs, model)(F.col("text")).alias("p")).where("p.size > 0")
-    typical = found.select(F.median(F.col("p.fit") / F.col("p.size"))).first()[0]
+    # Rounded, there are few different values for the median, however many texts.
+    rate = F.round(F.col("p.fit") / F.col("p.size"), 3)
+    typical = found.where("p.size > 0").select(F.median(rate)).first()[0]
     if typical is None:  # nothing to compare with
         return lambda p: p.getField("language") != UNDETERMINED
     fit = lambda p: (p.getField("fit") + STEADY * typical) / (p.getField("size") + STEADY)

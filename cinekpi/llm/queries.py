@@ -101,8 +101,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language; a quarter is held out from training."""
     docs = read_table(spark, tables_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4))
-    sample = language.labelled_sample(docs.where("not held_out"))
-    model = language.learn_languages(sample, language.read_pieces(vocabulary(LANGUAGE_VOCABULARY)))
+    known = language.labelled_texts(docs.where("not held_out"))
+    model = language.learn_languages(known, language.read_pieces(vocabulary(LANGUAGE_VOCABULARY)))
     predicted = docs.select("doc_id", "held_out", language.language_of(docs, model)(F.col("text")).alias("p"))
     return predicted.select("doc_id", "held_out", F.col("p.language").alias("lang_pred"), F.col("p.score").alias("score"))
 

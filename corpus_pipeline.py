@@ -13,25 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinekpi.llm import bpe, contamination, credentials, language, near_duplicates, queries
-from cinekpi.session import materialize, shared_dir
+from cinekpi.session import shared_dir, store
 from cinekpi.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a learned language explains, and name it in ``lang``.
 
-    Texts without letters, letter junk and languages without labelled texts go. A
-    fifth of the labelled sample is not learned; it shows how likely ordinary
-    texts are. Without any label, all texts with a letter stay as they are.
+    Texts without letters, letter junk and languages without labelled texts go. All
+    labelled texts are learned, and all show how likely ordinary texts are, each once.
+    Without any label, all texts with a letter stay as they are.
     """
-    sample = materialize(language.labelled_sample(docs))
-    learned = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(5)) > 0
-    model = language.learn_languages(sample.where(learned), language.read_pieces(queries.vocabulary(queries.LANGUAGE_VOCABULARY)))
+    model = language.learn_languages(language.labelled_texts(docs), language.read_pieces(queries.vocabulary(queries.LANGUAGE_VOCABULARY)))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    explained = language.explained(docs, model, sample.where(~learned))
-    predicted = docs.withColumn("lang", language.language_of(docs, model)(F.col("text")))
-    return predicted.where(explained(F.col("lang"))).withColumn("lang", F.col("lang.language"))
+    predicted = store(docs.withColumn("_found", language.language_of(docs, model)(F.col("text"))))
+    labelled = predicted.where(F.col("lang").isNotNull()).select(F.xxhash64("text"), F.col("_found").alias("p"))
+    explained = language.explained(labelled.distinct())
+    return predicted.where(explained(F.col("_found"))).withColumn("lang", F.col("_found.language")).drop("_found")
 
 
 def _row_key() -> Column:

@@ -89,6 +89,18 @@ def test_random_keys_of_any_length_are_found(alphabet):
     assert sum(map(model.matches, words[1::2])) <= len(words) / 100
 
 
+def test_formats_are_learned_from_all_examples(spark):
+    rng = random.Random(15)
+    keys = ["".join(rng.choices("0123456789abcdef", k=12)) for _ in range(6000)]
+    text = lambda i: f'token = "{keys[i]}" ' + " ".join("".join(rng.choices("aeinorst", k=9)) for _ in range(3))
+    docs = spark.createDataFrame([(text(i),) for i in range(6000)], "text string")
+    examples = credentials.labelled_tokens(docs)
+    assert examples.where("credential").count() == len(set(keys))
+    model = credentials.learn_formats(examples)
+    assert model.secret.overall[model.secret.END] == len(set(keys))
+    assert model.matches("9f8e7d6c5b4a") and not model.matches("orientation")
+
+
 def test_pattern_spans_equal_one_plain_scan():
     rng = random.Random(14)
     bits = ["password", "API_KEY", "apikey", "token", ":", "=", " ", '"', "'", "\n", "abc", "a1b2c3" * 4, "AKIA" + "Z9" * 8, "AKIA", "é", "İ", "ſecret=abcdef"]

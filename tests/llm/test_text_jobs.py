@@ -168,7 +168,7 @@ def test_languages_are_told_apart(spark):
     rows = [(make(["th", "ing", "er"]), "a") for _ in range(30)] + [(make(["eau", "ou", "ment"]), "b") for _ in range(30)]
     sample = spark.createDataFrame([*rows, (None, "a"), ("x", None)], "text string, lang string")
     pieces = language.read_pieces(queries.vocabulary(queries.LANGUAGE_VOCABULARY))
-    model = language.learn_languages(language.labelled_sample(sample), pieces)
+    model = language.learn_languages(language.labelled_texts(sample), pieces)
     new = [(make(["th", "ing", "er"]),), (make(["eau", "ou", "ment"]),), ("123 !",), (None,), ("",)]
     frame = spark.createDataFrame(new, "text string")
     found = frame.select(language.language_of(frame, model)(frame["text"]).alias("p")).collect()
@@ -189,8 +189,8 @@ def test_languages_without_spaces_are_learned(spark):
 
 def test_copies_do_not_displace_other_texts_of_a_language(spark):
     rows = [("copy", "a")] * 9000 + [(f"text {i}", "a") for i in range(1000)] + [("only", "b")]
-    sample = language.labelled_sample(spark.createDataFrame(rows, "text string, lang string")).collect()
-    assert 400 < len(sample) < 600 and len(set(sample)) == len(sample)
+    sample = language.labelled_texts(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert len(sample) == 1002 and len(set(sample)) == len(sample)
     assert ("b", "only") in sample
 
 
