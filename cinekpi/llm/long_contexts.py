@@ -19,6 +19,7 @@ that). No task needs the tree, only the rows it asks for.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinekpi.llm.text_blocks import mix
+from cinekpi.llm.text_blocks import SortedKeys, mix
 from cinekpi.session import store
 
 #: Words in the shortest and longest context.
@@ -66,6 +67,13 @@ class KeyFilter:
         for r in parts.agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
             self.bits[(r.bucket - 1) * size : r.bucket * size] = np.frombuffer(r.bits, np.uint8)
 
+    # Each executor keeps a file of what tasks share, and most filters are nearly empty.
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(state), np.uint8)
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         place = keys >> np.uint64(64 - _FILTER_BITS)
         return (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -186,7 +194,7 @@ class KnownGains:
         table = gains.where(held).select("key", "gain").toArrow()
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        self.keys, self.values = keys[order], table["gain"].to_numpy()[order]
+        self.keys, self.values = SortedKeys(keys[order]), np.append(table["gain"].to_numpy()[order], 0)
         self.frequent, self.followed, self.others = frequent, followed, KeyFilter(gains.where(~held))
 
     def gains(self, keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -194,8 +202,7 @@ class KnownGains:
         out, places, wanted = np.zeros(len(keys)), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for _, at, context, pair in _candidates(keys, owner, self.frequent, self.followed):
             for key in (context, pair):
-                place = np.minimum(np.searchsorted(self.keys, key), max(0, len(self.keys) - 1))
-                held = self.keys[place] == key if len(self.keys) else np.zeros(len(key), bool)
+                place, held = self.keys.find(key)
                 out[at[held]] += self.values[place[held]]
                 ask = ~held & self.others.may_hold(key)
                 places.append(at[ask])

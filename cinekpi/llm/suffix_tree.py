@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from cinekpi.llm import long_contexts
 from cinekpi.llm.long_contexts import DIVERGENCE, MIN_COUNT, KeyFilter, KnownGains
-from cinekpi.llm.text_blocks import SPACES, TextBlock, limit_batches, mix, slices
+from cinekpi.llm.text_blocks import SPACES, SortedKeys, TextBlock, limit_batches, mix, slices
 from cinekpi.session import short_lived_shuffles, store
 
 #: Symbols in the longest context of the top.
@@ -60,13 +60,27 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = block.owners(begins)
     keys = np.full(len(begins) + len(block), _END)
     keys[np.arange(len(begins)) + owner] = block.hashes(begins, ends)
-    places = np.cumsum(np.bincount(owner, minlength=len(block)) + 1)
-    return keys, np.searchsorted(places, np.arange(len(keys)), "right")
+    return keys, np.repeat(np.arange(len(block)), np.bincount(owner, minlength=len(block)) + 1)
+
+
+def _grouped(columns: list[np.ndarray]) -> np.ndarray:
+    """An order in which equal rows stand together, among those that differ in the last column alone."""
+    *first, last = (c.astype(np.uint64) for c in columns)
+    if not first:
+        return np.argsort(last)
+    group = np.zeros(len(last), np.uint64)
+    for column in first:
+        group = mix(group + column + np.uint64(1))
+    half = np.uint64(32)
+    return np.argsort(group >> half << half | mix(last) >> half)
 
 
 def _summed(columns: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Add up ``values`` over rows that are equal in all ``columns``."""
-    order = np.lexsort(columns[::-1])
+    """Add up ``values`` over rows that are equal in all ``columns``.
+
+    Where hashes collide, a few equal rows may stay apart. All rows are added up again later.
+    """
+    order = _grouped(columns)
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
@@ -122,27 +136,22 @@ class Lexicon:
 
     def __init__(self, words: pd.DataFrame, tokens: int, distinct: int, once: int):
         words = words.assign(key=words["word"].to_numpy().view(np.uint64)).sort_values("key")
-        self.keys, self.n = words["key"].to_numpy(), words["n"].to_numpy()
+        # The last entry is for keys that are not there.
+        self.keys, self.n = SortedKeys(words["key"].to_numpy()), np.append(words["n"].to_numpy(), 0)
         self.tokens, self.distinct = tokens, distinct
         own = self.n >= SYMBOL_SHARE * max(1, tokens)
         self.symbols = np.where(own, np.cumsum(own), _REST)
         self.rest = max(1, tokens - int(self.n[own].sum()))
         self.new = min(0.5, (once + 1) / (self.rest + 2))  # chance that a word of the rest is new
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each key, and whether it is there at all."""
-        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
-
     def symbols_of(self, keys: np.ndarray) -> np.ndarray:
-        at, known = self.find(keys)
-        return np.where(known, self.symbols[at], _REST) if len(self.keys) else np.zeros(len(keys), np.int64)
+        at, known = self.keys.find(keys)
+        return np.where(known, self.symbols[at], _REST)
 
     def maybe_frequent(self, keys: np.ndarray) -> np.ndarray:
         """False for words that surely have fewer than ``MIN_COUNT`` occurrences."""
-        at, known = self.find(keys)
-        others = WORD_SHARE * self.tokens > MIN_COUNT
-        return np.where(known, self.n[at] >= MIN_COUNT, others) if len(self.keys) else np.full(len(keys), others)
+        at, known = self.keys.find(keys)
+        return np.where(known, self.n[at] >= MIN_COUNT, WORD_SHARE * self.tokens > MIN_COUNT)
 
     def base_scores(self, n: np.ndarray) -> np.ndarray:
         """Base-10 log of the add-one chance of words with these counts."""
@@ -294,8 +303,8 @@ class TopModel:
     def chances_after(self, past: np.ndarray, keys: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same for words whose preceding symbols are known."""
         chances = self.tree.log_chances(symbols, past) / np.log(10)
-        at, known = self.lexicon.find(keys)
-        n = np.where(known, self.lexicon.n[at], 0) if len(self.lexicon.keys) else np.zeros(len(keys), np.int64)
+        at, known = self.lexicon.keys.find(keys)
+        n = np.where(known, self.lexicon.n[at], 0)
         return chances + np.where(known & (symbols == _REST), self.lexicon.rest_scores(n), 0), n, known
 
 
@@ -389,47 +398,42 @@ def score_texts(docs: DataFrame, doc_id: str, text: str, training: Column) -> Da
             gained, place, wanted = below.value.gains(keys, owner)
             total = lambda values: np.bincount(owner, values, len(part))
             sums = [total(None), total(known & (n > 0)), total(np.where(known, lexicon.base_scores(n), 0)), total(chances + gained)]
-            asked = [np.concatenate((owner[~known], owner[place])), np.concatenate((keys[~known], wanted)).view(np.int64)]
-            as_word = np.arange(len(asked[0])) < (~known).sum()
-            rare, times = _summed(asked, [as_word.astype(np.int64), (~as_word).astype(np.int64)])
-            ids, none = part.column("doc_id"), np.zeros(len(rare[0]))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(row + np.concatenate((np.arange(len(part)), rare[0]))),
-                    pa.concat_arrays([ids, pa.nulls(len(none), ids.type)]),
-                    # A text's own row carries no word; any key will do, spread over all tasks.
-                    pa.array(np.concatenate((mix(row + np.arange(len(part), dtype=np.uint64)).view(np.int64), rare[1]))),
-                    *[pa.array(np.concatenate((np.zeros(len(part), np.int64), t))) for t in times],
-                    *[pa.array(np.concatenate((s, none)).astype(t)) for s, t in zip(sums, (np.int64, np.int64, float, float))],
-                ],
-                ["row", "doc_id", "word", "times", "uses", "n_tokens", "n_known", "base_score", "score"],
+            asked = [np.concatenate((owner[~known], owner[place])), np.concatenate((keys[~known], wanted))]
+            (asking, key), (times,) = _summed(asked, [np.ones(len(asked[0]), np.int64)])
+            own = pa.StructArray.from_arrays(
+                [part.column("doc_id"), *[pa.array(s.astype(t)) for s, t in zip(sums, (np.int64, np.int64, float, float))]],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"],
             )
+            rows = row + np.arange(len(part))
+            # A text's own row looks nothing up; any key will do, spread over all tasks.
+            for columns in ((rows, own, mix(rows.astype(np.uint64)), np.zeros(len(part), np.int64)), (row + asking, pa.nulls(len(key), own.type), key, times)):
+                columns = [c if isinstance(c, pa.Array) else pa.array(c.view(np.int64)) for c in columns]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "own", "key", "times"])
             row += len(part)
 
-    schema = (
-        f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, word long, times long, uses long, "
-        "n_tokens long, n_known long, base_score double, score double"
-    )
-    scored = texts.select("doc_id", "text").mapInArrow(score, schema)
-    table = words.select("word", "n", F.lit(0.0).alias("gain")).union(gains.select("key", F.lit(0).cast("long"), "gain"))
+    own = f"struct<doc_id: {texts.schema['doc_id'].dataType.simpleString()}, n_tokens: long, n_known: long, base_score: double, score: double>"
+    scored = texts.select("doc_id", "text").mapInArrow(score, f"row long, own {own}, key long, times long")
+    none = F.lit(None)
+    table = words.select(F.col("word").alias("key"), "n", none.cast("double").alias("gain")).union(gains.select("key", none.cast("long"), "gain"))
     return _add_looked_up(scored, table, lexicon)
 
 
 def _add_looked_up(scored: DataFrame, table: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Look up the counts of rare words and the gains of contexts; add all up by text."""
-    n, times = F.coalesce("n", F.lit(0)), F.col("times")
-    base = times * F.log10((n + 1) / F.lit(float(lexicon.tokens + lexicon.distinct + 1)))
-    known = F.log10(F.greatest(n, F.lit(1)) * F.lit(float((1 - lexicon.new) / lexicon.rest)))
-    inner = times * F.when(n > 0, known).otherwise(F.lit(float(np.log10(lexicon.new))))
+    n, times = F.col("n"), F.col("times")
+    base = F.log10((n + 1) / F.lit(float(lexicon.tokens + lexicon.distinct + 1)))
+    known = F.log10(n * F.lit(float((1 - lexicon.new) / lexicon.rest)))
+    inner = F.when(n > 0, known).when(n == 0, F.lit(float(np.log10(lexicon.new)))).otherwise(F.col("gain"))
+    added = lambda column, found: F.sum(F.coalesce(f"own.{column}", found, F.lit(0))).alias(column)
     return (
-        scored.join(table, "word", "left")
+        scored.join(table, "key", "left")
         .groupBy("row")
         .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
-            F.sum(F.col("base_score") + base).alias("base_score"),
-            F.sum(F.col("score") + inner + F.col("uses") * F.coalesce("gain", F.lit(0.0))).alias("score"),
+            F.max("own.doc_id").alias("doc_id"),
+            F.sum("own.n_tokens").alias("n_tokens"),
+            added("n_known", F.when(n > 0, times)),
+            added("base_score", times * base),
+            added("score", times * inner),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("long").alias("train_tokens"), "base_score", "score")
     )

@@ -40,6 +40,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class SortedKeys:
+    """Finds 64-bit hashes in a sorted array of them, from where their first bits start."""
+
+    def __init__(self, keys: np.ndarray):
+        self.size = len(keys)
+        self.keys = np.append(keys, np.uint64(2**64 - 1))  # no search runs past it
+        bits = self.size.bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of each key, at most ``size``, and whether it is there at all."""
+        at = self.starts[keys >> self.shift]
+        left = np.flatnonzero(self.keys[at] < keys)
+        while len(left):
+            at[left] += 1
+            left = left[self.keys[at[left]] < keys[left]]
+        return at, (self.keys[at] == keys) & (at < self.size)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.ones(n, np.uint64)
     filled = 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinekpi.llm import long_contexts, suffix_tree
+from cinekpi.llm.text_blocks import SortedKeys
 
 
 def _scores(spark, rows, training):
@@ -27,6 +29,34 @@ def test_filter_never_loses_a_key(spark):
     assert found.may_hold(others).mean() < 0.01
 
 
+def test_filter_with_few_keys_takes_little_disk_on_each_executor(spark):
+    keys = np.random.default_rng(2).integers(0, 2**64, 1000, dtype=np.uint64)
+    shared = pickle.dumps(long_contexts.KeyFilter(spark.createDataFrame([(int(k),) for k in keys.view(np.int64)], "key long")))
+    assert len(shared) < 200_000
+    assert pickle.loads(shared).may_hold(keys).all()
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3000])
+def test_sorted_keys_are_found_where_they_stand(size):
+    rng = np.random.default_rng(3)
+    keys = np.unique(np.append(rng.integers(0, 2**64, size, dtype=np.uint64), np.arange(size // 2, dtype=np.uint64)))
+    asked = np.concatenate((keys, rng.integers(0, 2**64, 500, dtype=np.uint64), np.array([0, 2**64 - 1], np.uint64)))
+    at, known = SortedKeys(keys).find(asked)
+    assert at.tolist() == np.searchsorted(keys, asked).tolist()
+    assert known.tolist() == np.isin(asked, keys).tolist()
+
+
+def test_equal_rows_are_added_up():
+    rng = np.random.default_rng(4)
+    a, b, c, n = rng.integers(-3, 4, (4, 2000))
+    (x, y, z), (total,) = suffix_tree._summed([a, b, c], [n])
+    expected = Counter()
+    for *key, value in zip(a.tolist(), b.tolist(), c.tolist(), n.tolist()):
+        expected[tuple(key)] += value
+    assert dict(zip(zip(x.tolist(), y.tolist(), z.tolist()), total.tolist())) == dict(expected)
+    assert len(x) == len(expected)
+
+
 def test_base_scores_equal_plain_counts(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(["A", "b", "çé", "dd", f"w{i}"], k=rng.randint(0, 30)))) for i in range(80)]
