export_catalogue_csv: sort short lines once, and gather only records of several lines

Symptom: Reading the exported file back spilled to disk, as each task held its lines in several sorts and windows at once.
Evidence: Over 2.2 million rows, with 6 tasks in 2 GB of memory, the read spilled 3,031 MB from memory (374 MB on disk). Every line carried its file's path and name, each window buffered 100,000 lines, and all lines were grouped again into records.
Fix: A line names its file by a short digest, window groups are small enough to need no sort memory, and a record of one line is taken as it is. The text is read and shuffled once.
Effect: at 1 GB of input CPU 2504 -> 1454 s, shuffle 4.61 -> 1.33 GB, spill 0.26 -> 0.00 GB, read 5.27 -> 2.87 GB, longest task 63 -> 54 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 14266 -> 8923 s, shuffle 28.04 -> 8.03 GB, spill 1.89 -> 0.00 GB, read 33.78 -> 18.30 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 638 -> 271 MB; with hot keys, at 1 GB of input CPU 2362 -> 1461 s, shuffle 4.57 -> 1.31 GB, spill 0.30 -> 0.00 GB, read 5.21 -> 2.84 GB, longest task 59 -> 57 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -15,8 +15,9 @@ How the work is split:
    are scanned by composing these maps: within blocks of consecutive lines first,
    then over the small table of blocks. No group outgrows ``LINE_BLOCK`` lines,
    however large a file.
-3. The lines of a record are joined, its fields are bound by header name, the
-   missing-value tokens become null, and numbers are parsed strictly.
+3. A record of one line is taken as it is; the lines of a longer one are joined.
+   Its fields are bound by header name, the missing-value tokens become null, and
+   numbers are parsed strictly.
 
 All of it is built-in functions. Exports without line breaks inside fields can
 be read by ``read_single_line_csv``, which needs no shuffle.
@@ -67,8 +68,10 @@ FIELD = rf",({CLOSED}|{OPEN}|[^,]*+)"
 # Leaves nothing of a line but the field that is still open at its end.
 ALL_BUT_OPEN = rf',{CLOSED}|,(?!")[^,]*+|(,{OPEN})'
 BYTE_ORDER_MARK = "\ufeff"
-# Lines per block of the scan; bounds every window group.
-LINE_BLOCK = 100_000
+# Lines per block of the scan; bounds every window group. Spark's windows keep up to
+# 4,096 rows as they are; for more, each takes memory like a sort, and spills like one.
+LINE_BLOCK = 4_000
+BLOCK = ["_block", "_split", "_file"]
 
 
 def split_fields(record: Column) -> Column:
@@ -116,24 +119,32 @@ def _open_after(text: Column) -> Column:
 
 
 def _scan(rows: DataFrame, order: WindowSpec) -> DataFrame:
-    """Compose each row's map with those before it in ``order``.
+    """Compose the maps of all rows before each row in ``order``.
 
     ``_plain`` and ``_quoted`` say whether a field is open after the row if none
-    or one was open before it. They then say so for a field open before the first row.
+    or one was open before it. ``_outside`` and ``_inside`` say whether one is open
+    before the row, if none or one was open before the first row.
     A map either keeps, turns round, or forgets what was before. After the last
     row that forgets, only the number of turns counts.
     """
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     forgets = F.col("_plain") == F.col("_quoted")
-    turned = rows.withColumn("_turns", F.count_if(F.col("_plain") & ~F.col("_quoted")).over(order))
-    known = F.last(F.when(forgets, (F.col("_plain").cast("int") + F.col("_turns")) % 2), ignorenulls=True).over(order)
-    after = lambda before: (F.coalesce("_known", F.lit(before)) + F.col("_turns")) % 2 == 1
-    return turned.withColumn("_known", known).withColumns({"_plain": after(0), "_quoted": after(1)}).drop("_turns", "_known")
+    turned = rows.withColumn("_turns", F.count_if(F.col("_plain") & ~F.col("_quoted")).over(earlier))
+    known = F.last(F.when(forgets, (F.col("_plain").cast("int") + F.col("_turns")) % 2), ignorenulls=True).over(earlier)
+    before = lambda first: (F.coalesce("_known", F.lit(first)) + F.col("_turns")) % 2 == 1
+    return turned.withColumn("_known", known).withColumns({"_outside": before(0), "_inside": before(1)}).drop("_turns", "_known")
+
+
+def _after(before: str) -> Column:
+    """Whether a field is open after a row, given the column that says so for before it."""
+    return F.when(F.col(before), F.col("_quoted")).otherwise(F.col("_plain"))
 
 
 def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
-    """Physical lines with their position in their block, and the record starts so far.
+    """Physical lines in numbered blocks, and the record starts so far in each block.
 
-    A file named twice is read once.
+    A file named twice is read once. Sorting holds many lines at once, so a line
+    names its file by a digest, far shorter than a path.
     """
     if isinstance(files, str):
         _check_visible(spark, files)
@@ -145,21 +156,21 @@ def _numbered_lines(spark: SparkSession, files: str | list[str]) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             _plain_file_name().alias("file_name"),
+            F.md5("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("_line"),
         )
-        .withColumn("_block", F.floor(F.col("_id") / LINE_BLOCK))
+        # Never null: a join would drop nulls first, and its sides then not share one shuffle.
+        .withColumn("_block", F.coalesce(F.floor(F.col("_id") / LINE_BLOCK), F.lit(0)))
         .withColumn("_plain", _open_after(F.col("_line")))
         .withColumn("_quoted", _open_after(F.concat(F.lit('"'), "_line")))
     )
-    in_order = Window.partitionBy("file_path", "_split", "_block").orderBy("_id")
+    in_order = Window.partitionBy(*BLOCK).orderBy("_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    placed = _scan(lines.withColumn("_pos", F.row_number().over(in_order)), so_far)
     # The latest record start, if the block begins outside or inside quotes.
-    starts_out, starts_in = (~F.lag(c, 1, first).over(in_order) for c, first in (("_plain", False), ("_quoted", True)))
-    placed = placed.withColumns({"_start_out": F.when(starts_out, F.col("_pos")), "_start_in": F.when(starts_in, F.col("_pos"))})
-    return placed.withColumns({c: F.max(c).over(so_far) for c in ("_start_out", "_start_in")})
+    starts = {f"_start{c}": F.max(F.when(~F.col(c), F.col("_id"))).over(so_far) for c in ("_outside", "_inside")}
+    return _scan(lines, in_order).withColumns(starts)
 
 
 def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
@@ -167,50 +178,62 @@ def read_records(spark: SparkSession, files: str | list[str]) -> DataFrame:
 
     ``line_no`` is the physical line where the record starts and ``record`` its
     unchanged text. Header lines and blank lines between records are left out.
+    Only records of several lines are gathered; all others stay where they are.
     """
-    block = ["file_path", "_split", "_block"]
     lines = _numbered_lines(spark, files)
-    in_order = Window.partitionBy("file_path").orderBy("_split", "_block")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("_file").orderBy("_split", "_block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy(*block).agg(
+    blocks = lines.groupBy(*BLOCK).agg(
+        F.first("file_path").alias("file_path"),
+        F.first("file_name").alias("file_name"),
         F.count(F.lit(1)).alias("_lines"),
-        F.max_by("_plain", "_pos").alias("_plain"),
-        F.max_by("_quoted", "_pos").alias("_quoted"),
-        F.max("_start_out").alias("_last_out"),
-        F.max("_start_in").alias("_last_in"),
-        F.min_by("_line", "_pos").alias("_first_line"),
+        F.min("_id").alias("_first"),
+        F.max_by(_after("_outside"), "_id").alias("_plain"),
+        F.max_by(_after("_inside"), "_id").alias("_quoted"),
+        F.max("_start_outside").alias("_last_outside"),
+        F.max("_start_inside").alias("_last_inside"),
+        F.min_by("_line", "_id").alias("_first_line"),
     )
+    header = split_fields(_without_return(F.ltrim("_header", F.lit(BYTE_ORDER_MARK))))
     blocks = (
-        _scan(blocks, so_far)
-        .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-        .withColumn("_inside", F.lag("_plain", 1, False).over(in_order))
-        .withColumn("_last", F.col("_offset") + F.when(F.col("_inside"), F.col("_last_in")).otherwise(F.col("_last_out")))
+        _scan(blocks, in_order)
+        .withColumn("_open", F.col("_outside"))
+        # What turns the id of a line into its number in the file.
+        .withColumn("_shift", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first"))
+        .withColumn("_last", F.col("_shift") + F.when(F.col("_open"), F.col("_last_inside")).otherwise(F.col("_last_outside")))
         .withColumn("_carried", F.max("_last").over(earlier))
         .withColumn("_header", F.first("_first_line").over(in_order))
-        .select(*block, "_offset", "_inside", "_carried", "_header")
+        .select(*BLOCK, "file_path", "file_name", "_open", "_shift", "_carried", F.transform(header, F.trim).alias("header"))
     )
-    start = F.when(F.col("_inside"), F.col("_start_in")).otherwise(F.col("_start_out"))
-    records = (
-        lines.join(blocks, block)
+    of_block = lambda name: F.when(F.col("_open"), F.col(f"{name}inside")).otherwise(F.col(f"{name}outside"))
+    placed = (
+        lines.drop("file_path", "file_name")
+        .join(blocks, BLOCK)
+        .withColumn("_before", of_block("_"))
         .select(
+            "_file",
             "file_path",
             "file_name",
-            "_header",
-            F.coalesce(F.col("_offset") + start, F.col("_carried")).alias("line_no"),
-            F.struct((F.col("_offset") + F.col("_pos")).alias("at"), F.col("_line").alias("line")).alias("_part"),
+            F.coalesce(F.col("_shift") + of_block("_start_"), F.col("_carried")).alias("line_no"),
+            (F.col("_shift") + F.col("_id")).alias("_at"),
+            F.col("_line").alias("record"),
+            "header",
+            (F.col("_before") | _after("_before")).alias("_part"),
         )
-        .groupBy("file_path", "file_name", "line_no")
-        .agg(F.array_sort(F.collect_list("_part")).alias("_parts"), F.first("_header").alias("_header"))
-        .withColumn("record", _without_return(F.array_join(F.col("_parts.line"), "\n")))
     )
-    return records.where((F.col("line_no") > 1) & (strip_edges("record") != "")).select(
-        "file_path",
-        "file_name",
-        "line_no",
-        "record",
-        F.transform(split_fields(_without_return(F.ltrim("_header", F.lit(BYTE_ORDER_MARK)))), F.trim).alias("header"),
+    columns = ["file_path", "file_name", "line_no", "record", "header"]
+    gathered = (
+        placed.where("_part")
+        .groupBy("_file", "line_no")
+        .agg(
+            F.array_sort(F.collect_list(F.struct("_at", "record"))).alias("_parts"),
+            *[F.first(c).alias(c) for c in ("file_path", "file_name", "header")],
+        )
+        .withColumn("record", F.array_join("_parts.record", "\n"))
     )
+    records = placed.where("not _part").select(*columns).union(gathered.select(*columns))
+    records = records.withColumn("record", _without_return(F.col("record")))
+    return records.where((F.col("line_no") > 1) & (strip_edges("record") != ""))
 
 
 def missing_to_null_text(c: Column) -> Column:

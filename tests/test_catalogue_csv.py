@@ -160,6 +160,16 @@ def test_one_large_file_is_read_in_several_tasks(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_are_read_and_shuffled_once(spark, export_dir, tmp_path):
+    """Made-up files, also one that is empty and one with only a header."""
+    for name, text in (FILES | {"empty.csv": "", "none.csv": FILES["a.csv"].split("\n")[0]}).items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    catalogue = C.read_catalogue_csv(spark, str(tmp_path))
+    assert_same_rows(catalogue.collect(), expected_rows(export_dir))
+    final = catalogue._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan text") == 1
+
+
 # Deliveries made up for the test, as other tools write them.
 DELIVERIES = {
     "2024-01-01 films [a].csv": (
