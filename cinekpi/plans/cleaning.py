clean_catalogue: look up genre spellings without moving the films

Symptom: Cleaning the catalogue shuffled about ten times the bytes of its table.
Evidence: After the newest row of each film was found, whole films were repeated for each genre, shuffled by genre to find its spelling, and shuffled again to put each film together.
Fix: Only the distinct genre texts with an unusual spelling are corrected. They are stored, so Spark joins them without a shuffle while they are few, and shuffles the films once if they are many.
Effect: at 1 GB of input CPU 792 -> 603 s, shuffle 6.44 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.58 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3818 -> 2672 s, shuffle 39.14 -> 14.14 GB, spill 10.08 -> 0.00 GB, read 9.43 -> 9.71 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 849 -> 635 s, shuffle 4.14 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.56 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ from cinekpi.operators.components import smallest_linked
 from cinekpi.operators.versions import latest_by_key, newest_values
 from cinekpi.plans.catalogues import title_form
 from cinekpi.schema import BUDGET, DECADE, FILM_ID, FILMS_CLEAN_SCHEMA, GENRES, LOADED_AT, REVENUE, RUNTIME, TITLE, decade_type
-from cinekpi.session import materialize
+from cinekpi.session import materialize, store
 
 BLANKS = " \t\n\r"
 
@@ -38,29 +38,37 @@ def usual_spellings(catalogue: DataFrame) -> DataFrame:
     return spelled.groupBy(F.lower("label").alias("form")).agg(F.min(F.struct((-F.col("n")).alias("n"), "label")).label.alias("label"))
 
 
+def respelled_genres(catalogue: DataFrame) -> DataFrame:
+    """Each genre text with a label not in its usual spelling, beside its ``clean`` text."""
+    spellings = store(usual_spellings(catalogue)).withColumnRenamed("label", "usual")
+    labels = catalogue.select(GENRES).distinct().select(GENRES, F.posexplode(_labels(GENRES)).alias("place", "label"))
+    spelled = labels.withColumn("form", F.lower("label")).join(spellings, "form")
+    texts = spelled.groupBy(GENRES).agg(
+        F.bool_or(F.col("label") != F.col("usual")).alias("differs"),
+        F.array_sort(F.collect_list(F.struct("place", "usual"))).usual.alias("labels"),
+    )
+    return texts.where("differs").select(GENRES, F.array_join(F.array_distinct("labels"), ",").alias("clean"))
+
+
 def clean_catalogue(catalogue: DataFrame) -> DataFrame:
     """One row per film from its newest row, with clean labels.
 
     Titles are trimmed, decades become whole numbers, and each genre is named
     once, in the spelling that the whole catalogue uses most. Values that cannot
     be read are null. Cleaning a cleaned catalogue changes nothing.
+
+    Only genre texts in unusual spelling are looked up. They are stored first, so
+    that Spark knows their size and moves the films only if these texts are many.
     """
-    films = newest_values(catalogue, [FILM_ID], LOADED_AT).select(
-        F.struct(
-            F.col(FILM_ID).alias("film_id"),
-            F.nullif(_trimmed(TITLE), F.lit("")).alias(TITLE),
-            whole_decade(DECADE).alias(DECADE),
-            RUNTIME,
-            BUDGET,
-            REVENUE,
-        ).alias("film"),
-        F.posexplode_outer(F.array_distinct(F.transform(_labels(GENRES), F.lower))).alias("place", "form"),
-    )
-    named = films.join(usual_spellings(catalogue), "form", "left")
-    label = F.when(F.col("label").isNotNull(), F.struct("place", "label"))
-    whole = named.groupBy("film.film_id").agg(F.first("film").alias("film"), F.array_sort(F.collect_list(label)).label.alias("labels"))
-    genres = F.nullif(F.array_join("labels", ","), F.lit("")).alias(GENRES)
-    return whole.select(*[genres if c == GENRES else F.col(f"film.{c}") for c in FILMS_CLEAN_SCHEMA.names])
+    films = newest_values(catalogue, [FILM_ID], LOADED_AT).join(store(respelled_genres(catalogue)), GENRES, "left")
+    as_written = F.nullif(F.array_join(F.array_distinct(_labels(GENRES)), ","), F.lit(""))
+    clean = {
+        "film_id": F.col(FILM_ID),
+        TITLE: F.nullif(_trimmed(TITLE), F.lit("")),
+        DECADE: whole_decade(DECADE),
+        GENRES: F.coalesce("clean", as_written),
+    }
+    return films.select(*[clean.get(c, F.col(c)).alias(c) for c in FILMS_CLEAN_SCHEMA.names])
 
 
 def main_ids(catalogue: DataFrame) -> DataFrame:

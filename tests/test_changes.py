@@ -55,6 +55,15 @@ def test_cleaned_labels_and_ties(spark):
     assert_same_rows(cleaning.clean_catalogue(again).collect(), want)
 
 
+def test_cleaning_moves_each_film_once(spark):
+    genres = ["Drama, Comedy", "Drama,comedy,Drama", None, "", " , ", "Comedy,drama, DRAMA,Comedy", "Drama"]
+    rows = [(i, "A", "1990", 90.0, g, None, None, JANUARY) for i, g in enumerate(genres)]
+    cleaned = cleaning.clean_catalogue(spark.createDataFrame(rows + rows, MOVIES_SCHEMA))
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = ["Drama,Comedy", "Drama,Comedy", None, None, None, "Comedy,Drama", "Drama"]
+    assert {r.film_id: r.genres_final for r in cleaned.collect()} == dict(enumerate(want))
+
+
 def test_merged_films_keep_the_newest_row(spark):
     rows = [
         (5, "One  Film", "1990", 90.0, None, None, None, JANUARY),
