@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinekpi.functions.scalars import decade_number, missing_to_null, positive_amount
 from cinekpi.schema import BUDGET, DECADE, FILM_ID, GENRES, LOADED_AT, REVENUE, RUNTIME, TITLE
+from cinekpi.session import store
 
 COMPARED = [TITLE, DECADE, RUNTIME, GENRES, BUDGET, REVENUE]
 OUTCOMES = ["equal", "different", "only_movies", "only_clean", "both_missing"]
@@ -107,14 +108,21 @@ def title_form(c: str) -> Column:
 def duplicate_films(catalogue: DataFrame) -> DataFrame:
     """Film ids that share a title, whatever its case and spacing, and a decade.
 
+    Most films share theirs with no other id. They are left out first, by a number
+    for each title and decade; two may have the same, so this keeps every film that
+    counts and perhaps a few more. The numbers kept are stored, so that Spark knows
+    their size and moves the titles of all films only if they are many.
+
     Versions and repeats collapse to one row per id before groups are counted,
     and the count is joined back, so a large group can be split.
     """
     group = ["title_form", "decennie_num"]
-    films = (
-        catalogue.select(title_form(TITLE).alias("title_form"), _decade(catalogue).alias("decennie_num"), FILM_ID)
-        .where((F.col("title_form") != "") & F.col("decennie_num").isNotNull())
-        .distinct()
-    )
+    films = catalogue.select(title_form(TITLE).alias("title_form"), _decade(catalogue).alias("decennie_num"), FILM_ID)
+    films = store(films).where("title_form <> '' and decennie_num is not null")
+    number = F.xxhash64(*group)
+    ids = films.groupBy(number.alias("number")).agg(F.min(FILM_ID).alias("first"), F.max(FILM_ID).alias("last"))
+    shared = store(ids.where("first < last").select("number"))
+    # Stored too, so that no task sorts titles for the join and removes repeats at once.
+    films = store(films.join(shared, number == F.col("number"), "left_semi")).distinct()
     counts = films.groupBy(*group).agg(F.count(F.lit(1)).alias("films")).where("films > 1")
     return films.join(counts, group).select(*group, FILM_ID, "films")

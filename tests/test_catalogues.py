@@ -71,6 +71,16 @@ def test_duplicate_films_ignore_case_and_spacing(movies):
     )
 
 
+def test_only_titles_of_several_ids_are_grouped(spark):
+    rows = [(i, f"Film {i}", "1990") for i in range(50)]
+    rows += [(60, "Zero", "0"), (61, "ZERO ", "-0"), (61, "zero", "0.0"), (61, "zero", "0.0"), (62, "zero", "1990")]
+    rows += [(70, None, "1990"), (71, None, "1990"), (72, " \n", "1990"), (73, "", "1990"), (74, "A", None), (75, "A", "old")]
+    found = catalogues.duplicate_films(spark.createDataFrame(rows, "movie_id long, title string, decennie string"))
+    assert_same_rows(found.collect(), [("zero", 0.0, 60, 2), ("zero", 0.0, 61, 2)])
+    # Only the four rows titled "zero" in decade 0 are left to group.
+    assert spark.read.parquet(*found.inputFiles()).count() == 4
+
+
 def test_genre_pairs_count_each_row_once(movies):
     # Four rows have genres: Drama in three, Comedy in two, drama in one.
     assert_same_rows(
